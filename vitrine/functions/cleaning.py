@@ -78,7 +78,7 @@ def timestamp_on_date(time_text: Column | str, date: Column | str) -> Column:
     ``H:mm[:ss]`` time (hour 0-23, minute and second 0-59) is placed on the
     row's date, and is NULL when that date is NULL.  Anything else gives NULL.
     """
-    t = F.trim(_col(time_text))
+    t = _col(time_text)
     d = _col(date)
     hh = F.regexp_extract(t, _BARE_TIME, 1).try_cast("int")
     mm = F.regexp_extract(t, _BARE_TIME, 2).try_cast("int")
