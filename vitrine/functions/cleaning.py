@@ -80,13 +80,15 @@ def timestamp_on_date(time_text: Column | str, date: Column | str) -> Column:
     """
     t = _col(time_text)
     d = _col(date)
-    hh = F.regexp_extract(t, _BARE_TIME, 1).try_cast("int")
-    mm = F.regexp_extract(t, _BARE_TIME, 2).try_cast("int")
-    ss = F.coalesce(F.regexp_extract(t, _BARE_TIME, 3).try_cast("int"), F.lit(0))
-    in_range = (hh <= 23) & (mm <= 59) & (ss <= 59)
-    on_date = F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, ss)
-    return (F.when(t.rlike(_FULL_DATETIME), t.try_cast("timestamp_ntz"))
-             .when(t.rlike(_BARE_TIME) & in_range & d.isNotNull(), on_date))
+    # One regular expression recognises a bare time; its parts then come from a split.
+    parts = F.split(t, ":")
+    hh = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    mm = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    ss = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    in_range = (hh <= 23) & (mm <= 59) & (ss <= 59) & d.isNotNull()
+    on_date = d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mm, ss.cast("decimal(18,6)"))
+    return (F.when(t.rlike(_BARE_TIME), F.when(in_range, on_date))
+             .when(t.rlike(_FULL_DATETIME), t.try_cast("timestamp_ntz")))
 
 
 def normalize_separators(text: Column | str, separator: str = "_") -> Column:

@@ -238,7 +238,7 @@ def suggest(df: DataFrame) -> list[tuple]:
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"nn{i}"), F.approx_count_distinct(c, 0.01).alias(f"nd{i}")]
+        aggs += [F.count(c).alias(f"nn{i}"), F.approx_count_distinct(c, 0.05).alias(f"nd{i}")]
         if isinstance(f.dataType, _NUMERIC):
             aggs += [F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"),
                      F.stddev_pop(c.cast("double")).alias(f"sd{i}")]
