@@ -52,8 +52,8 @@ def _check_name(name: str) -> None:
 
 
 def _new_version(path: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{path.rstrip('/')}/v{stamp}_{uuid.uuid4().hex[:8]}"
+    """A new version folder; names sort in the order versions were started."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -57,23 +57,31 @@ def _register_path(spark: SparkSession, table: str, path: str, schema: T.StructT
     return spark.table(table)
 
 
-def run_append(df: DataFrame, table: str, home: str, once: bool = False) -> DataFrame:
-    """Run an append-mode stream into a Parquet file sink until the available input is consumed.
+def _run(writer, stop_after: int | None):
+    """Start a query that consumes the available input; with ``stop_after``, stop it after that many
+    committed micro-batches (a stop partway through, as when a job is interrupted)."""
+    q = writer.trigger(availableNow=True).start()
+    if stop_after is None:
+        q.awaitTermination()
+    else:
+        while q.isActive and len(q.recentProgress) < stop_after:
+            q.awaitTermination(0.05)
+        q.stop()
+    if q.exception():
+        raise q.exception()
 
-    ``once`` processes a single micro-batch and stops (used to simulate a stop).
-    """
+
+def run_append(df: DataFrame, table: str, home: str, stop_after: int | None = None) -> DataFrame:
+    """Run an append-mode stream into a Parquet file sink until the available input is consumed."""
     spark = df.sparkSession
     data, ckpt = f"{home}/data", f"{home}/_checkpoint"
     writer = df.writeStream.format("parquet").option("path", data).option("checkpointLocation", ckpt) \
         .outputMode("append")
-    q = writer.trigger(once=True).start() if once else writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    _run(writer, stop_after)
     return _register_path(spark, table, data, df.schema)
 
 
-def run_complete(df: DataFrame, table: str, home: str, once: bool = False) -> DataFrame:
+def run_complete(df: DataFrame, table: str, home: str, stop_after: int | None = None) -> DataFrame:
     """Run a complete-mode aggregate; every micro-batch publishes the full result as a table version."""
     spark = df.sparkSession
     path = f"{home}/table"
@@ -83,12 +91,12 @@ def run_complete(df: DataFrame, table: str, home: str, once: bool = False) -> Da
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", f"{home}/_checkpoint") \
         .foreachBatch(publish)
-    q = writer.trigger(once=True).start() if once else writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    if not lake.table_exists(spark, table):
-        # No micro-batch ran in this session (everything was consumed earlier): read the last version.
+    _run(writer, stop_after)
+    # The micro-batches publish through the stream's own session; drop this session's cached view.
+    if lake.table_exists(spark, table):
+        spark.catalog.refreshTable(table)
+    else:
+        # No micro-batch ran in this process (everything was consumed earlier): read the last version.
         versions = sorted(p for p in _list_versions(spark, path))
         if versions:
             return _register_path(spark, table, versions[-1], spark.read.parquet(versions[-1]).schema)
