@@ -7,8 +7,8 @@ Jobs that publish tables write under the session's warehouse folder
 
 Command line::
 
-    spark-submit -m vitrine.jobs sales_silver --raw-dir s3a://bucket/raw --JOB_NAME nightly_sales
-    python -m vitrine.jobs rating_by_platform --raw-dir /data/raw --show 20
+    python -m vitrine.jobs sales_silver --raw-dir /data/raw --JOB_NAME nightly_sales
+    spark-submit --py-files vitrine.zip vitrine/jobs.py rating_by_platform --raw-dir s3a://bucket/raw
 """
 
 from __future__ import annotations

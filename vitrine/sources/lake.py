@@ -72,10 +72,15 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 def _register(spark: SparkSession, name: str, location: str, schema: T.StructType,
               partition_by: Sequence[str]) -> None:
-    """Point catalog entry ``name`` at ``location`` (create it, or move it there)."""
+    """Point catalog entry ``name`` at ``location`` (create it, or move it there).
+
+    An unpartitioned table of the same shape is moved with one metadata change.
+    A partitioned table is re-created, because its partition entries keep the
+    folders of the previous version.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     same_shape = False
-    if table_exists(spark, name):
+    if table_exists(spark, name) and not partition_by:
         old = spark.table(name)
         old_parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
         same_shape = old.schema.simpleString() == schema.simpleString() and old_parts == list(partition_by)
