@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions import kernels
 from vitrine.operators import mapping
 from vitrine.operators import quality as Q
 from vitrine.plans import silver
@@ -154,10 +155,13 @@ def mapping_validation(spark: SparkSession, raw_schemas: dict) -> DataFrame:
 def bronze_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """Rows whose key is among the ``n`` greatest distinct keys, exact repeats shown once, key ascending.
 
-    The ``n`` keys come from a top-k over distinct keys (per-partition top-k,
-    then a merge); only rows with those keys are then de-duplicated.
+    Each task keeps only its ``n`` greatest distinct keys, so at most n keys per
+    partition reach the final top-n; the chosen keys are then broadcast (n
+    values) to select their rows, and identical copies are merged map-side.
     """
-    keys = df.select(key).distinct().orderBy(F.desc(key)).limit(n)
+    schema = df.select(key).schema
+    local = df.select(key).mapInPandas(kernels.top_distinct(key, n), schema)
+    keys = local.distinct().orderBy(F.desc(key)).limit(n)
     rows = df.join(F.broadcast(keys), key, "left_semi").distinct()
     return rows.orderBy(F.asc(key), *[F.asc_nulls_first(c) for c in df.columns if c != key])
 

@@ -92,14 +92,15 @@ def run_complete(df: DataFrame, table: str, home: str, stop_after: int | None =
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", f"{home}/_checkpoint") \
         .foreachBatch(publish)
     _run(writer, stop_after)
-    # The micro-batches publish through the stream's own session; drop this session's cached view.
-    if lake.table_exists(spark, table):
-        spark.catalog.refreshTable(table)
-    else:
-        # No micro-batch ran in this process (everything was consumed earlier): read the last version.
-        versions = sorted(p for p in _list_versions(spark, path))
-        if versions:
-            return _register_path(spark, table, versions[-1], spark.read.parquet(versions[-1]).schema)
+    # Read back this stream's newest published version (the micro-batches published it through the
+    # stream's own session, possibly in an earlier process).
+    versions = sorted(_list_versions(spark, path))
+    if not versions:
+        return spark.createDataFrame([], df.schema)
+    latest = versions[-1]
+    if lake.table_location(spark, table) != latest:
+        return _register_path(spark, table, latest, spark.read.parquet(latest).schema)
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
