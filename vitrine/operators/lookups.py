@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Size verdicts already taken in this process, by the lookup's plan.
+_VERDICTS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows.
 
-    The count runs on the (small) dimension only, never on the fact table.
+    The count runs on the (small) dimension only, never on the fact table, and
+    stops after ``row_limit + 1`` rows.  The verdict is remembered for the same
+    plan, so a lookup used by many reports is counted once.
     """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
+    key = (df.semanticHash(), row_limit)
+    if key not in _VERDICTS:
+        _VERDICTS[key] = df.limit(row_limit + 1).count() <= row_limit
+    return F.broadcast(df) if _VERDICTS[key] else df
 
 
 def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
@@ -31,13 +39,23 @@ def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
                   .groupBy(key).agg(F.min(value).alias(value)))
 
 
-def _lookup_join(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str,
-                 out: str, row_limit: int) -> DataFrame:
-    lk = unique_lookup(lookup, key, value).select(F.col(key).alias("__lk_key"),
-                                                  F.col(value).alias(out))
+def attach(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str, out: str,
+           row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Add column ``out``: the lookup value whose key equals ``on`` exactly, NULL on a miss.
+
+    Row count and order of ``df`` are kept (left join on unique keys).  The
+    joined key column ``__lk_<out>`` is left for the caller's final projection.
+    """
+    tag = f"__lk_{out}"
+    lk = unique_lookup(lookup, key, value).select(F.col(key).alias(tag), F.col(value).alias(out))
     lk = bounded_broadcast(lk, row_limit)
     left_key = F.col(on) if isinstance(on, str) else on
-    return df.join(lk, left_key == F.col("__lk_key"), "left").drop("__lk_key")
+    return df.join(lk, left_key == F.col(tag), "left")
+
+
+def _lookup_join(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str,
+                 out: str, row_limit: int) -> DataFrame:
+    return attach(df, on, lookup, key, value, out, row_limit)
 
 
 def recode(df: DataFrame, column: str, lookup: DataFrame, key: str, value: str,

@@ -82,13 +82,22 @@ def check(schema: T.StructType, mapping: Sequence[Field]) -> None:
         raise MappingError("; ".join(parts))
 
 
-def conform(df: DataFrame, mapping: Iterable[Field]) -> DataFrame:
-    """Keep the mapped columns in mapping order, renamed and cast to their target types."""
+def conform(df: DataFrame, mapping: Iterable[Field], derived: dict | None = None) -> DataFrame:
+    """Keep the mapped columns in mapping order, renamed and cast to their target types.
+
+    ``derived`` maps a source name to the expression that computes it, for
+    sources produced in this same projection (they are not looked up in the
+    schema); every other source must exist with its declared type.
+    """
     mapping = list(mapping)
-    check(df.schema, mapping)
+    derived = derived or {}
+    check(df.schema, [f for f in mapping if f.source not in derived])
+    targets = [f.target for f in mapping]
+    if len(set(targets)) != len(targets):
+        raise MappingError(f"duplicate targets in {targets}")
     cols = []
     for fld in mapping:
-        c = F.col(fld.source)
+        c = derived.get(fld.source, F.col(fld.source))
         if fld.source_type != fld.target_type:
             c = c.try_cast(fld.target_type)
         cols.append(c.alias(fld.target))

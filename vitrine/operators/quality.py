@@ -264,18 +264,22 @@ def suggest(df: DataFrame) -> list[tuple]:
             set_cols.append(f.name)
         if nn == n and n > 0 and nd >= 0.9 * nn:
             unique_cols.append(f.name)
-    if set_cols:
+    checked = sorted(set(set_cols) | set(unique_cols))
+    if checked:
+        # One pass for every checked column: value counts per (column, value), then per column the
+        # number of distinct values, the largest count and, for low-cardinality columns only, the values.
         pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("string").alias("v"))
-                                              for c in set_cols])).alias("p")) \
-                  .select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-        sets = pairs.groupBy("c").agg(F.array_sort(F.collect_list("v")).alias("vs")).collect()
-        for r in sets:
-            if 1 <= len(r["vs"]) <= VALUE_SET_LIMIT:
+                                              for c in checked])).alias("p")) \
+                  .select("p.c", "p.v").where(F.col("v").isNotNull())
+        counts = pairs.groupBy("c", "v").agg(F.count("*").alias("n"))
+        wanted = F.col("c").isin(set_cols) if set_cols else F.lit(False)
+        per_col = counts.groupBy("c").agg(F.count("*").alias("distinct"), F.max("n").alias("top"),
+                                          F.array_sort(F.collect_list(F.when(wanted, F.col("v")))).alias("vs"))
+        for r in per_col.collect():
+            if r["c"] in set_cols and 1 <= r["distinct"] <= VALUE_SET_LIMIT:
                 out.append(("ColumnValuesIn", r["c"], None, None, list(r["vs"])))
-    for c in unique_cols:
-        top = df.groupBy(f"`{c}`").count().agg(F.max("count").alias("m")).collect()[0]["m"]
-        if top == 1:
-            out.append(("Uniqueness", c, 0.95, None, None))
+            if r["c"] in unique_cols and r["top"] == 1:
+                out.append(("Uniqueness", r["c"], 0.95, None, None))
     return out
 
 

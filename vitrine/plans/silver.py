@@ -94,26 +94,32 @@ RAW_TABLE_OF = {"sales": raw.SALES_RAW, "inventory": raw.INVENTORY_RAW, "social"
 # --------------------------------------------------------------------------- transforms
 
 def clean_sales(bronze: DataFrame, states: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales bronze -> silver (lazy; one row per raw row)."""
+    """Sales bronze -> silver (lazy; one row per raw row).
+
+    Two broadcast lookups add the state code and the catalogue category; one
+    projection then builds the date, the timestamp and the 19 typed columns.
+    """
     mapping.check(bronze.schema, RAW_MAPPINGS["sales"])
-    df = bronze.withColumn("Data", C.date_from_parts("Ano", "Mes", "Dia"))
-    df = df.withColumn("Horario", C.timestamp_on_date("Horario", "Data"))
-    df = df.drop("Dia", "Mes", "Ano")
-    df = lookups.recode(df, "UF_cliente", states, key="Nome_estado", value="UF")
-    df = lookups.fill_missing(df, "Categoria_produto", by="Produto", lookup=products,
-                              key="Produto", value="Categoria_produto")
-    return mapping.conform(df, SALES_MAPPING)
+    df = lookups.attach(bronze, "UF_cliente", states, key="Nome_estado", value="UF", out="__uf")
+    df = lookups.attach(df, "Produto", products, key="Produto", value="Categoria_produto", out="__category")
+    data = C.date_from_parts("Ano", "Mes", "Dia")
+    return mapping.conform(df, SALES_MAPPING, derived={
+        "Data": data,
+        "Horario": C.timestamp_on_date("Horario", data),
+        "UF_cliente": F.col("__uf"),
+        "Categoria_produto": F.coalesce(F.col("Categoria_produto"), F.col("__category")),
+    })
 
 
 def clean_inventory(bronze: DataFrame) -> DataFrame:
     """Inventory bronze -> silver (lazy; one row per raw row)."""
     mapping.check(bronze.schema, RAW_MAPPINGS["inventory"])
-    df = bronze.withColumns({
+    data = C.parse_date_pattern("Data", "yyyy/MM/dd")
+    return mapping.conform(bronze, INVENTORY_MAPPING, derived={
         "Produto": C.normalize_separators("Produto"),
-        "Data": C.parse_date_pattern("Data", "yyyy/MM/dd"),
+        "Data": data,
+        "Horario": C.timestamp_on_date("Horario", data),
     })
-    df = df.withColumn("Horario", C.timestamp_on_date("Horario", "Data"))
-    return mapping.conform(df, INVENTORY_MAPPING)
 
 
 def clean_social(bronze: DataFrame, id_column: str = "id_social") -> DataFrame:
@@ -122,12 +128,11 @@ def clean_social(bronze: DataFrame, id_column: str = "id_social") -> DataFrame:
     The rating is read from the original comment before the marker is removed.
     """
     mapping.check(bronze.schema, RAW_MAPPINGS["social"])
-    df = bronze.withColumns({
+    return mapping.conform(bronze, social_mapping(id_column), derived={
         "Data": C.iso_date("Data"),
         "Avaliacao": C.extract_rating("Comentario"),
         "Comentario": C.strip_rating("Comentario"),
     })
-    return mapping.conform(df, social_mapping(id_column))
 
 
 # --------------------------------------------------------------------------- frames from a raw folder
