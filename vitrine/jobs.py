@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import (cross_reports, estimates, inventory_reports, models, quality_reports, sales_reports,
-                           silver, social_reports, storage_jobs)
+                           silver, social_reports, steps, storage_jobs)
 from vitrine.sources import raw
 from vitrine.streaming import jobs as streams
 
@@ -426,6 +426,161 @@ def stockout_alert_stream(spark, raw_dir):
                               streams.stream_home(spark, "stockout_alerts", raw_dir))
 
 
+# ---------------------------------------------------------------- single steps on the raw tables
+
+
+def scan_parquet(spark, raw_dir):
+    return steps.scan_parquet(spark, raw_dir)
+
+
+def scan_catalog_table(spark, raw_dir):
+    return steps.scan_catalog_table(spark, raw_dir)
+
+
+def sink_parquet(spark, raw_dir):
+    return steps.sink_parquet(spark, raw_dir)
+
+
+def sink_catalog_table(spark, raw_dir):
+    return steps.sink_catalog_table(spark, raw_dir)
+
+
+def derive_column(spark, raw_dir):
+    return steps.derive_column(spark, raw_dir)
+
+
+def drop_columns(spark, raw_dir):
+    return steps.drop_columns(spark, raw_dir)
+
+
+def apply_mapping(spark, raw_dir):
+    return steps.apply_mapping(spark, raw_dir)
+
+
+def cast_long_to_int(spark, raw_dir):
+    return steps.cast_long_to_int(spark, raw_dir)
+
+
+def cast_string_to_int(spark, raw_dir):
+    return steps.cast_string_to_int(spark, raw_dir)
+
+
+def cast_string_to_date(spark, raw_dir):
+    return steps.cast_string_to_date(spark, raw_dir)
+
+
+def cast_string_to_timestamp(spark, raw_dir):
+    return steps.cast_string_to_timestamp(spark, raw_dir)
+
+
+def concat_with_separator(spark, raw_dir):
+    return steps.concat_with_separator(spark, raw_dir)
+
+
+def date_from_parts(spark, raw_dir):
+    return steps.date_from_parts(spark, raw_dir)
+
+
+def parse_date_pattern(spark, raw_dir):
+    return steps.parse_date_pattern(spark, raw_dir)
+
+
+def normalize_separators(spark, raw_dir):
+    return steps.normalize_separators(spark, raw_dir)
+
+
+def extract_rating(spark, raw_dir):
+    return steps.extract_rating(spark, raw_dir)
+
+
+def strip_rating(spark, raw_dir):
+    return steps.strip_rating(spark, raw_dir)
+
+
+def round_to_scale(spark, raw_dir):
+    return steps.round_to_scale(spark, raw_dir)
+
+
+def recode_by_lookup(spark, raw_dir):
+    return steps.recode_by_lookup(spark, raw_dir)
+
+
+def fill_from_lookup(spark, raw_dir):
+    return steps.fill_from_lookup(spark, raw_dir)
+
+
+def group_average(spark, raw_dir):
+    return steps.group_average(spark, raw_dir)
+
+
+def profile_columns(spark, raw_dir):
+    return steps.profile_columns(spark, raw_dir)
+
+
+def order_by(spark, raw_dir):
+    return steps.order_by_report(spark, raw_dir)
+
+
+def preview_rows(spark, raw_dir):
+    return steps.preview_rows(spark, raw_dir)
+
+
+def tail_rows(spark, raw_dir):
+    return steps.tail_rows(spark, raw_dir)
+
+
+def dq_row_count(spark, raw_dir):
+    return steps.dq_row_count(spark, raw_dir)
+
+
+def dq_is_complete(spark, raw_dir):
+    return steps.dq_is_complete(spark, raw_dir)
+
+
+def dq_standard_deviation(spark, raw_dir):
+    return steps.dq_standard_deviation(spark, raw_dir)
+
+
+def dq_uniqueness(spark, raw_dir):
+    return steps.dq_uniqueness(spark, raw_dir)
+
+
+def dq_values_compare(spark, raw_dir):
+    return steps.dq_values_compare(spark, raw_dir)
+
+
+def dq_values_between(spark, raw_dir):
+    return steps.dq_values_between(spark, raw_dir)
+
+
+def dq_values_in_set(spark, raw_dir):
+    return steps.dq_values_in_set(spark, raw_dir)
+
+
+def dq_values_threshold(spark, raw_dir):
+    return steps.dq_values_threshold(spark, raw_dir)
+
+
+def dq_column_length(spark, raw_dir):
+    return steps.dq_column_length(spark, raw_dir)
+
+
+def dq_completeness(spark, raw_dir):
+    return steps.dq_completeness(spark, raw_dir)
+
+
+def dq_column_count(spark, raw_dir):
+    return steps.dq_column_count(spark, raw_dir)
+
+
+def dq_ruleset(spark, raw_dir):
+    return steps.dq_ruleset(spark, raw_dir)
+
+
+def dq_suggest_rules(spark, raw_dir):
+    return steps.dq_suggest_rules(spark, raw_dir)
+
+
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: fn for name, fn in globals().items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == __name__
