@@ -397,33 +397,29 @@ def demand_forecast(spark, raw_dir):
 # ---------------------------------------------------------------- streams over the raw folder
 
 def social_silver_stream(spark, raw_dir):
-    cleaned = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
-    return streams.run_append(cleaned, "social_silver_stream", streams.stream_home(spark, "social_silver", raw_dir))
+    out = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
+    return streams.run_append(out, "social_silver_stream", streams.stream_home(spark, "social_silver", raw_dir, out))
 
 
 def social_dedup_stream(spark, raw_dir):
-    cleaned = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
-    return streams.run_append(streams.dedup_posts(cleaned), "social_dedup_stream",
-                              streams.stream_home(spark, "social_dedup", raw_dir))
+    out = streams.dedup_posts(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
+    return streams.run_append(out, "social_dedup_stream", streams.stream_home(spark, "social_dedup", raw_dir, out))
 
 
 def platform_rating_stream(spark, raw_dir):
-    cleaned = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
-    return streams.run_complete(streams.platform_rating(cleaned), "platform_rating_live",
-                                streams.stream_home(spark, "platform_rating", raw_dir))
+    out = streams.platform_rating(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
+    return streams.run_complete(out, "platform_rating_live", streams.stream_home(spark, "platform_rating", raw_dir, out))
 
 
 def daily_revenue_stream(spark, raw_dir):
-    cleaned = streams.sales_cleaned(spark, raw_dir, _states(spark, raw_dir), _products(spark, raw_dir),
-                                    f"{raw.SALES_RAW}.parquet")
-    return streams.run_complete(streams.daily_revenue(cleaned), "daily_revenue_live",
-                                streams.stream_home(spark, "daily_revenue", raw_dir))
+    out = streams.daily_revenue(streams.sales_cleaned(spark, raw_dir, _states(spark, raw_dir), _products(spark, raw_dir),
+                                                      f"{raw.SALES_RAW}.parquet"))
+    return streams.run_complete(out, "daily_revenue_live", streams.stream_home(spark, "daily_revenue", raw_dir, out))
 
 
 def stockout_alert_stream(spark, raw_dir):
-    cleaned = streams.inventory_cleaned(spark, raw_dir, f"{raw.INVENTORY_RAW}.parquet")
-    return streams.run_append(streams.stockout_alerts(cleaned), "stockout_alerts",
-                              streams.stream_home(spark, "stockout_alerts", raw_dir))
+    out = streams.stockout_alerts(streams.inventory_cleaned(spark, raw_dir, f"{raw.INVENTORY_RAW}.parquet"))
+    return streams.run_append(out, "stockout_alerts", streams.stream_home(spark, "stockout_alerts", raw_dir, out))
 
 
 # ---------------------------------------------------------------- single steps on the raw tables

@@ -262,7 +262,8 @@ def suggest(df: DataFrame) -> list[tuple]:
             out.append(("ColumnLength", f.name, float(st[f"ll{i}"] - 1), float(st[f"lh{i}"] + 1), None))
         if isinstance(f.dataType, (T.StringType, *_INTEGRAL)) and nn > 0 and nd <= 2 * VALUE_SET_LIMIT:
             set_cols.append(f.name)
-        if nn == n and n > 0 and nd >= 0.9 * nn:
+        # The estimate only gates the exact check; 0.5 leaves ten standard errors of margin.
+        if nn == n and n > 0 and nd >= 0.5 * nn:
             unique_cols.append(f.name)
     checked = sorted(set(set_cols) | set(unique_cols))
     if checked:

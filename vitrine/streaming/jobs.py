@@ -43,9 +43,15 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, fi
     return reader.load(landing_dir)
 
 
-def stream_home(spark: SparkSession, name: str, landing_dir: str) -> str:
-    """Output and checkpoint folder of one stream: stable for the same name and landing folder."""
-    tag = hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:10]
+def stream_home(spark: SparkSession, name: str, landing_dir: str, output: DataFrame | None = None) -> str:
+    """Output and checkpoint folder of one stream.
+
+    Stable for the same name, landing folder and output schema, so a restart
+    resumes; a query whose output schema changed starts a fresh home instead of
+    resuming from an incompatible checkpoint.
+    """
+    key = landing_dir.rstrip("/") + ("|" + output.schema.json() if output is not None else "")
+    tag = hashlib.sha1(key.encode()).hexdigest()[:10]
     return f"{lake.lake_root(spark)}/streams/{name}_{tag}"
 
 
