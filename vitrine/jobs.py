@@ -67,30 +67,37 @@ def social_silver(spark: SparkSession, raw_dir: str, job_name: str = "social_sil
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the three raw tables unchanged as catalog tables and report columns and rows landed."""
     return storage_jobs.ingest_bronze(spark, raw_dir)
 
 
 def partitioned_sales_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish sales silver partitioned by sale year and month; rows per partition."""
     return storage_jobs.partitioned_sales_silver(spark, raw_dir)
 
 
 def social_silver_wider_append(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish early posts, then append later ones carrying a new comment-length column."""
     return storage_jobs.social_silver_wider_append(spark, raw_dir)
 
 
 def silver_restart_recovery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rerun the three silver jobs around a stopped run; check each table holds every raw row once."""
     return storage_jobs.silver_restart_recovery(spark, raw_dir)
 
 
 def sales_silver_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge yearly raw sales batches into a silver table by sale id (one batch applied twice)."""
     return storage_jobs.sales_silver_upsert(spark, raw_dir)
 
 
 def latest_stock_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge yearly inventory batches, newest first, into a current-stock table per product."""
     return storage_jobs.latest_stock_upsert(spark, raw_dir)
 
 
 def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Split cleaned sales into usable and quarantined tables; return quarantined ids and reasons."""
     return storage_jobs.sales_quarantine(spark, raw_dir)
 
 
@@ -108,213 +115,263 @@ def social_silver_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def social_rating_by_product(spark, raw_dir):
+    """Posts, rated posts, mean rating and share of 4-5 ratings per product."""
     return social_reports.social_rating_by_product(_social(spark, raw_dir))
 
 
 def rating_distribution_by_platform(spark, raw_dir):
+    """Posts per rating value on each platform and their share within it."""
     return social_reports.rating_distribution_by_platform(_social(spark, raw_dir))
 
 
 def reach_weighted_rating(spark, raw_dir):
+    """Mean rating per product weighted by author reach, beside the plain mean."""
     return social_reports.reach_weighted_rating(_social(spark, raw_dir))
 
 
 def top_posts_by_reach(spark, raw_dir):
+    """The three posts with the widest author reach on each platform."""
     return social_reports.top_posts_by_reach(_social(spark, raw_dir))
 
 
 def daily_posts_by_platform(spark, raw_dir):
+    """Posts and total author reach per day and platform."""
     return social_reports.daily_posts_by_platform(_social(spark, raw_dir))
 
 
 def monthly_rating_by_category(spark, raw_dir):
+    """Posts and mean rating (two decimals) per category and month."""
     return social_reports.monthly_rating_by_category(_social(spark, raw_dir))
 
 
 def product_buzz_by_month(spark, raw_dir):
+    """Posts, total reach and mean rating per product and month."""
     return social_reports.product_buzz_by_month(_social(spark, raw_dir))
 
 
 def comment_word_counts(spark, raw_dir):
+    """Word frequencies over cleaned comments, ignoring case and Unicode form."""
     return social_reports.comment_word_counts(_social(spark, raw_dir))
 
 
 def rating_marker_audit(spark, raw_dir):
+    """Raw comments classified by the shape of their rating marker, with shares."""
     return social_reports.rating_marker_audit(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW))
 
 
 def platform_name_variants(spark, raw_dir):
+    """Raw platform spellings outside the four expected names, with the likely name."""
     return social_reports.platform_name_variants(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW))
 
 
 def rating_anomaly_days(spark, raw_dir):
+    """Product-days whose mean rating departs from the product's usual level by over 3 z."""
     return social_reports.rating_anomaly_days(_social(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- sales reports
 
 def monthly_revenue(spark, raw_dir):
+    """Sales, units and revenue per calendar month."""
     return sales_reports.monthly_revenue(_sales(spark, raw_dir))
 
 
 def revenue_by_state(spark, raw_dir):
+    """Sales, distinct customers, revenue and revenue share per recoded state."""
     return sales_reports.revenue_by_state(_sales(spark, raw_dir))
 
 
 def revenue_by_region(spark, raw_dir):
+    """Sales and revenue per macro-region of the recoded state, with a raw-region cross-check."""
     return sales_reports.revenue_by_region(_sales(spark, raw_dir), _states(spark, raw_dir))
 
 
 def channel_origin_mix(spark, raw_dir):
+    """Sales, revenue and share of sales per channel and traffic source."""
     return sales_reports.channel_origin_mix(_sales(spark, raw_dir))
 
 
 def payment_method_share(spark, raw_dir):
+    """Shares of sales and revenue, and mean ticket, per payment method."""
     return sales_reports.payment_method_share(_sales(spark, raw_dir))
 
 
 def top_products_by_revenue(spark, raw_dir):
+    """The ten products with the highest revenue, with catalogue name and units."""
     return sales_reports.top_products_by_revenue(_sales(spark, raw_dir), _products(spark, raw_dir))
 
 
 def category_revenue_share(spark, raw_dir):
+    """Sales, revenue and revenue share per category after filling."""
     return sales_reports.category_revenue_share(_sales(spark, raw_dir))
 
 
 def customer_summary(spark, raw_dir):
+    """Sales, units, revenue, first and last purchase and mean rating per customer."""
     return sales_reports.customer_summary(_sales(spark, raw_dir))
 
 
 def top_customers(spark, raw_dir):
+    """The twenty customers with the highest revenue, with their most frequent name and state."""
     return sales_reports.top_customers(_sales(spark, raw_dir))
 
 
 def age_band_sales(spark, raw_dir):
+    """Sales, revenue and mean rating per ten-year age band."""
     return sales_reports.age_band_sales(_sales(spark, raw_dir))
 
 
 def rating_by_gender(spark, raw_dir):
+    """Rated sales and mean purchase rating per customer gender."""
     return sales_reports.rating_by_gender(_sales(spark, raw_dir))
 
 
 def hourly_sales_profile(spark, raw_dir):
+    """Sales and revenue per hour of the sale time."""
     return sales_reports.hourly_sales_profile(_sales(spark, raw_dir))
 
 
 def weekday_sales_profile(spark, raw_dir):
+    """Sales, revenue and active days per ISO weekday."""
     return sales_reports.weekday_sales_profile(_sales(spark, raw_dir))
 
 
 def repeat_customer_share(spark, raw_dir):
+    """Customers who bought on two or more days, as a count and a share."""
     return sales_reports.repeat_customer_share(_sales(spark, raw_dir))
 
 
 def daily_revenue_running_total(spark, raw_dir):
+    """Revenue per sale day with its running total."""
     return sales_reports.daily_revenue_running_total(_sales(spark, raw_dir))
 
 
 def category_month_growth(spark, raw_dir):
+    """Month-over-month revenue growth per category."""
     return sales_reports.category_month_growth(_sales(spark, raw_dir))
 
 
 def price_spread_by_product(spark, raw_dir):
+    """Unit price count, range, mean, spread and non-positive prices per product."""
     return sales_reports.price_spread_by_product(_sales(spark, raw_dir))
 
 
 def customer_attribute_conflicts(spark, raw_dir):
+    """Customers whose rows disagree on name, gender, age or state."""
     return sales_reports.customer_attribute_conflicts(_sales(spark, raw_dir))
 
 
 def unmapped_state_values(spark, raw_dir):
+    """Raw state values the recoding cannot map, with the code after normalising text."""
     return sales_reports.unmapped_state_values(raw.read_raw(spark, raw_dir, raw.SALES_RAW), _states(spark, raw_dir))
 
 
 def unknown_products(spark, raw_dir):
+    """Raw product names not in the catalogue, with their ids and a likely catalogue match."""
     return sales_reports.unknown_products(raw.read_raw(spark, raw_dir, raw.SALES_RAW), _products(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- inventory reports
 
 def latest_stock_per_product(spark, raw_dir):
+    """Each product's most recent reading: date, time and units in stock."""
     return inventory_reports.latest_stock_per_product(_inventory(spark, raw_dir), _products(spark, raw_dir))
 
 
 def daily_closing_stock(spark, raw_dir):
+    """Closing stock, readings, units received and sold per product and day."""
     return inventory_reports.daily_closing_stock(_inventory(spark, raw_dir))
 
 
 def stockout_days(spark, raw_dir):
+    """Days each product closed at or below zero stock, with the first and last such day."""
     return inventory_reports.stockout_days(_inventory(spark, raw_dir))
 
 
 def inventory_turnover(spark, raw_dir):
+    """Units sold, mean stock and turnover per product."""
     return inventory_reports.inventory_turnover(_inventory(spark, raw_dir))
 
 
 def stock_flow_gaps(spark, raw_dir):
+    """Consecutive readings checked against units received and sold, summarised per product."""
     return inventory_reports.stock_flow_gaps(_inventory(spark, raw_dir))
 
 
 def inventory_bad_dates(spark, raw_dir):
+    """Raw inventory date texts the strict rule rejects, grouped by shape."""
     return inventory_reports.inventory_bad_dates(raw.read_raw(spark, raw_dir, raw.INVENTORY_RAW))
 
 
 def inventory_name_repairs(spark, raw_dir):
+    """Inventory product names unknown to the catalogue, with a suggested name."""
     return inventory_reports.inventory_name_repairs(_inventory(spark, raw_dir), _products(spark, raw_dir))
 
 
 def monthly_units_by_category(spark, raw_dir):
+    """Units received and sold and mean stock per category and month."""
     return inventory_reports.monthly_units_by_category(_inventory(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- cross-table reports
 
 def product_overview(spark, raw_dir):
+    """One row per catalogue product: units, revenue, both ratings, posts and latest stock."""
     return cross_reports.product_overview(_sales(spark, raw_dir), _social(spark, raw_dir),
                                           _inventory(spark, raw_dir), _products(spark, raw_dir))
 
 
 def sold_units_reconciliation(spark, raw_dir):
+    """Units sold per product and day from sales beside the inventory readings."""
     return cross_reports.sold_units_reconciliation(_sales(spark, raw_dir), _inventory(spark, raw_dir))
 
 
 def category_consistency(spark, raw_dir):
+    """Rows of the three silver tables whose category contradicts the catalogue."""
     return cross_reports.category_consistency(_sales(spark, raw_dir), _inventory(spark, raw_dir),
                                               _social(spark, raw_dir), _products(spark, raw_dir))
 
 
 def buzz_sales_correlation(spark, raw_dir):
+    """Correlation of monthly posts and monthly units sold per catalogue product."""
     return cross_reports.buzz_sales_correlation(_sales(spark, raw_dir), _social(spark, raw_dir),
                                                 _products(spark, raw_dir))
 
 
 def daily_sales_vs_posts(spark, raw_dir):
+    """Sales count and revenue beside posts and their mean rating, per day."""
     return cross_reports.daily_sales_vs_posts(_sales(spark, raw_dir), _social(spark, raw_dir))
 
 
 def product_pair_affinity(spark, raw_dir):
+    """The twenty product pairs bought by the most customers."""
     return cross_reports.product_pair_affinity(_sales(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- quality and inspection
 
 def social_quality_ruleset(spark, raw_dir):
+    """The 24 declared quality rules on the social silver table, one outcome per rule."""
     return quality_reports.social_quality_ruleset(_social(spark, raw_dir))
 
 
 def social_rule_violations(spark, raw_dir):
+    """Which posts break which row-level rules of the social ruleset."""
     return quality_reports.social_rule_violations(_social(spark, raw_dir))
 
 
 def example_rules_check(spark, raw_dir):
+    """Column count above ten and 40-80% completeness on each silver table."""
     return quality_reports.example_rules_check(_silver_tables(spark, raw_dir))
 
 
 def rule_suggestions(spark, raw_dir):
+    """Quality rules with bounds derived from each silver table's own statistics."""
     return quality_reports.rule_suggestions(spark, _silver_tables(spark, raw_dir))
 
 
 def id_uniqueness_report(spark, raw_dir):
+    """Rows, distinct ids, single ids and uniqueness of each silver table's id."""
     return quality_reports.id_uniqueness_report({
         "sales_silver": (_sales(spark, raw_dir), "id_venda"),
         "inventory_silver": (_inventory(spark, raw_dir), "id_estoque"),
@@ -322,6 +379,7 @@ def id_uniqueness_report(spark, raw_dir):
 
 
 def redelivered_rows(spark, raw_dir):
+    """Ids arriving on several raw rows, with copies and distinct versions."""
     return quality_reports.redelivered_rows({
         "sales": (raw.read_raw(spark, raw_dir, raw.SALES_RAW), "ID_venda"),
         "inventory": (raw.read_raw(spark, raw_dir, raw.INVENTORY_RAW), "ID_estoque"),
@@ -329,6 +387,7 @@ def redelivered_rows(spark, raw_dir):
 
 
 def column_profile(spark, raw_dir):
+    """Position, type, non-NULL count and row count of every raw and silver column."""
     tables = {"sales_bronze": raw.read_raw(spark, raw_dir, raw.SALES_RAW),
               "inventory_bronze": raw.read_raw(spark, raw_dir, raw.INVENTORY_RAW),
               "social_bronze": raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW),
@@ -337,87 +396,106 @@ def column_profile(spark, raw_dir):
 
 
 def sales_fill_null_check(spark, raw_dir):
+    """NULL counts per sales column before and after cleaning."""
     return quality_reports.sales_fill_null_check(raw.read_raw(spark, raw_dir, raw.SALES_RAW), _sales(spark, raw_dir))
 
 
 def mapping_validation(spark, raw_dir):
+    """Status of every source column the silver jobs read, against the raw schemas."""
     return quality_reports.mapping_validation(spark, quality_reports.raw_schemas_of(spark, raw_dir))
 
 
 def sales_bronze_tail(spark, raw_dir):
+    """Raw sales rows with the five greatest sale ids."""
     return quality_reports.bronze_tail(raw.read_raw(spark, raw_dir, raw.SALES_RAW), "ID_venda")
 
 
 def inventory_bronze_tail(spark, raw_dir):
+    """Raw inventory readings with the five greatest reading ids."""
     return quality_reports.bronze_tail(raw.read_raw(spark, raw_dir, raw.INVENTORY_RAW), "ID_estoque")
 
 
 def social_bronze_tail(spark, raw_dir):
+    """Raw social posts with the five greatest post ids, full comments."""
     return quality_reports.bronze_tail(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW), "ID_social")
 
 
 # ---------------------------------------------------------------- estimates and models
 
 def approx_customers_by_state(spark, raw_dir):
+    """Distinct customers per state estimated with HyperLogLog, beside exact row counts."""
     return estimates.approx_customers_by_state(_sales(spark, raw_dir))
 
 
 def approx_price_quantiles(spark, raw_dir):
+    """Median, 90th and 99th percentile unit price per category from quantile summaries."""
     return estimates.approx_price_quantiles(_sales(spark, raw_dir))
 
 
 def approx_reach_percentiles(spark, raw_dir):
+    """Median and 95th percentile author reach per platform from quantile summaries."""
     return estimates.approx_reach_percentiles(_social(spark, raw_dir))
 
 
 def sampled_platform_rating(spark, raw_dir):
+    """Mean rating per platform from a 10% sample of posts chosen by post id."""
     return estimates.sampled_platform_rating(_social(spark, raw_dir))
 
 
 def approx_top_products_by_posts(spark, raw_dir):
+    """Products on at least 5% of posts with approximate counts, in one sketch pass."""
     return estimates.approx_top_products_by_posts(_social(spark, raw_dir))
 
 
 def customer_segments(spark, raw_dir):
+    """K-means segments of customers by recency, frequency and spend."""
     return models.customer_segments(_sales(spark, raw_dir))
 
 
 def product_recommendations(spark, raw_dir):
+    """Five unbought products per customer from implicit-feedback ALS."""
     return models.product_recommendations(_sales(spark, raw_dir))
 
 
 def rating_from_comment_model(spark, raw_dir):
+    """Ratings predicted from marker-free comment text for held-out and unlabelled posts."""
     return models.rating_from_comment_model(_social(spark, raw_dir))
 
 
 def demand_forecast(spark, raw_dir):
+    """Units per product for each of the next four weeks from a least-squares trend."""
     return models.demand_forecast(_sales(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- streams over the raw folder
 
 def social_silver_stream(spark, raw_dir):
+    """Clean arriving raw posts into a silver table, resuming after stops."""
     out = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
     return streams.run_append(out, "social_silver_stream", streams.stream_home(spark, "social_silver", raw_dir, out))
 
 
 def social_dedup_stream(spark, raw_dir):
+    """Clean arriving raw posts keeping each post id once, across restarts."""
     out = streams.dedup_posts(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
     return streams.run_append(out, "social_dedup_stream", streams.stream_home(spark, "social_dedup", raw_dir, out))
 
 
 def platform_rating_stream(spark, raw_dir):
+    """Live per-platform posts, rated posts and mean rating from arriving posts."""
     out = streams.platform_rating(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
     return streams.run_complete(out, "platform_rating_live", streams.stream_home(spark, "platform_rating", raw_dir, out))
 
 
 def daily_revenue_stream(spark, raw_dir):
+    """Live revenue per sale date from arriving sales, each sale id counted once."""
     out = streams.daily_revenue(streams.sales_cleaned(spark, raw_dir, _states(spark, raw_dir), _products(spark, raw_dir),
                                                       f"{raw.SALES_RAW}.parquet"))
     return streams.run_complete(out, "daily_revenue_live", streams.stream_home(spark, "daily_revenue", raw_dir, out))
 
 
 def stockout_alert_stream(spark, raw_dir):
+    """One alert per distinct arriving reading at or below zero stock."""
     out = streams.stockout_alerts(streams.inventory_cleaned(spark, raw_dir, f"{raw.INVENTORY_RAW}.parquet"))
     return streams.run_append(out, "stockout_alerts", streams.stream_home(spark, "stockout_alerts", raw_dir, out))
 
@@ -426,154 +504,192 @@ def stockout_alert_stream(spark, raw_dir):
 
 
 def scan_parquet(spark, raw_dir):
+    """The raw social table as stored, read by path with its embedded schema."""
     return steps.scan_parquet(spark, raw_dir)
 
 
 def scan_catalog_table(spark, raw_dir):
+    """The raw sales table read back by name from the catalog after it is landed."""
     return steps.scan_catalog_table(spark, raw_dir)
 
 
 def sink_parquet(spark, raw_dir):
+    """Cleaned social posts written as Snappy Parquet to a new folder and read back."""
     return steps.sink_parquet(spark, raw_dir)
 
 
 def sink_catalog_table(spark, raw_dir):
+    """Cleaned social posts published as catalog table social_silver and read back by name."""
     return steps.sink_catalog_table(spark, raw_dir)
 
 
 def derive_column(spark, raw_dir):
+    """Raw sales with a sale date column derived from the year, month and day parts."""
     return steps.derive_column(spark, raw_dir)
 
 
 def drop_columns(spark, raw_dir):
+    """Raw sales with the derived date and without the three date parts."""
     return steps.drop_columns(spark, raw_dir)
 
 
 def apply_mapping(spark, raw_dir):
+    """Raw inventory conformed to the declared mapping: selected, ordered, renamed, retyped."""
     return steps.apply_mapping(spark, raw_dir)
 
 
 def cast_long_to_int(spark, raw_dir):
+    """Sales quantities, ages and ratings narrowed to int (values outside int become NULL)."""
     return steps.cast_long_to_int(spark, raw_dir)
 
 
 def cast_string_to_int(spark, raw_dir):
+    """The rating text taken from each comment, as an int (empty text becomes NULL)."""
     return steps.cast_string_to_int(spark, raw_dir)
 
 
 def cast_string_to_date(spark, raw_dir):
+    """Social post dates read as ISO dates."""
     return steps.cast_string_to_date(spark, raw_dir)
 
 
 def cast_string_to_timestamp(spark, raw_dir):
+    """Sales times of day turned into timestamps on the sale date."""
     return steps.cast_string_to_timestamp(spark, raw_dir)
 
 
 def concat_with_separator(spark, raw_dir):
+    """Year, month and day of each sale joined with '-', NULL parts skipped."""
     return steps.concat_with_separator(spark, raw_dir)
 
 
 def date_from_parts(spark, raw_dir):
+    """Sale dates built from the year, month and day parts."""
     return steps.date_from_parts(spark, raw_dir)
 
 
 def parse_date_pattern(spark, raw_dir):
+    """Inventory dates read with the strict yyyy/MM/dd pattern."""
     return steps.parse_date_pattern(spark, raw_dir)
 
 
 def normalize_separators(spark, raw_dir):
+    """Inventory product names with every '_' replaced by a space."""
     return steps.normalize_separators(spark, raw_dir)
 
 
 def extract_rating(spark, raw_dir):
+    """The rating digit of each comment's first marker."""
     return steps.extract_rating(spark, raw_dir)
 
 
 def strip_rating(spark, raw_dir):
+    """Each comment without its rating markers."""
     return steps.strip_rating(spark, raw_dir)
 
 
 def round_to_scale(spark, raw_dir):
+    """Mean rating per product rounded half away from zero to two decimals."""
     return steps.round_to_scale(spark, raw_dir)
 
 
 def recode_by_lookup(spark, raw_dir):
+    """Sales customer states recoded from full names to two-letter codes."""
     return steps.recode_by_lookup(spark, raw_dir)
 
 
 def fill_from_lookup(spark, raw_dir):
+    """Sales categories with the missing ones filled from the product catalogue."""
     return steps.fill_from_lookup(spark, raw_dir)
 
 
 def group_average(spark, raw_dir):
+    """Unrounded mean rating per platform (NULL platform is a group)."""
     return steps.group_average(spark, raw_dir)
 
 
 def profile_columns(spark, raw_dir):
+    """Position, type, non-NULL count and row count of every cleaned social column."""
     return steps.profile_columns(spark, raw_dir)
 
 
 def order_by(spark, raw_dir):
+    """Products by number of posts, most first, ties by name."""
     return steps.order_by_report(spark, raw_dir)
 
 
 def preview_rows(spark, raw_dir):
+    """The ten cleaned social posts with the smallest ids."""
     return steps.preview_rows(spark, raw_dir)
 
 
 def tail_rows(spark, raw_dir):
+    """The raw social posts with the five greatest ids."""
     return steps.tail_rows(spark, raw_dir)
 
 
 def dq_row_count(spark, raw_dir):
+    """Rule 1 of the social ruleset: the row count lies in the declared range."""
     return steps.dq_row_count(spark, raw_dir)
 
 
 def dq_is_complete(spark, raw_dir):
+    """The social ruleset's completeness rules: each listed column has no NULL."""
     return steps.dq_is_complete(spark, raw_dir)
 
 
 def dq_standard_deviation(spark, raw_dir):
+    """The social ruleset's spread rules: population standard deviation in a range."""
     return steps.dq_standard_deviation(spark, raw_dir)
 
 
 def dq_uniqueness(spark, raw_dir):
+    """The social ruleset's uniqueness rule on the post id."""
     return steps.dq_uniqueness(spark, raw_dir)
 
 
 def dq_values_compare(spark, raw_dir):
+    """The social ruleset's upper-bound rules on the post id and the rating."""
     return steps.dq_values_compare(spark, raw_dir)
 
 
 def dq_values_between(spark, raw_dir):
+    """The social ruleset's range rule on author reach (ends excluded)."""
     return steps.dq_values_between(spark, raw_dir)
 
 
 def dq_values_in_set(spark, raw_dir):
+    """The social ruleset's value-set rules on platform, category and rating."""
     return steps.dq_values_in_set(spark, raw_dir)
 
 
 def dq_values_threshold(spark, raw_dir):
+    """The social ruleset's thresholded value-set rule on the rating."""
     return steps.dq_values_threshold(spark, raw_dir)
 
 
 def dq_column_length(spark, raw_dir):
+    """The social ruleset's text-length rules (characters, ends excluded)."""
     return steps.dq_column_length(spark, raw_dir)
 
 
 def dq_completeness(spark, raw_dir):
+    """The example completeness rule (non-NULL share strictly between 0.4 and 0.8) on every social column."""
     return steps.dq_completeness(spark, raw_dir)
 
 
 def dq_column_count(spark, raw_dir):
+    """The example column-count rule (more than ten columns) on the social silver table."""
     return steps.dq_column_count(spark, raw_dir)
 
 
 def dq_ruleset(spark, raw_dir):
+    """All 24 rules of the social ruleset evaluated together, one outcome row each."""
     return steps.dq_ruleset(spark, raw_dir)
 
 
 def dq_suggest_rules(spark, raw_dir):
+    """Rules with bounds derived from the social silver table's own statistics."""
     return steps.dq_suggest_rules(spark, raw_dir)
 
 
@@ -585,6 +701,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: run one job or report on a raw folder and print its result."""
     from vitrine import session
     ap = argparse.ArgumentParser(prog="vitrine.jobs", description="Run one vitrine job or report.")
     ap.add_argument("job", choices=sorted(JOBS))

@@ -71,42 +71,52 @@ class Rule:
 # ---------------------------------------------------------------- constructors
 
 def row_count_between(rule_id: int, lower: float, upper: float) -> Rule:
+    """Row count strictly between ``lower`` and ``upper``."""
     return Rule(rule_id, "RowCount", None, "between", lower, upper)
 
 
 def is_complete(rule_id: int, column: str) -> Rule:
+    """Column without NULL (every row passes)."""
     return Rule(rule_id, "IsComplete", column, "==1")
 
 
 def completeness_between(rule_id: int, column: str, lower: float, upper: float) -> Rule:
+    """Share of non-NULL rows strictly between ``lower`` and ``upper``."""
     return Rule(rule_id, "Completeness", column, "between", lower, upper)
 
 
 def stddev_between(rule_id: int, column: str, lower: float, upper: float) -> Rule:
+    """Population standard deviation strictly between ``lower`` and ``upper``."""
     return Rule(rule_id, "StandardDeviation", column, "between", lower, upper)
 
 
 def uniqueness_above(rule_id: int, column: str, threshold: float) -> Rule:
+    """Share of values occurring once among non-NULL rows above ``threshold``."""
     return Rule(rule_id, "Uniqueness", column, ">", lower=threshold)
 
 
 def values_at_most(rule_id: int, column: str, upper: float) -> Rule:
+    """Every value at most ``upper`` (NULL fails)."""
     return Rule(rule_id, "ColumnValues", column, "<=", upper=upper)
 
 
 def values_between(rule_id: int, column: str, lower: float, upper: float) -> Rule:
+    """Every value strictly between ``lower`` and ``upper`` (NULL fails)."""
     return Rule(rule_id, "ColumnValues", column, "between", lower, upper)
 
 
 def values_in(rule_id: int, column: str, values: Sequence[str], threshold: float | None = None) -> Rule:
+    """Every value's text in ``values``; with ``threshold``, at least that share of rows."""
     return Rule(rule_id, "ColumnValues", column, "in", values=tuple(str(v) for v in values), threshold=threshold)
 
 
 def length_between(rule_id: int, column: str, lower: float, upper: float) -> Rule:
+    """Every text length, in characters, strictly between ``lower`` and ``upper`` (NULL fails)."""
     return Rule(rule_id, "ColumnLength", column, "between", lower, upper)
 
 
 def column_count_above(rule_id: int, k: int) -> Rule:
+    """More than ``k`` columns."""
     return Rule(rule_id, "ColumnCount", None, ">", lower=k)
 
 
@@ -285,6 +295,7 @@ def suggest(df: DataFrame) -> list[tuple]:
 
 
 def suggestion_frame(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
+    """``suggest`` as a DataFrame with the table name in the first column."""
     rows = [(table_name, *r) for r in suggest(df)]
     schema = T.StructType([T.StructField("table_name", T.StringType()), *SUGGESTION_SCHEMA.fields])
     return spark.createDataFrame(rows, schema)

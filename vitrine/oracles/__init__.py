@@ -18,6 +18,7 @@ def _read(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Reports that have a statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and p.name[:-4] != SILVER_VIEWS)
 
@@ -28,4 +29,5 @@ def sql(name: str) -> str:
 
 
 def all_sql() -> dict[str, str]:
+    """Every report's full statement, by report name."""
     return {n: sql(n) for n in names()}

@@ -52,14 +52,17 @@ def example_rules(df: DataFrame) -> list[Q.Rule]:
 
 
 def social_quality_ruleset(social: DataFrame) -> DataFrame:
+    """Outcome of each of the 24 declared rules on the social silver table."""
     return Q.evaluate(social, social_ruleset())
 
 
 def social_rule_violations(social: DataFrame) -> DataFrame:
+    """(id_social, rule_id) for every post breaking a row-level rule of the ruleset."""
     return Q.violations(social, social_ruleset(), "id_social")
 
 
 def example_rules_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """Column count above ten and 40-80% completeness per column, for each table given."""
     parts = []
     for name, df in tables.items():
         res = Q.evaluate(df, example_rules(df))
@@ -68,6 +71,7 @@ def example_rules_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def rule_suggestions(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Suggested rules for each table given, from its own statistics."""
     return reduce(DataFrame.unionByName, [Q.suggestion_frame(spark, df, name) for name, df in tables.items()])
 
 
@@ -105,6 +109,7 @@ def redelivered_rows(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Profile rows of every table given, in one aggregation pass per table."""
     return reduce(DataFrame.unionByName, [Q.profile(df, name) for name, df in tables.items()])
 
 
@@ -172,4 +177,5 @@ def preview(df: DataFrame, n: int = 10, key: str | None = None) -> DataFrame:
 
 
 def raw_schemas_of(spark: SparkSession, raw_dir: str) -> dict:
+    """The stored schemas of the three raw tables, by job name (read from file footers only)."""
     return {job: raw.read_raw(spark, raw_dir, table).schema for job, table in silver.RAW_TABLE_OF.items()}

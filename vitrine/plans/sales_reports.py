@@ -27,6 +27,7 @@ def _revenue_cols(df: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(silver: DataFrame) -> DataFrame:
+    """Sales, units and revenue per calendar month of the sale date (undated sales left out)."""
     s = _revenue_cols(sales(silver, "data", "preco_unitario", "quantidade")).where(F.col("data").isNotNull())
     return s.groupBy(F.year("data").alias("ano"), F.month("data").alias("mes")).agg(
         F.count("*").alias("sales_count"),
@@ -36,6 +37,7 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
 
 
 def revenue_by_state(silver: DataFrame) -> DataFrame:
+    """Sales, distinct customers, revenue and share of all revenue per recoded state code."""
     s = _revenue_cols(sales(silver, "uf_cliente", "id_cliente", "preco_unitario", "quantidade"))
     g = s.groupBy("uf_cliente").agg(
         F.count("*").alias("sales_count"),
@@ -47,6 +49,7 @@ def revenue_by_state(silver: DataFrame) -> DataFrame:
 
 
 def revenue_by_region(silver: DataFrame, states: DataFrame) -> DataFrame:
+    """Sales and revenue per macro-region of the recoded state; counts sales whose raw region disagrees."""
     s = _revenue_cols(sales(silver, "uf_cliente", "regiao_cliente", "preco_unitario", "quantidade"))
     st = states.where(F.col("UF").isNotNull()).groupBy("UF").agg(F.min("Regiao").alias("regiao"))
     j = s.join(bounded_broadcast(st), s["uf_cliente"] == st["UF"], "left")
@@ -59,6 +62,7 @@ def revenue_by_region(silver: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def channel_origin_mix(silver: DataFrame) -> DataFrame:
+    """Sales, revenue and share of all sales per (channel, traffic source) pair as stored."""
     s = _revenue_cols(sales(silver, "canal_venda", "origem_venda", "preco_unitario", "quantidade"))
     g = s.groupBy("canal_venda", "origem_venda").agg(F.count("*").alias("sales_count"),
                                                    F.sum("__rev").alias("revenue"))
@@ -66,6 +70,7 @@ def channel_origin_mix(silver: DataFrame) -> DataFrame:
 
 
 def payment_method_share(silver: DataFrame) -> DataFrame:
+    """Shares of sales and of revenue, and the mean ticket, per payment method as stored."""
     s = _revenue_cols(sales(silver, "metodo_pagamento", "preco_unitario", "quantidade"))
     g = s.groupBy("metodo_pagamento").agg(F.count("*").alias("sales_count"),
                                           F.sum("__rev").alias("revenue"),
@@ -81,6 +86,7 @@ def payment_method_share(silver: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(silver: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue, with catalogue name and units."""
     s = _revenue_cols(sales(silver, "id_produto", "preco_unitario", "quantidade")).where(F.col("id_produto").isNotNull())
     g = s.groupBy("id_produto").agg(F.sum("__rev").alias("revenue"),
                                     F.coalesce(F.sum("quantidade"), F.lit(0).cast("bigint")).alias("units")) \
@@ -92,12 +98,14 @@ def top_products_by_revenue(silver: DataFrame, products: DataFrame, k: int = 10)
 
 
 def category_revenue_share(silver: DataFrame) -> DataFrame:
+    """Sales, revenue and share of all revenue per category after the fill step."""
     s = _revenue_cols(sales(silver, "categoria_produto", "preco_unitario", "quantidade"))
     g = s.groupBy("categoria_produto").agg(F.count("*").alias("sales_count"), F.sum("__rev").alias("revenue"))
     return g.withColumn("share_of_revenue", share(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())))
 
 
 def customer_summary(silver: DataFrame) -> DataFrame:
+    """One row per customer: sales, units, revenue, first and last purchase day, mean rating."""
     s = _revenue_cols(sales(silver, "id_cliente", "data", "preco_unitario", "quantidade", "avaliacao")) \
         .where(F.col("id_cliente").isNotNull())
     return s.groupBy("id_cliente").agg(
@@ -118,6 +126,7 @@ def _most_frequent(df: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def top_customers(silver: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` customers with the highest revenue, with their most frequent name and state."""
     s = _revenue_cols(sales(silver, "id_cliente", "preco_unitario", "quantidade")).where(F.col("id_cliente").isNotNull())
     g = s.groupBy("id_cliente").agg(F.count("*").alias("sales_count"), F.sum("__rev").alias("revenue")) \
          .where(F.col("revenue").isNotNull())
@@ -133,6 +142,7 @@ def top_customers(silver: DataFrame, k: int = 20) -> DataFrame:
 
 
 def age_band_sales(silver: DataFrame) -> DataFrame:
+    """Sales, revenue and mean rating per ten-year age band (NULL age is its own band)."""
     s = _revenue_cols(sales(silver, "idade_cliente", "preco_unitario", "quantidade", "avaliacao"))
     band = (F.floor(F.col("idade_cliente") / 10) * 10).cast("int")
     return s.groupBy(band.alias("age_band")).agg(
@@ -140,18 +150,21 @@ def age_band_sales(silver: DataFrame) -> DataFrame:
 
 
 def rating_by_gender(silver: DataFrame) -> DataFrame:
+    """Rated sales and mean purchase rating (two decimals) per gender as stored."""
     s = sales(silver, "genero_cliente", "avaliacao")
     return s.groupBy("genero_cliente").agg(F.count("avaliacao").alias("rated_sales"),
                                            F.round(F.avg("avaliacao"), 2).alias("mean_rating"))
 
 
 def hourly_sales_profile(silver: DataFrame) -> DataFrame:
+    """Sales and revenue per hour of the sale timestamp."""
     s = _revenue_cols(sales(silver, "horario", "preco_unitario", "quantidade")).where(F.col("horario").isNotNull())
     return s.groupBy(F.hour("horario").cast("int").alias("hour")).agg(
         F.count("*").alias("sales_count"), F.sum("__rev").alias("revenue"))
 
 
 def weekday_sales_profile(silver: DataFrame) -> DataFrame:
+    """Sales, revenue and active days per ISO weekday of the sale date."""
     s = _revenue_cols(sales(silver, "data", "preco_unitario", "quantidade")).where(F.col("data").isNotNull())
     iso_weekday = ((F.dayofweek("data") + 5) % 7 + 1).cast("int")
     return s.groupBy(iso_weekday.alias("weekday")).agg(
@@ -160,6 +173,7 @@ def weekday_sales_profile(silver: DataFrame) -> DataFrame:
 
 
 def repeat_customer_share(silver: DataFrame) -> DataFrame:
+    """Customers who bought on at least two distinct days, as a count and a share."""
     s = silver.select("id_cliente", "data").where(F.col("id_cliente").isNotNull())
     days = s.groupBy("id_cliente").agg(F.count_distinct("data").alias("days"))
     return days.agg(
@@ -169,6 +183,7 @@ def repeat_customer_share(silver: DataFrame) -> DataFrame:
 
 
 def daily_revenue_running_total(silver: DataFrame) -> DataFrame:
+    """Revenue per sale day and its running total since the first day."""
     s = _revenue_cols(sales(silver, "data", "preco_unitario", "quantidade")).where(F.col("data").isNotNull())
     daily = s.groupBy("data").agg(F.coalesce(F.sum("__rev"), F.lit(0.0)).alias("day_revenue"))
     # One row per calendar day: the running sum runs over a few thousand rows at most.
@@ -177,6 +192,7 @@ def daily_revenue_running_total(silver: DataFrame) -> DataFrame:
 
 
 def category_month_growth(silver: DataFrame) -> DataFrame:
+    """Revenue per category and month with the previous month's revenue and the growth."""
     s = _revenue_cols(sales(silver, "data", "categoria_produto", "preco_unitario", "quantidade")) \
         .where(F.col("data").isNotNull())
     g = s.groupBy("categoria_produto", F.year("data").alias("ano"), F.month("data").alias("mes")).agg(
@@ -193,6 +209,7 @@ def category_month_growth(silver: DataFrame) -> DataFrame:
 
 
 def price_spread_by_product(silver: DataFrame) -> DataFrame:
+    """Count, minimum, maximum, mean and population deviation of unit price per product."""
     s = sales(silver, "id_produto", "preco_unitario").where(F.col("id_produto").isNotNull() & F.col("preco_unitario").isNotNull())
     return s.groupBy("id_produto").agg(
         F.count("*").alias("sales_count"), F.min("preco_unitario").alias("min_price"),
@@ -202,6 +219,7 @@ def price_spread_by_product(silver: DataFrame) -> DataFrame:
 
 
 def customer_attribute_conflicts(silver: DataFrame) -> DataFrame:
+    """Customers whose rows carry more than one name, gender, age or state."""
     s = silver.select("id_cliente", "nome_cliente", "genero_cliente", "idade_cliente", "uf_cliente") \
               .where(F.col("id_cliente").isNotNull())
     g = s.groupBy("id_cliente").agg(
@@ -231,6 +249,7 @@ def unmapped_state_values(raw_sales: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def unknown_products(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw product names not in the catalogue, with row counts, ids seen and a likely match."""
     cat = bounded_broadcast(products.select(F.col("Produto").alias("__p")).distinct())
     v = raw_sales.select(F.col("Produto").alias("raw_value"), "ID_produto")
     off = v.join(cat, v["raw_value"] == cat["__p"], "left_anti")

@@ -138,16 +138,19 @@ def clean_social(bronze: DataFrame, id_column: str = "id_social") -> DataFrame:
 # --------------------------------------------------------------------------- frames from a raw folder
 
 def sales_frame(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned sales from a raw folder (lazy)."""
     return clean_sales(raw.read_raw(spark, raw_dir, raw.SALES_RAW),
                        raw.read_raw(spark, raw_dir, raw.STATES),
                        raw.read_raw(spark, raw_dir, raw.PRODUCTS))
 
 
 def inventory_frame(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned inventory readings from a raw folder (lazy)."""
     return clean_inventory(raw.read_raw(spark, raw_dir, raw.INVENTORY_RAW))
 
 
 def social_frame(spark: SparkSession, raw_dir: str, id_column: str = "id_social") -> DataFrame:
+    """Cleaned social posts from a raw folder (lazy)."""
     return clean_social(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW), id_column)
 
 
@@ -172,12 +175,15 @@ def run_job(spark: SparkSession, which: str, raw_dir: str, table: str | None = N
 
 
 def run_sales_job(spark: SparkSession, raw_dir: str, job_name: str = "sales_silver", **kw) -> DataFrame:
+    """Publish ``sales_silver``; ``job_name`` labels the Spark jobs it runs."""
     return run_job(spark, "sales", raw_dir, job_name=job_name, **kw)
 
 
 def run_inventory_job(spark: SparkSession, raw_dir: str, job_name: str = "inventory_silver", **kw) -> DataFrame:
+    """Publish ``inventory_silver``; ``job_name`` labels the Spark jobs it runs."""
     return run_job(spark, "inventory", raw_dir, job_name=job_name, **kw)
 
 
 def run_social_job(spark: SparkSession, raw_dir: str, job_name: str = "social_silver", **kw) -> DataFrame:
+    """Publish ``social_silver``; ``job_name`` labels the Spark jobs it runs."""
     return run_job(spark, "social", raw_dir, job_name=job_name, **kw)

@@ -206,53 +206,66 @@ def _rules(spark, raw_dir, *ids) -> DataFrame:
 
 
 def dq_row_count(spark, raw_dir):
+    """Rule 1 of the social ruleset: the row count lies in the declared range."""
     return _rules(spark, raw_dir, 1)
 
 
 def dq_is_complete(spark, raw_dir):
+    """The social ruleset's completeness rules: each listed column has no NULL."""
     return _rules(spark, raw_dir, 2, 6, 7, 10, 13, 15, 18, 23)
 
 
 def dq_standard_deviation(spark, raw_dir):
+    """The social ruleset's spread rules: population standard deviation in a range."""
     return _rules(spark, raw_dir, 3, 8, 21)
 
 
 def dq_uniqueness(spark, raw_dir):
+    """The social ruleset's uniqueness rule on the post id."""
     return _rules(spark, raw_dir, 4)
 
 
 def dq_values_compare(spark, raw_dir):
+    """The social ruleset's upper-bound rules on the post id and the rating."""
     return _rules(spark, raw_dir, 5, 22)
 
 
 def dq_values_between(spark, raw_dir):
+    """The social ruleset's range rule on author reach (ends excluded)."""
     return _rules(spark, raw_dir, 9)
 
 
 def dq_values_in_set(spark, raw_dir):
+    """The social ruleset's value-set rules on platform, category and rating."""
     return _rules(spark, raw_dir, 11, 16, 19)
 
 
 def dq_values_threshold(spark, raw_dir):
+    """The social ruleset's thresholded value-set rule on the rating."""
     return _rules(spark, raw_dir, 20)
 
 
 def dq_column_length(spark, raw_dir):
+    """The social ruleset's text-length rules (characters, ends excluded)."""
     return _rules(spark, raw_dir, 12, 14, 17, 24)
 
 
 def dq_completeness(spark, raw_dir):
+    """The example completeness rule (non-NULL share strictly between 0.4 and 0.8) on every social column."""
     df = silver.social_frame(spark, raw_dir)
     return Q.evaluate(df, [Q.completeness_between(i + 1, c, 0.4, 0.8) for i, c in enumerate(df.columns)])
 
 
 def dq_column_count(spark, raw_dir):
+    """The example column-count rule (more than ten columns) on the social silver table."""
     return Q.evaluate(silver.social_frame(spark, raw_dir), [Q.column_count_above(1, 10)])
 
 
 def dq_ruleset(spark, raw_dir):
+    """All 24 rules of the social ruleset evaluated together, one outcome row each."""
     return quality_reports.social_quality_ruleset(silver.social_frame(spark, raw_dir))
 
 
 def dq_suggest_rules(spark, raw_dir):
+    """Rules with bounds derived from the social silver table's own statistics."""
     return quality_reports.rule_suggestions(spark, {silver.SOCIAL_SILVER: silver.social_frame(spark, raw_dir)})

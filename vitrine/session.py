@@ -21,6 +21,7 @@ DEFAULTS = {
 
 def build(app_name: str = "vitrine", master: str | None = None,
           extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with this package's defaults (adaptive execution, UTC, Snappy, no UI)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -43,6 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def default_table_path(spark: SparkSession, layer: str, name: str) -> str:
+    """Folder of a published table: ``<warehouse>/<layer>/<name>``."""
     return f"{lake_root(spark)}/{layer}/{name}"
 
 
@@ -57,10 +58,12 @@ def _new_version(path: str) -> str:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has a table of this name."""
     return spark.catalog.tableExists(name)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
+    """Current folder of a catalog table, or None."""
     if not table_exists(spark, name):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()

@@ -124,18 +124,21 @@ def _list_versions(spark: SparkSession, path: str) -> list[str]:
 
 def social_cleaned(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving raw posts cleaned as the social silver job cleans them."""
     src = read_landing(spark, landing_dir, raw.SOCIAL_RAW_SCHEMA, file_glob, max_files_per_trigger)
     return silver.clean_social(src)
 
 
 def sales_cleaned(spark: SparkSession, landing_dir: str, states: DataFrame, products: DataFrame,
                   file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving raw sales cleaned as the sales silver job cleans them (lookups joined as static tables)."""
     src = read_landing(spark, landing_dir, raw.SALES_RAW_SCHEMA, file_glob, max_files_per_trigger)
     return silver.clean_sales(src, states, products)
 
 
 def inventory_cleaned(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving raw readings cleaned as the inventory silver job cleans them."""
     src = read_landing(spark, landing_dir, raw.INVENTORY_RAW_SCHEMA, file_glob, max_files_per_trigger)
     return silver.clean_inventory(src)
 

@@ -12,6 +12,7 @@ _TYPES = {
 
 
 def data_type(name: str) -> T.DataType:
+    """Spark type for a simple type name (``bigint``, ``string``, ``array<string>``, ...)."""
     name = name.strip().lower()
     if name.startswith("array<") and name.endswith(">"):
         return T.ArrayType(data_type(name[6:-1]))
