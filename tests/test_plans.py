@@ -27,3 +27,19 @@ def test_silver_transforms_stay_in_the_jvm_without_shuffle(spark, sf0001):
 def test_report_filters_reach_the_scan(spark, sf0001):
     plan = plan_text(jobs.inventory_bad_dates(spark, sf0001))
     assert "ReadSchema: struct<Data:string>" in plan
+
+
+def test_latest_values_use_partial_aggregation(spark, sf0001):
+    # A product with a large share of the readings is reduced inside each map task before the shuffle.
+    plan = plan_text(jobs.latest_stock_per_product(spark, sf0001))
+    assert "partial_max(struct(" in plan and "Window" not in plan
+
+
+def test_top_posts_limit_each_task_before_the_shuffle(spark, sf0001):
+    plan = plan_text(jobs.top_posts_by_reach(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_k_reports_never_sort_the_whole_input_in_one_task(spark, sf0001):
+    plan = plan_text(jobs.top_customers(spark, sf0001))
+    assert "TakeOrderedAndProject" in plan
