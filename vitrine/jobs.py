@@ -459,7 +459,8 @@ def product_recommendations(spark, raw_dir):
 
 def rating_from_comment_model(spark, raw_dir):
     """Ratings predicted from marker-free comment text for held-out and unlabelled posts."""
-    return models.rating_from_comment_model(_social(spark, raw_dir))
+    predictions, _ = models.rating_predictions_with_accuracy(_social(spark, raw_dir))
+    return predictions
 
 
 def demand_forecast(spark, raw_dir):
