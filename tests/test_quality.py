@@ -128,3 +128,14 @@ def test_column_profile_laws(spark, odd):
     assert by_table["sales_bronze"] == by_table["sales_silver"]
     assert by_table["inventory_bronze"] == by_table["inventory_silver"]
     assert by_table["social_bronze"] == by_table["social_silver"]
+
+
+def test_rules_observed_during_the_write_match_a_separate_evaluation(spark, odd):
+    published, outcomes = silver.run_job_with_checks(spark, "social", odd, quality_reports.social_ruleset(),
+                                                     table="social_checked")
+    separate = Q.evaluate(silver.social_frame(spark, odd), quality_reports.social_ruleset()).collect()
+    got = outcomes.collect()
+    assert [(r.rule_id, r.passed) for r in got] == [(r.rule_id, r.passed) for r in separate]
+    for a, b in zip(got, separate):
+        assert (a.metric is None and b.metric is None) or math.isclose(a.metric, b.metric, rel_tol=1e-9)
+    assert published.count() == silver.social_frame(spark, odd).count()

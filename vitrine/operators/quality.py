@@ -191,6 +191,55 @@ def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return out.orderBy("rule_id")
 
 
+def _outcome_rows(metrics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One outcome row per rule from a one-row frame holding metric ``m<i>`` for rule i."""
+    rows = F.array(*[F.struct(F.lit(r.rule_id).cast("int").alias("rule_id"), F.lit(r.rule_type).alias("rule_type"),
+                              F.lit(r.column).cast("string").alias("column_name"),
+                              F.col(f"m{i}").cast("double").alias("metric"),
+                              _passed(r, F.col(f"m{i}")).alias("passed"))
+                     for i, r in enumerate(rules)])
+    return metrics.select(F.inline(rows))
+
+
+def observe(df: DataFrame, rules: Sequence[Rule], name: str = "quality"):
+    """Attach the rules' metrics to ``df`` so they are computed by whatever action runs it (a write).
+
+    Returns ``(observed_df, finish)``; after the action, ``finish()`` gives the
+    outcome rows.  Whole-table metrics come from the same pass as the write;
+    uniqueness rules run their own grouping afterwards on ``uniqueness_source``
+    (pass the written table, so only its id column is read again).
+    """
+    from pyspark.sql import Observation
+    _check_columns(df, rules)
+    counted = [r for r in rules if r.rule_type not in ("Uniqueness", "ColumnCount")]
+    obs = Observation(name)
+    observed = df.observe(obs, *[_metric(r, df).alias(f"m{i}") for i, r in enumerate(counted)]) if counted else df
+    n_columns = float(len(df.columns))
+
+    def finish(uniqueness_source: DataFrame) -> DataFrame:
+        spark = uniqueness_source.sparkSession
+        parts = []
+        if counted:
+            values = obs.get
+            metrics = spark.createDataFrame([tuple(float(values[f"m{i}"]) if values[f"m{i}"] is not None else None
+                                                   for i in range(len(counted)))],
+                                            ", ".join(f"m{i} double" for i in range(len(counted))))
+            parts.append(_outcome_rows(metrics, counted))
+        others = [r for r in rules if r.rule_type == "ColumnCount"]
+        if others:
+            one = spark.createDataFrame([tuple(n_columns for _ in others)], ", ".join(f"m{i} double" for i in range(len(others))))
+            parts.append(_outcome_rows(one, others))
+        for r in rules:
+            if r.rule_type == "Uniqueness":
+                m = uniqueness_metric(uniqueness_source, r.column)
+                parts.append(m.select(F.lit(r.rule_id).cast("int").alias("rule_id"), F.lit(r.rule_type).alias("rule_type"),
+                                      F.lit(r.column).cast("string").alias("column_name"), F.col("metric"),
+                                      _passed(r, F.col("metric")).alias("passed")))
+        return reduce(DataFrame.unionByName, parts).orderBy("rule_id")
+
+    return observed, finish
+
+
 def violations(df: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
     """(key, rule_id) for every row breaking a row-level rule, one row per distinct pair.
 

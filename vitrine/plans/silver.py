@@ -174,6 +174,24 @@ def run_job(spark: SparkSession, which: str, raw_dir: str, table: str | None = N
         spark.sparkContext.setJobDescription(None)
 
 
+def run_job_with_checks(spark: SparkSession, which: str, raw_dir: str, rules, table: str | None = None,
+                        path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run one silver job and evaluate quality ``rules`` in the same pass as its write.
+
+    Returns ``(published_table, outcomes)``.  The rules' aggregate metrics are
+    observed while the table is written, so the checks cost no extra scan of
+    the raw data; uniqueness rules group the written table's key column.
+    """
+    from vitrine.operators import quality
+    table = table or SILVER_NAMES[which]
+    path = path or lake.default_table_path(spark, "silver", table)
+    raw_df = raw.read_raw(spark, raw_dir, RAW_TABLE_OF[which])
+    mapping.check(raw_df.schema, RAW_MAPPINGS[which])
+    observed, finish = quality.observe(FRAMES[which](spark, raw_dir), rules, name=f"{table}_checks")
+    published = lake.publish(observed, table, path)
+    return published, finish(published)
+
+
 def run_sales_job(spark: SparkSession, raw_dir: str, job_name: str = "sales_silver", **kw) -> DataFrame:
     """Publish ``sales_silver``; ``job_name`` labels the Spark jobs it runs."""
     return run_job(spark, "sales", raw_dir, job_name=job_name, **kw)
