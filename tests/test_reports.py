@@ -71,3 +71,15 @@ def test_order_by_step_is_sorted(spark, sf0001):
     rows = jobs.order_by(spark, sf0001).collect()
     keys = [(-r.posts, r.produto is None, r.produto or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_preview_rows_belong_to_the_table(spark, odd):
+    preview = jobs.social_silver_preview(spark, odd).collect()
+    assert len(preview) == 10
+    table = [tuple(r) for r in spark.table("social_silver").collect()]
+    counts = {}
+    for r in table:
+        counts[r] = counts.get(r, 0) + 1
+    for r in preview:
+        counts[tuple(r)] = counts.get(tuple(r), 0) - 1
+    assert all(v >= 0 for v in counts.values())
