@@ -86,3 +86,44 @@ def test_quarantine_splits_all_sales(spark, sf0001):
     total = silver.sales_frame(spark, sf0001).select("id_venda").distinct().count()
     assert held.count() + usable.count() == total
     assert held.where(F.size("reasons") == 0).count() == 0
+
+
+def _sales_rows(spark, rows):
+    # Made-up sales for the test: (id, date, quantity).
+    return spark.createDataFrame(rows, "id_venda long, data date, quantidade int")
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    import datetime as dt
+    path = str(tmp_path / "pm")
+    spark.sql("DROP VIEW IF EXISTS pm_view")
+    parts = storage_jobs.sale_month()
+    first = _sales_rows(spark, [(1, dt.date(2023, 1, 5), 1), (2, dt.date(2023, 2, 5), 2), (3, None, 3)])
+    storage_jobs.merge_by_key_partitioned(spark, "pm_view", path, first, "id_venda", parts)
+    before = storage_jobs._partition_locations(spark, storage_jobs._view_version(spark, "pm_view"), list(parts))
+    # id 1 moves to March; id 4 is new in February; id 3 (no date) is untouched
+    batch = _sales_rows(spark, [(1, dt.date(2023, 3, 1), 10), (4, dt.date(2023, 2, 9), 4), (4, dt.date(2023, 2, 9), 4)])
+    storage_jobs.merge_by_key_partitioned(spark, "pm_view", path, batch, "id_venda", parts)
+    storage_jobs.merge_by_key_partitioned(spark, "pm_view", path, batch, "id_venda", parts)
+    got = sorted(tuple(r) for r in spark.table("pm_view").collect())
+    assert got == [(1, dt.date(2023, 3, 1), 10), (2, dt.date(2023, 2, 5), 2), (3, None, 3), (4, dt.date(2023, 2, 9), 4)]
+    assert spark.table("pm_view").columns == ["id_venda", "data", "quantidade"]
+    after = storage_jobs._partition_locations(spark, storage_jobs._view_version(spark, "pm_view"), list(parts))
+    assert after[(0, 0)] == before[(0, 0)]          # untouched partition keeps its folder
+    assert (2023, 1) not in after                    # emptied partition disappears
+    assert after[(2023, 2)] != before[(2023, 2)]
+
+
+def test_stopped_partitioned_merge_leaves_view_as_before(spark, tmp_path):
+    import datetime as dt
+    path = str(tmp_path / "pm2")
+    spark.sql("DROP VIEW IF EXISTS pm2_view")
+    parts = storage_jobs.sale_month()
+    storage_jobs.merge_by_key_partitioned(spark, "pm2_view", path, _sales_rows(spark, [(1, dt.date(2023, 1, 5), 1)]),
+                                          "id_venda", parts)
+    version = storage_jobs._view_version(spark, "pm2_view")
+    broken = _sales_rows(spark, [(1, dt.date(2023, 1, 5), 7)]).withColumn("quantidade", F.raise_error(F.lit("stop")).cast("int"))
+    with pytest.raises(Exception):
+        storage_jobs.merge_by_key_partitioned(spark, "pm2_view", path, broken, "id_venda", parts)
+    assert storage_jobs._view_version(spark, "pm2_view") == version
+    assert [tuple(r) for r in spark.table("pm2_view").collect()] == [(1, dt.date(2023, 1, 5), 1)]

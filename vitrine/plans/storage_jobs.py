@@ -132,10 +132,91 @@ def merge_by_key(spark: SparkSession, table: str, path: str, batch: DataFrame, k
     return lake.publish(merged, table, path)
 
 
+def sale_month() -> dict:
+    """Partition columns of merged sales: year and month of the sale date, 0 when the date is unknown."""
+    return {"__ano": F.coalesce(F.year("data"), F.lit(0)), "__mes": F.coalesce(F.month("data"), F.lit(0))}
+
+
+def _view_version(spark: SparkSession, name: str) -> str | None:
+    """The version table a merged view currently reads (from the view's properties)."""
+    if not lake.table_exists(spark, name):
+        return None
+    for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if r[0] == "vitrine.version_table":
+            return r[1]
+    return None
+
+
+def _partition_locations(spark: SparkSession, table: str, parts: list[str]) -> dict[tuple, str]:
+    """Folder of every partition of ``table`` (one catalog call per partition)."""
+    out = {}
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
+        values = tuple(int(spec[p]) for p in parts)
+        where = ", ".join(f"{p}={v}" for p, v in zip(parts, values))
+        desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({where})").collect()
+        out[values] = next(r[1] for r in desc if r[0] == "Location")
+    return out
+
+
+def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: DataFrame, key: str,
+                             partitions: dict) -> DataFrame:
+    """Merge ``batch`` into view ``name`` by ``key``, rewriting only the partitions it touches.
+
+    The data lives in version tables partitioned by ``partitions`` (column ->
+    expression over the data).  A merge finds the touched partitions: those
+    that receive batch rows and those that now hold one of the batch's keys (a
+    semi-join reading only the key and partition columns).  Only those
+    partitions are rewritten, into a new version folder; the new version table
+    reuses the previous version's folders for every other partition.  Readers
+    go through the view, which one catalog statement switches to the new
+    version, so a merge that stops partway leaves the view on the old version,
+    and re-applying a batch rewrites the same partitions with the same rows.
+    """
+    parts = list(partitions)
+    b = one_per_key(batch, key).withColumns(partitions)
+    data_cols = [c for c in b.columns if c not in parts]
+    current = _view_version(spark, name)
+    version = lake._new_version(path)
+    version_table = f"{name}_v{version.rsplit('/v', 1)[1].split('_')[0]}"
+    if current is None:
+        touched, kept = None, {}
+        rows = b
+    else:
+        cur = spark.table(current)
+        holding = cur.select(key, *parts).join(b.select(key), key, "left_semi").select(*parts)
+        # The touched partitions are a small set (at most the number of partitions).
+        touched = {tuple(r) for r in holding.union(b.select(*parts)).distinct().collect()}
+        code = F.concat_ws("/", *[F.col(p).cast("string") for p in parts])
+        touched_codes = ["/".join(str(v) for v in t) for t in touched]
+        old_rows = cur.where(code.isin(touched_codes)).join(b.select(key), key, "left_anti")
+        rows = old_rows.select(*b.columns).unionByName(b)
+        kept = {k: v for k, v in _partition_locations(spark, current, parts).items() if k not in touched}
+    rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(*parts).parquet(version)
+    schema = rows.schema
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in parts)
+    pcols = ", ".join(f"`{p}` {schema[p].dataType.simpleString()}" for p in parts)
+    spark.sql(f"CREATE TABLE {version_table} ({cols}, {pcols}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
+              f"LOCATION '{version}'")
+    spark.catalog.recoverPartitions(version_table)
+    for values, location in kept.items():
+        spec = ", ".join(f"{p}={v}" for p, v in zip(parts, values))
+        spark.sql(f"ALTER TABLE {version_table} ADD PARTITION ({spec}) LOCATION '{location}'")
+    select = ", ".join(f"`{c}`" for c in data_cols)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('vitrine.version_table' = '{version_table}') "
+              f"AS SELECT {select} FROM {version_table}")
+    return spark.table(name)
+
+
 def sales_silver_upsert(spark: SparkSession, raw_dir: str, table: str = "sales_silver_merged",
                         path: str | None = None, repeat_year: int | None = None) -> DataFrame:
-    """Merge raw sales into a silver table year by year (NULL year last), one year applied twice."""
+    """Merge raw sales into a silver table year by year (NULL year last), one year applied twice.
+
+    The merged table is partitioned by sale month, so a yearly batch rewrites
+    only the months it touches (see ``merge_by_key_partitioned``).
+    """
     path = path or lake.default_table_path(spark, "silver", table)
+    spark.sql(f"DROP VIEW IF EXISTS {table}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     bronze = raw.read_raw(spark, raw_dir, raw.SALES_RAW)
     mapping.check(bronze.schema, silver.RAW_MAPPINGS["sales"])
@@ -149,7 +230,7 @@ def sales_silver_upsert(spark: SparkSession, raw_dir: str, table: str = "sales_s
     order.insert(again + 1, again)
     for i in order:
         cleaned = silver.clean_sales(bronze.where(batches[i]), states, products)
-        merge_by_key(spark, table, path, cleaned, "id_venda")
+        merge_by_key_partitioned(spark, table, path, cleaned, "id_venda", sale_month())
     return spark.table(table)
 
 
