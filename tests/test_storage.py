@@ -100,7 +100,7 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
     parts = storage_jobs.sale_month()
     first = _sales_rows(spark, [(1, dt.date(2023, 1, 5), 1), (2, dt.date(2023, 2, 5), 2), (3, None, 3)])
     storage_jobs.merge_by_key_partitioned(spark, "pm_view", path, first, "id_venda", parts)
-    before = storage_jobs._partition_locations(spark, storage_jobs._view_version(spark, "pm_view"), list(parts))
+    before = storage_jobs._view_locations(spark, "pm_view")
     # id 1 moves to March; id 4 is new in February; id 3 (no date) is untouched
     batch = _sales_rows(spark, [(1, dt.date(2023, 3, 1), 10), (4, dt.date(2023, 2, 9), 4), (4, dt.date(2023, 2, 9), 4)])
     storage_jobs.merge_by_key_partitioned(spark, "pm_view", path, batch, "id_venda", parts)
@@ -108,7 +108,7 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.table("pm_view").collect())
     assert got == [(1, dt.date(2023, 3, 1), 10), (2, dt.date(2023, 2, 5), 2), (3, None, 3), (4, dt.date(2023, 2, 9), 4)]
     assert spark.table("pm_view").columns == ["id_venda", "data", "quantidade"]
-    after = storage_jobs._partition_locations(spark, storage_jobs._view_version(spark, "pm_view"), list(parts))
+    after = storage_jobs._view_locations(spark, "pm_view")
     assert after[(0, 0)] == before[(0, 0)]          # untouched partition keeps its folder
     assert (2023, 1) not in after                    # emptied partition disappears
     assert after[(2023, 2)] != before[(2023, 2)]

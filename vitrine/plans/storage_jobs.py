@@ -8,6 +8,7 @@ and re-applying a batch yields the same table.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,26 +138,21 @@ def sale_month() -> dict:
     return {"__ano": F.coalesce(F.year("data"), F.lit(0)), "__mes": F.coalesce(F.month("data"), F.lit(0))}
 
 
-def _view_version(spark: SparkSession, name: str) -> str | None:
-    """The version table a merged view currently reads (from the view's properties)."""
+def _view_properties(spark: SparkSession, name: str) -> dict[str, str]:
     if not lake.table_exists(spark, name):
-        return None
-    for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
-        if r[0] == "vitrine.version_table":
-            return r[1]
-    return None
+        return {}
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
-def _partition_locations(spark: SparkSession, table: str, parts: list[str]) -> dict[tuple, str]:
-    """Folder of every partition of ``table`` (one catalog call per partition)."""
-    out = {}
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        values = tuple(int(spec[p]) for p in parts)
-        where = ", ".join(f"{p}={v}" for p, v in zip(parts, values))
-        desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({where})").collect()
-        out[values] = next(r[1] for r in desc if r[0] == "Location")
-    return out
+def _view_version(spark: SparkSession, name: str) -> str | None:
+    """The version table a merged view currently reads."""
+    return _view_properties(spark, name).get("vitrine.version_table")
+
+
+def _view_locations(spark: SparkSession, name: str) -> dict[tuple, str]:
+    """Folder of every partition of the version a merged view reads, kept in the view's properties."""
+    raw_json = _view_properties(spark, name).get("vitrine.partition_locations")
+    return {tuple(int(v) for v in k.split("/")): loc for k, loc in json.loads(raw_json).items()} if raw_json else {}
 
 
 def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: DataFrame, key: str,
@@ -172,6 +168,7 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
     go through the view, which one catalog statement switches to the new
     version, so a merge that stops partway leaves the view on the old version,
     and re-applying a batch rewrites the same partitions with the same rows.
+    The view's properties record the version table and every partition folder.
     """
     parts = list(partitions)
     b = one_per_key(batch, key).withColumns(partitions)
@@ -180,7 +177,7 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
     version = lake._new_version(path)
     version_table = f"{name}_v{version.rsplit('/v', 1)[1].split('_')[0]}"
     if current is None:
-        touched, kept = None, {}
+        kept: dict[tuple, str] = {}
         rows = b
     else:
         cur = spark.table(current)
@@ -188,10 +185,10 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
         # The touched partitions are a small set (at most the number of partitions).
         touched = {tuple(r) for r in holding.union(b.select(*parts)).distinct().collect()}
         code = F.concat_ws("/", *[F.col(p).cast("string") for p in parts])
-        touched_codes = ["/".join(str(v) for v in t) for t in touched]
-        old_rows = cur.where(code.isin(touched_codes)).join(b.select(key), key, "left_anti")
+        old_rows = cur.where(code.isin(["/".join(str(v) for v in t) for t in touched])) \
+                      .join(b.select(key), key, "left_anti")
         rows = old_rows.select(*b.columns).unionByName(b)
-        kept = {k: v for k, v in _partition_locations(spark, current, parts).items() if k not in touched}
+        kept = {k: v for k, v in _view_locations(spark, name).items() if k not in touched}
     rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(*parts).parquet(version)
     schema = rows.schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in parts)
@@ -199,12 +196,19 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
     spark.sql(f"CREATE TABLE {version_table} ({cols}, {pcols}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
               f"LOCATION '{version}'")
     spark.catalog.recoverPartitions(version_table)
-    for values, location in kept.items():
-        spec = ", ".join(f"{p}={v}" for p, v in zip(parts, values))
-        spark.sql(f"ALTER TABLE {version_table} ADD PARTITION ({spec}) LOCATION '{location}'")
+    written = {}
+    for row in spark.sql(f"SHOW PARTITIONS {version_table}").collect():
+        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
+        written[tuple(int(spec[p]) for p in parts)] = version + "/" + row[0]
+    if kept:
+        specs = " ".join("PARTITION (" + ", ".join(f"{p}={v}" for p, v in zip(parts, values)) + f") LOCATION '{loc}'"
+                         for values, loc in kept.items())
+        spark.sql(f"ALTER TABLE {version_table} ADD {specs}")
+    locations = {"/".join(str(v) for v in k): loc for k, loc in {**kept, **written}.items()}
+    props = json.dumps(locations).replace("'", "\\'")
     select = ", ".join(f"`{c}`" for c in data_cols)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('vitrine.version_table' = '{version_table}') "
-              f"AS SELECT {select} FROM {version_table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('vitrine.version_table' = '{version_table}', "
+              f"'vitrine.partition_locations' = '{props}') AS SELECT {select} FROM {version_table}")
     return spark.table(name)
 
 
