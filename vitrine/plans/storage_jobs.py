@@ -189,6 +189,8 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
                       .join(b.select(key), key, "left_anti")
         rows = old_rows.select(*b.columns).unionByName(b)
         kept = {k: v for k, v in _view_locations(spark, name).items() if k not in touched}
+    # Rebalance by the partition columns: few files per partition, and adaptive execution splits a large one.
+    rows = rows.hint("rebalance", *parts)
     rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(*parts).parquet(version)
     schema = rows.schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in parts)

@@ -113,6 +113,9 @@ def publish(df: DataFrame, name: str, path: str, mode: str = "overwrite",
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown mode {mode!r}")
     location = _new_version(path)
+    if partition_by:
+        # Few files per partition; adaptive execution still splits a partition that is too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
