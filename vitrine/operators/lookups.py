@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-# Size verdicts already taken in this process, by the lookup's plan.
-_VERDICTS: dict[tuple[int, int], bool] = {}
+# Size decisions already taken in this process, by the lookup's plan.
+_DECISIONS: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows.
 
     The count runs on the (small) dimension only, never on the fact table, and
-    stops after ``row_limit + 1`` rows.  The verdict is remembered for the same
+    stops after ``row_limit + 1`` rows.  The decision is remembered for the same
     plan, so a lookup used by many reports is counted once.
     """
     key = (df.semanticHash(), row_limit)
-    if key not in _VERDICTS:
-        _VERDICTS[key] = df.limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(df) if _VERDICTS[key] else df
+    if key not in _DECISIONS:
+        _DECISIONS[key] = df.limit(row_limit + 1).count() <= row_limit
+    return F.broadcast(df) if _DECISIONS[key] else df
 
 
 def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
