@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,14 @@ def example_rules_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def rule_suggestions(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Suggested rules for each table given, from its own statistics."""
-    return reduce(DataFrame.unionByName, [Q.suggestion_frame(spark, df, name) for name, df in tables.items()])
+    """Suggested rules for each table given, from its own statistics.
+
+    The tables' statistics passes are independent Spark jobs, so they are
+    submitted together from driver threads and share the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        frames = list(pool.map(lambda item: Q.suggestion_frame(spark, item[1], item[0]), tables.items()))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def id_uniqueness_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
