@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.operators import mapping
 from vitrine.operators.aggregates import last_by, one_per_key
@@ -268,12 +269,28 @@ def latest_stock_upsert(spark: SparkSession, raw_dir: str, table: str = "latest_
 
 def sales_quarantine(spark: SparkSession, raw_dir: str, usable_table: str = "sales_usable",
                      quarantine_table: str = "sales_quarantine") -> DataFrame:
-    """Split cleaned sales into usable and quarantined tables; return the quarantined ids and reasons."""
+    """Split cleaned sales into usable and quarantined tables; return the quarantined ids and reasons.
+
+    Both tables come from one pass: the tagged sales are written once,
+    partitioned by whether they are held back, and each table is registered on
+    its own partition folder (the usable table without the reasons column).
+    """
     products = raw.read_raw(spark, raw_dir, raw.PRODUCTS)
     tagged = sales_reports.quarantine_reasons(silver.sales_frame(spark, raw_dir), products)
-    tagged = lake.checkpoint_table(tagged, "sales_quarantine")
-    usable = tagged.where(F.size("reasons") == 0).drop("reasons")
-    held = tagged.where(F.size("reasons") > 0)
-    lake.publish(usable, usable_table, lake.default_table_path(spark, "silver", usable_table))
-    q = lake.publish(held, quarantine_table, lake.default_table_path(spark, "silver", quarantine_table))
-    return q.select("id_venda", "reasons")
+    columns = [c for c in tagged.columns if c != "reasons"]
+    location = lake._new_version(lake.default_table_path(spark, "silver", "sales_split"))
+    tagged.withColumn("held", F.size("reasons") > 0).hint("rebalance", "held") \
+          .write.mode("errorifexists").option("compression", "snappy").partitionBy("held").parquet(location)
+    usable_schema = T.StructType([tagged.schema[c] for c in columns])
+    _register_folder(spark, usable_table, f"{location}/held=false", usable_schema)
+    held = _register_folder(spark, quarantine_table, f"{location}/held=true", tagged.schema)
+    return held.select("id_venda", "reasons")
+
+
+def _register_folder(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
+    """Register ``folder`` (possibly empty) as catalog table ``name`` with ``schema``."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
