@@ -9,6 +9,7 @@ and re-applying a batch yields the same table.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,16 @@ def ingest_bronze(spark: SparkSession, raw_dir: str, root: str | None = None) ->
     Rerunning publishes a fresh copy, so counts never double.
     """
     root = root or f"{lake.lake_root(spark)}/bronze"
-    rows = []
-    for source, name in BRONZE_NAMES.items():
-        df = raw.read_raw(spark, raw_dir, source)
-        table = lake.publish(df, name, f"{root}/{name}")
-        rows.append(table.agg(F.count("*").alias("row_count"))
-                    .select(F.lit(name).alias("table_name"), F.lit(len(table.columns)).cast("int").alias("column_count"),
-                            "row_count"))
+
+    def land(item):
+        source, name = item
+        table = lake.publish(raw.read_raw(spark, raw_dir, source), name, f"{root}/{name}")
+        return table.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(len(table.columns)).cast("int").alias("column_count"), "row_count")
+
+    # The three copies are independent jobs on different tables: submit them together.
+    with ThreadPoolExecutor(max_workers=len(BRONZE_NAMES)) as pool:
+        rows = list(pool.map(land, BRONZE_NAMES.items()))
     return reduce(DataFrame.unionByName, rows)
 
 
