@@ -75,15 +75,18 @@ def silver_restart_recovery(spark: SparkSession, raw_dir: str, interrupt: bool =
     The stopped run is simulated by a job whose write fails midway (an
     exception raised inside the tasks); the catalog keeps the previous version.
     """
-    report = []
-    for which in ("sales", "inventory", "social"):
+    def recover(which: str) -> DataFrame:
         silver.run_job(spark, which, raw_dir)
         if interrupt:
             _stopped_run(spark, which, raw_dir)
         published = silver.run_job(spark, which, raw_dir)
         expected = silver.FRAMES[which](spark, raw_dir)
         raw_df = raw.read_raw(spark, raw_dir, silver.RAW_TABLE_OF[which])
-        report.append(_compare(silver.SILVER_NAMES[which], published, expected, raw_df))
+        return _compare(silver.SILVER_NAMES[which], published, expected, raw_df)
+
+    # The three tables are independent: their runs are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        report = list(pool.map(recover, ("sales", "inventory", "social")))
     return reduce(DataFrame.unionByName, report)
 
 
