@@ -187,7 +187,7 @@ def run_job_with_checks(spark: SparkSession, which: str, raw_dir: str, rules, ta
     path = path or lake.default_table_path(spark, "silver", table)
     raw_df = raw.read_raw(spark, raw_dir, RAW_TABLE_OF[which])
     mapping.check(raw_df.schema, RAW_MAPPINGS[which])
-    observed, finish = quality.observe(FRAMES[which](spark, raw_dir), rules, name=f"{table}_checks")
+    observed, finish = quality.observe(FRAMES[which](spark, raw_dir), rules, name=f"{table}_quality")
     published = lake.publish(observed, table, path)
     return published, finish(published)
 
