@@ -6,8 +6,8 @@ words, and the similarity of two documents is estimated from the number of equal
 are equal by chance.  Candidates that pass the estimate are confirmed on their full shingle sets.
 
 Groups of copies can be very large, so no step lists the pairs of a group.  Texts with equal shingle sets are one
-class from the start.  Within a band bucket every class is first compared with the bucket's smallest one; that joins
-nearly all real groups.  Where a bucket still holds several groups, everything outside its largest group is compared
+class from the start.  Every class is first compared with one other, the one it most often shares a band bucket with
+among the smallest of its buckets; that joins nearly all real groups.  Where a bucket still holds several groups, everything outside its largest group is compared
 with the whole bucket, in blocks, so that no link between two groups is missed.
 """
 
@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5      # two documents of similarity 0.8 share no band with probability 3e-6
 MINIMA = BANDS * ROWS
 SLACK = 0.18             # more than four standard deviations of the two-bit estimate at 0.8
-BLOCK = 256              # documents that one row of the second comparison carries
+BLOCK = 256              # sketches that one row of the second comparison carries, about
 _SHINGLES_AT_ONCE = 2048
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -97,14 +97,19 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
         usable.groupBy("fingerprint").agg(F.min("id").alias("rep"), F.first("n").alias("n"),
                                           F.first("bits").alias("bits"), F.first("keys").alias("keys")), "classes")
     sketches = classes.select("rep", "n", "bits")
-    texts = docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
     members = classes.select("rep", F.explode("keys").alias("key"))
     pivots = members.groupBy("key").agg(F.min("rep").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    stars = (members.join(pivots, "key").where("rep != pivot")
-             .select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct())
+    stars = (members.join(pivots, "key").where("rep != pivot").groupBy("rep", "pivot").agg(F.count("*").alias("shared"))
+             .groupBy("rep").agg(F.max_by("pivot", F.struct("shared", -F.col("pivot"))).alias("pivot"))
+             .select(F.col("pivot").alias("a"), F.col("rep").alias("b")))
+    in_buckets = members.join(pivots, "key").select("rep").distinct()
+    texts = checkpoint_table(  # whole texts are moved once, and only those that share a bucket are kept
+        docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
+        .join(in_buckets.hint("merge"), "rep", "left_semi"), "texts")
     links = _confirmed(_estimated(stars, sketches, similarity), texts, words, similarity)
     groups = connected_components(links.unionByName(_same_id(usable, classes)))
-    more = _confirmed(_across_groups(members, pivots, sketches, groups, similarity), texts, words, similarity)
+    more = _confirmed(checkpoint_table(_across_groups(members, pivots, sketches, groups, similarity), "across"), texts, words,
+                      similarity)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .unionByName(more))
     of_class = (classes.select("fingerprint", "rep")
@@ -166,10 +171,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
                 out.append(100 * shared >= percent * (len(known) + len(other) - shared))
             yield pd.Series(out)
 
-    pairs = checkpoint_table(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("rep")).unionByName(pairs.select(F.col("b").alias("rep"))).distinct()
-    needed = checkpoint_table(texts.join(wanted, "rep", "left_semi"), "texts")  # whole texts are moved once
-    one, two = (needed.select(F.col("rep").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    one, two = (texts.select(F.col("rep").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
     return checkpoint_table(pairs.join(two, "b").join(one, "a").where(linked("text_a", "text_b"))
                             .select("a", "b").distinct(), "links")
 
@@ -178,8 +180,8 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, g
                    similarity: float) -> DataFrame:
     """Similar-looking pairs (a, b) that share a bucket but not yet a group.
 
-    Everything outside a bucket's largest group is packed into blocks of about ``BLOCK`` sketches, and each member
-    of the bucket is compared with each block.
+    The bucket's sketches, and once more those outside its largest group, are packed into blocks; every block of the
+    one kind is compared with every block of the other, which covers all pairs of different groups.
     """
     grouped = (sketches.join(groups, F.col("rep") == F.col("node"), "left")
                .select("rep", "n", "bits", F.coalesce("component", "rep").alias("grp")))
@@ -188,16 +190,45 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, g
     mixed = (sizes.groupBy("key").agg(F.max(F.struct("size", "grp"))["grp"].alias("largest"),
                                       F.count("*").alias("n_groups"), F.sum("size").alias("total"),
                                       F.max("size").alias("most"))
-             .where("n_groups > 1").select("key", "largest", (F.col("total") - F.col("most")).alias("outside")))
-    inside = checkpoint_table(held.join(mixed, "key").select("key", "rep", "grp", "largest", "outside"), "mixed")
+             .where("n_groups > 1").select("key", "largest", "total", (F.col("total") - F.col("most")).alias("outside")))
+    inside = checkpoint_table(held.join(mixed, "key").select("key", "rep", "grp", "largest", "total", "outside"),
+                              "mixed")
     full = inside.join(grouped.select("rep", "n", "bits"), "rep")
-    blocks = (full.where("grp != largest")
-              .groupBy("key", F.pmod(F.xxhash64("rep"), F.ceil(F.col("outside") / BLOCK)).alias("block"))
-              .agg(F.collect_list(F.struct("rep", "grp", "n", "bits")).alias("others")))
-    hits = F.filter("others", lambda o: (o["grp"] != F.col("grp"))
-                    & _alike(F.col("n"), o["n"], F.col("bits"), o["bits"], similarity))
-    return (full.join(blocks, "key").select("rep", F.explode(F.transform(hits, lambda o: o["rep"])).alias("other"))
-            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
+    every = _blocks(full.withColumn("size", F.col("total")), "x")
+    outer = _blocks(full.where("grp != largest").withColumn("size", F.col("outside")), "y")
+
+    @F.pandas_udf("struct<a: array<bigint>, b: array<bigint>>")
+    def matches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            found = [_matching(block[:4], block[4:], similarity) for block in zip(*columns)]
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    pairs = every.join(outer, "key").select(matches(*[f"{side}.{c}" for side in "xy" for c in _SKETCH]).alias("m"))
+    return (pairs.select(F.explode(F.arrays_zip("m.a", "m.b")).alias("p"))
+            .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct())
+
+
+_SKETCH = ("rep", "grp", "n", "bits")
+
+
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Sketches of each bucket (``key``, holding ``size`` rows) packed into blocks of about ``BLOCK`` rows."""
+    part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / BLOCK)).alias("part")
+    packed = rows.groupBy("key", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
+    return packed.select("key", F.struct(*[F.col(f"all.{c}").alias(c) for c in _SKETCH[:3]],
+                                         F.flatten("all.bits").alias("bits")).alias(name))
+
+
+def _matching(one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pairs of two blocks that are in different groups and look similar enough."""
+    (rep, grp, n, bits), (rep2, grp2, n2, bits2) = one, two
+    words = MINIMA // 32
+    x = np.bitwise_xor(np.reshape(bits, (-1, 1, words)), np.reshape(bits2, (1, -1, words))).view(np.uint64)
+    x = (x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    estimate = (0.75 - np.bitwise_count(x).sum(axis=2, dtype=np.int64) / MINIMA) / 0.75
+    close = np.minimum.outer(n, n2) >= similarity * np.maximum.outer(n, n2)
+    i, j = np.nonzero((estimate >= similarity - SLACK) & close & np.not_equal.outer(grp, grp2))
+    return rep[i], rep2[j]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
