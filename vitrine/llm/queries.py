@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, near_duplicates, toxicity
+from vitrine.llm import (byte_bpe, decontamination, main_text, near_duplicates, personal_data, quality_rules, secrets,
+                         toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,46 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.with_score(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, spans: str, base: Column, kinds: tuple[str, ...]) -> DataFrame:
+    """Per document the number of base spans by kind, their digest, and all spans."""
+    counted = found.select("doc_id", spans, base.alias("base"))
+    numbers = [(F.size("base") - F.size(F.array_remove(F.transform("base", lambda s: s["kind"]), kind))).cast("long")
+               .alias(f"n_{kind}") for kind in kinds]
+    return counted.select("doc_id", *numbers, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+                          _listed(F.col(spans)).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict patterns' spans, their digest, and all spans."""
+    found = personal_data.with_spans(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return _span_report(found, "personal", F.filter("personal", lambda s: s["strict"]), personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of those in plain sight, their digest, and all, also behind encodings."""
+    found = secrets.with_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return _span_report(found, "secrets", F.filter("secrets", lambda s: s["encodings"] == ""), secrets.KINDS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = main_text.with_main_text(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the number of edits between them."""
+    return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    judged = quality_rules.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
