@@ -96,8 +96,8 @@ def kernel(strings: list[str], landmarks: list[str]) -> np.ndarray:
     np.add.at(basis, (position, row), weight)
     basis /= np.maximum(np.sqrt((basis ** 2).sum(axis=0)), 1e-6)
     out = np.zeros((len(strings), len(landmarks)), dtype=np.float32)
-    for lo in range(0, len(strings), 2_000):
-        row, slot, weight = features(strings[lo:lo + 2_000])
+    for lo in range(0, len(strings), 200):  # keeps the gathered rows small
+        row, slot, weight = features(strings[lo:lo + 200])
         at = np.minimum(np.searchsorted(used, slot), len(used) - 1)
         hit = np.flatnonzero(used[at] == slot)
         starts = np.flatnonzero(np.diff(row[hit], prepend=-1))
