@@ -1,7 +1,7 @@
 """Toxicity scores from a subsequence string kernel with Nyström landmarks and a linear support vector machine.
 
 The kernel compares two strings by the subsequences of four characters they share, each weighted down for every
-character skipped inside it, so an insult still matches its own landmark when characters are inserted or left out.
+character skipped inside it, so an insult still matches its own landmark when characters are inserted into it.
 A sentence is read through windows of ``WINDOW`` characters and scored by its worst window; a document by its worst
 sentence, so length does not dilute or pile up evidence.
 
