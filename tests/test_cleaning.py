@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.functions import cleaning as C
 from vitrine.operators import lookups, mapping
@@ -115,10 +116,20 @@ def test_fill_missing_only_fills_null(spark):
                              ("Produto novo", None), (None, None)]
 
 
-def test_bounded_broadcast_falls_back_above_the_limit(spark):
-    small = spark.range(5)
-    assert "broadcast" in lookups.bounded_broadcast(small, 10)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in lookups.bounded_broadcast(small, 3)._jdf.queryExecution().analyzed().toString().lower()
+def test_lookup_joins_leave_the_strategy_to_spark(spark, tmp_path):
+    spark.range(5).selectExpr("id AS k", "id * 2 AS v").write.parquet(str(tmp_path / "lookup"))
+    lookup = spark.read.parquet(str(tmp_path / "lookup"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans, results = [], []
+    try:
+        for limit in ("10m", "-1"):  # a lookup below and one above the size that Spark broadcasts
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            out = lookups.recode(spark.range(8).select(F.col("id").alias("c")), "c", lookup, "k", "v")
+            results.append(sorted(r.c if r.c is not None else -1 for r in out.collect()))
+            plans.append("BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans == [True, False] and results[0] == results[1] == [-1, -1, -1, 0, 2, 4, 6, 8]
 
 
 def test_mapping_validation_and_conform(spark):

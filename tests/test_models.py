@@ -50,12 +50,12 @@ def test_demand_forecast_matches_least_squares(spark):
     rows.append((i + 1, 3, 1, week, 10.0, 1, 5))
     df = spark.createDataFrame(rows, SALES_COLS)
     out = {(r.id_produto, r.horizon_week): r.forecast_units for r in models.demand_forecast(df).collect()}
-    # brute force: product 1's weekly series over the last 26 weeks, zeros included
+    # brute force: product 1's weekly series since its first sale, zeros included
     series = {}
     for _, _, prod, week, _, units, _ in set(rows):
         if prod == 1:
             series[week] = series.get(week, 0) + units
-    t = np.arange(-25, 1, dtype=float)
+    t = np.arange(-28, 1, dtype=float)
     y = np.array([series.get(last + dt.timedelta(weeks=int(k)), 0) for k in t], dtype=float)
     b, a = np.polyfit(t, y, 1)
     for h in range(1, 5):
@@ -63,6 +63,12 @@ def test_demand_forecast_matches_least_squares(spark):
         assert abs(out[(2, h)] - 7.0) < 1e-6
 
 
+def test_products_without_recent_sales_still_have_a_forecast(spark):
+    rows = [(1, 9, 1, dt.date(2022, 1, 3), 10.0, 4, 5), (2, 9, 2, dt.date(2024, 6, 3), 10.0, 4, 5)]
+    found = {r.id_produto for r in models.demand_forecast(spark.createDataFrame(rows, SALES_COLS)).collect()}
+    assert found == {1, 2}
+
+
 def test_segments_cover_every_customer_once(spark, sf0001):
     seg = jobs.customer_segments(spark, sf0001).collect()
     ids = [r.id_cliente for r in seg]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vitrine import jobs
 from vitrine.operators.aggregates import last_by, top_k
-from vitrine.plans import silver, social_reports
+from vitrine.plans import sales_reports, silver, social_reports, steps
 from vitrine.sources import raw
 
 SILVER_SCHEMAS = {
@@ -29,7 +29,7 @@ def test_silver_schemas_and_row_counts(spark, odd):
 
 
 def test_category_fill_never_changes_a_value(spark, odd):
-    df = jobs.fill_from_lookup(spark, odd)
+    df = steps.fill_from_lookup(spark, odd)
     assert df.count() == raw.read_raw(spark, odd, raw.SALES_RAW).count()
     assert df.where("raw_category IS NOT NULL AND NOT (filled_category <=> raw_category)").count() == 0
     assert df.where("raw_category IS NULL AND filled_category IS NOT NULL").count() > 0
@@ -68,7 +68,7 @@ def test_last_by_puts_null_first(spark):
 
 
 def test_order_by_step_is_sorted(spark, sf0001):
-    rows = jobs.order_by(spark, sf0001).collect()
+    rows = steps.order_by(spark, sf0001).collect()
     keys = [(-r.posts, r.produto is None, r.produto or "") for r in rows]
     assert keys == sorted(keys)
 
@@ -83,3 +83,17 @@ def test_preview_rows_belong_to_the_table(spark, odd):
     for r in preview:
         counts[tuple(r)] = counts.get(tuple(r), 0) - 1
     assert all(v >= 0 for v in counts.values())
+
+
+def test_word_counts_cut_words_after_composing_characters(spark):
+    # Made-up comments: a decomposed "not equal" sign is no word, a decomposed letter is one.
+    rows = [(1, "a =\u0338 b cafe\u0301"), (2, "Caf\u00e9 caf\u00e9")]
+    found = {r.word: (r.occurrences, r.posts) for r in social_reports.comment_word_counts(
+        spark.createDataFrame(rows, "id_social bigint, comentario string")).collect()}
+    assert found == {"a": (1, 1), "b": (1, 1), "caf\u00e9": (3, 2)}
+
+
+def test_state_names_are_trimmed_of_any_white_space(spark):
+    sales = spark.createDataFrame([("S\u00e3o Paulo\t",), ("\u00a0sp\n",)], "UF_cliente string")
+    states = spark.createDataFrame([("SP", "S\u00e3o Paulo")], "UF string, Nome_estado string")
+    assert [r.suggested_uf for r in sales_reports.unmapped_state_values(sales, states).collect()] == ["SP", "SP"]

@@ -90,3 +90,11 @@ def test_stockout_alerts_once(spark, sf0001, tmp_path):
     inv = silver.inventory_frame(spark, sf0001)
     expected = inv.where("quantidade_em_estoque <= 0").distinct().select(*streams.ALERT_COLUMNS).collect()
     assert not diff([tuple(r) for r in out.collect()], [tuple(r) for r in expected])
+
+
+def test_streams_read_tables_of_several_part_files(spark, sf0001, tmp_path):
+    from vitrine import jobs
+    table = spark.read.parquet(f"{sf0001}/redes_sociais_bronze.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "redes_sociais_bronze.parquet"))
+    assert jobs.social_silver_stream(spark, str(tmp_path)).count() == table.count()
+    assert jobs.social_silver_stream(spark, sf0001).count() == table.count()

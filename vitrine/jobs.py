@@ -470,234 +470,49 @@ def demand_forecast(spark, raw_dir):
 
 # ---------------------------------------------------------------- streams over the raw folder
 
+def _arriving(raw_dir: str, table: str) -> str:
+    """Path of a raw table for streaming reads: a folder of part files, or (through the pattern) one file."""
+    return f"{raw_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def social_silver_stream(spark, raw_dir):
     """Clean arriving raw posts into a silver table, resuming after stops."""
-    out = streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet")
+    out = streams.social_cleaned(spark, _arriving(raw_dir, raw.SOCIAL_RAW))
     return streams.run_append(out, "social_silver_stream", streams.stream_home(spark, "social_silver", raw_dir, out))
 
 
 def social_dedup_stream(spark, raw_dir):
     """Clean arriving raw posts keeping each post id once, across restarts."""
-    out = streams.dedup_posts(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
+    out = streams.dedup_posts(streams.social_cleaned(spark, _arriving(raw_dir, raw.SOCIAL_RAW)))
     return streams.run_append(out, "social_dedup_stream", streams.stream_home(spark, "social_dedup", raw_dir, out))
 
 
 def platform_rating_stream(spark, raw_dir):
     """Live per-platform posts, rated posts and mean rating from arriving posts."""
-    out = streams.platform_rating(streams.social_cleaned(spark, raw_dir, f"{raw.SOCIAL_RAW}.parquet"))
+    out = streams.platform_rating(streams.social_cleaned(spark, _arriving(raw_dir, raw.SOCIAL_RAW)))
     return streams.run_complete(out, "platform_rating_live", streams.stream_home(spark, "platform_rating", raw_dir, out))
 
 
 def daily_revenue_stream(spark, raw_dir):
     """Live revenue per sale date from arriving sales, each sale id counted once."""
-    out = streams.daily_revenue(streams.sales_cleaned(spark, raw_dir, _states(spark, raw_dir), _products(spark, raw_dir),
-                                                      f"{raw.SALES_RAW}.parquet"))
+    out = streams.daily_revenue(streams.sales_cleaned(spark, _arriving(raw_dir, raw.SALES_RAW), _states(spark, raw_dir),
+                                                      _products(spark, raw_dir)))
     return streams.run_complete(out, "daily_revenue_live", streams.stream_home(spark, "daily_revenue", raw_dir, out))
 
 
 def stockout_alert_stream(spark, raw_dir):
     """One alert per distinct arriving reading at or below zero stock."""
-    out = streams.stockout_alerts(streams.inventory_cleaned(spark, raw_dir, f"{raw.INVENTORY_RAW}.parquet"))
+    out = streams.stockout_alerts(streams.inventory_cleaned(spark, _arriving(raw_dir, raw.INVENTORY_RAW)))
     return streams.run_append(out, "stockout_alerts", streams.stream_home(spark, "stockout_alerts", raw_dir, out))
 
 
-# ---------------------------------------------------------------- single steps on the raw tables
-
-
-def scan_parquet(spark, raw_dir):
-    """The raw social table as stored, read by path with its embedded schema."""
-    return steps.scan_parquet(spark, raw_dir)
-
-
-def scan_catalog_table(spark, raw_dir):
-    """The raw sales table read back by name from the catalog after it is landed."""
-    return steps.scan_catalog_table(spark, raw_dir)
-
-
-def sink_parquet(spark, raw_dir):
-    """Cleaned social posts written as Snappy Parquet to a new folder and read back."""
-    return steps.sink_parquet(spark, raw_dir)
-
-
-def sink_catalog_table(spark, raw_dir):
-    """Cleaned social posts published as catalog table social_silver and read back by name."""
-    return steps.sink_catalog_table(spark, raw_dir)
-
-
-def derive_column(spark, raw_dir):
-    """Raw sales with a sale date column derived from the year, month and day parts."""
-    return steps.derive_column(spark, raw_dir)
-
-
-def drop_columns(spark, raw_dir):
-    """Raw sales with the derived date and without the three date parts."""
-    return steps.drop_columns(spark, raw_dir)
-
-
-def apply_mapping(spark, raw_dir):
-    """Raw inventory conformed to the declared mapping: selected, ordered, renamed, retyped."""
-    return steps.apply_mapping(spark, raw_dir)
-
-
-def cast_long_to_int(spark, raw_dir):
-    """Sales quantities, ages and ratings narrowed to int (values outside int become NULL)."""
-    return steps.cast_long_to_int(spark, raw_dir)
-
-
-def cast_string_to_int(spark, raw_dir):
-    """The rating text taken from each comment, as an int (empty text becomes NULL)."""
-    return steps.cast_string_to_int(spark, raw_dir)
-
-
-def cast_string_to_date(spark, raw_dir):
-    """Social post dates read as ISO dates."""
-    return steps.cast_string_to_date(spark, raw_dir)
-
-
-def cast_string_to_timestamp(spark, raw_dir):
-    """Sales times of day turned into timestamps on the sale date."""
-    return steps.cast_string_to_timestamp(spark, raw_dir)
-
-
-def concat_with_separator(spark, raw_dir):
-    """Year, month and day of each sale joined with '-', NULL parts skipped."""
-    return steps.concat_with_separator(spark, raw_dir)
-
-
-def date_from_parts(spark, raw_dir):
-    """Sale dates built from the year, month and day parts."""
-    return steps.date_from_parts(spark, raw_dir)
-
-
-def parse_date_pattern(spark, raw_dir):
-    """Inventory dates read with the strict yyyy/MM/dd pattern."""
-    return steps.parse_date_pattern(spark, raw_dir)
-
-
-def normalize_separators(spark, raw_dir):
-    """Inventory product names with every '_' replaced by a space."""
-    return steps.normalize_separators(spark, raw_dir)
-
-
-def extract_rating(spark, raw_dir):
-    """The rating digit of each comment's first marker."""
-    return steps.extract_rating(spark, raw_dir)
-
-
-def strip_rating(spark, raw_dir):
-    """Each comment without its rating markers."""
-    return steps.strip_rating(spark, raw_dir)
-
-
-def round_to_scale(spark, raw_dir):
-    """Mean rating per product rounded half away from zero to two decimals."""
-    return steps.round_to_scale(spark, raw_dir)
-
-
-def recode_by_lookup(spark, raw_dir):
-    """Sales customer states recoded from full names to two-letter codes."""
-    return steps.recode_by_lookup(spark, raw_dir)
-
-
-def fill_from_lookup(spark, raw_dir):
-    """Sales categories with the missing ones filled from the product catalogue."""
-    return steps.fill_from_lookup(spark, raw_dir)
-
-
-def group_average(spark, raw_dir):
-    """Unrounded mean rating per platform (NULL platform is a group)."""
-    return steps.group_average(spark, raw_dir)
-
-
-def profile_columns(spark, raw_dir):
-    """Position, type, non-NULL count and row count of every cleaned social column."""
-    return steps.profile_columns(spark, raw_dir)
-
-
-def order_by(spark, raw_dir):
-    """Products by number of posts, most first, ties by name."""
-    return steps.order_by_report(spark, raw_dir)
-
-
-def preview_rows(spark, raw_dir):
-    """The ten cleaned social posts with the smallest ids."""
-    return steps.preview_rows(spark, raw_dir)
-
-
-def tail_rows(spark, raw_dir):
-    """The raw social posts with the five greatest ids."""
-    return steps.tail_rows(spark, raw_dir)
-
-
-def dq_row_count(spark, raw_dir):
-    """Rule 1 of the social ruleset: the row count lies in the declared range."""
-    return steps.dq_row_count(spark, raw_dir)
-
-
-def dq_is_complete(spark, raw_dir):
-    """The social ruleset's completeness rules: each listed column has no NULL."""
-    return steps.dq_is_complete(spark, raw_dir)
-
-
-def dq_standard_deviation(spark, raw_dir):
-    """The social ruleset's spread rules: population standard deviation in a range."""
-    return steps.dq_standard_deviation(spark, raw_dir)
-
-
-def dq_uniqueness(spark, raw_dir):
-    """The social ruleset's uniqueness rule on the post id."""
-    return steps.dq_uniqueness(spark, raw_dir)
-
-
-def dq_values_compare(spark, raw_dir):
-    """The social ruleset's upper-bound rules on the post id and the rating."""
-    return steps.dq_values_compare(spark, raw_dir)
-
-
-def dq_values_between(spark, raw_dir):
-    """The social ruleset's range rule on author reach (ends excluded)."""
-    return steps.dq_values_between(spark, raw_dir)
-
-
-def dq_values_in_set(spark, raw_dir):
-    """The social ruleset's value-set rules on platform, category and rating."""
-    return steps.dq_values_in_set(spark, raw_dir)
-
-
-def dq_values_threshold(spark, raw_dir):
-    """The social ruleset's thresholded value-set rule on the rating."""
-    return steps.dq_values_threshold(spark, raw_dir)
-
-
-def dq_column_length(spark, raw_dir):
-    """The social ruleset's text-length rules (characters, ends excluded)."""
-    return steps.dq_column_length(spark, raw_dir)
-
-
-def dq_completeness(spark, raw_dir):
-    """The example completeness rule (non-NULL share strictly between 0.4 and 0.8) on every social column."""
-    return steps.dq_completeness(spark, raw_dir)
-
-
-def dq_column_count(spark, raw_dir):
-    """The example column-count rule (more than ten columns) on the social silver table."""
-    return steps.dq_column_count(spark, raw_dir)
-
-
-def dq_ruleset(spark, raw_dir):
-    """All 24 rules of the social ruleset evaluated together, one outcome row each."""
-    return steps.dq_ruleset(spark, raw_dir)
-
-
-def dq_suggest_rules(spark, raw_dir):
-    """Rules with bounds derived from the social silver table's own statistics."""
-    return steps.dq_suggest_rules(spark, raw_dir)
-
-
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: fn for name, fn in globals().items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == __name__
     and name not in ("main",)
+} | {
+    name: fn for name, fn in vars(steps).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == steps.__name__
 }
 
 

@@ -1,10 +1,9 @@
 """Lookup-based recoding and filling (exact-match dimension lookups).
 
-A lookup is a small DataFrame of (key, value).  It is joined with a broadcast
-hash join only after its row count is checked against a bound; above the
-bound the join falls back to a regular shuffle join, so a lookup that grows
-never exhausts executor memory.  Keys are made unique first (smallest value
-wins) so a lookup can never multiply fact rows.
+A lookup is a DataFrame of (key, value).  No join strategy is forced: Spark
+broadcasts a lookup whose size in bytes is known to be small and shuffles a
+larger one, so a lookup that grows never exhausts executor memory.  Keys are
+made unique first (smallest value wins) so a lookup can never multiply fact rows.
 """
 
 from __future__ import annotations
@@ -12,35 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every executor as a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-# Size decisions already taken in this process, by the lookup's plan.
-_DECISIONS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows.
-
-    The count runs on the (small) dimension only, never on the fact table, and
-    stops after ``row_limit + 1`` rows.  The decision is remembered for the same
-    plan, so a lookup used by many reports is counted once.
-    """
-    key = (df.semanticHash(), row_limit)
-    if key not in _DECISIONS:
-        _DECISIONS[key] = df.limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(df) if _DECISIONS[key] else df
-
-
 def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Reduce a lookup to one value per non-NULL key (the smallest, deterministically)."""
     return (lookup.where(F.col(key).isNotNull())
                   .groupBy(key).agg(F.min(value).alias(value)))
 
 
-def attach(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str, out: str,
-           row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Add column ``out``: the lookup value whose key equals ``on`` exactly, NULL on a miss.
 
     Row count and order of ``df`` are kept (left join on unique keys).  The
@@ -48,35 +25,32 @@ def attach(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value:
     """
     tag = f"__lk_{out}"
     lk = unique_lookup(lookup, key, value).select(F.col(key).alias(tag), F.col(value).alias(out))
-    lk = bounded_broadcast(lk, row_limit)
     left_key = F.col(on) if isinstance(on, str) else on
     return df.join(lk, left_key == F.col(tag), "left")
 
 
 def _lookup_join(df: DataFrame, on: Column | str, lookup: DataFrame, key: str, value: str,
-                 out: str, row_limit: int) -> DataFrame:
-    return attach(df, on, lookup, key, value, out, row_limit)
+                 out: str) -> DataFrame:
+    return attach(df, on, lookup, key, value, out)
 
 
-def recode(df: DataFrame, column: str, lookup: DataFrame, key: str, value: str,
-           row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def recode(df: DataFrame, column: str, lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Replace ``column`` by the lookup value whose key equals it exactly; a miss gives NULL.
 
     Column order is kept.  The recoding overwrites its input, so an unknown
     value is lost (and an already recoded value does not match a key).
     """
     tmp = f"__recoded_{column}"
-    joined = _lookup_join(df, column, lookup, key, value, tmp, row_limit)
+    joined = _lookup_join(df, column, lookup, key, value, tmp)
     return joined.select(*[F.col(tmp).alias(c) if c == column else F.col(c) for c in df.columns])
 
 
-def fill_missing(df: DataFrame, column: str, by: str, lookup: DataFrame, key: str, value: str,
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fill_missing(df: DataFrame, column: str, by: str, lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Fill a NULL ``column`` with the lookup value for ``by``; any non-NULL value is kept.
 
     An empty or wrong value is not NULL and so is never replaced.
     """
     tmp = f"__fill_{column}"
-    joined = _lookup_join(df, by, lookup, key, value, tmp, row_limit)
+    joined = _lookup_join(df, by, lookup, key, value, tmp)
     return joined.select(*[F.coalesce(F.col(c), F.col(tmp)).alias(c) if c == column else F.col(c)
                            for c in df.columns])

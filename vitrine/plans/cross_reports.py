@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vitrine.functions import kernels
 from vitrine.functions.cleaning import revenue
 from vitrine.operators.aggregates import one_per_key, top_k
-from vitrine.operators.lookups import bounded_broadcast
 from vitrine.plans import inventory_reports
 
 
@@ -63,10 +62,10 @@ def sold_units_reconciliation(sales: DataFrame, inventory: DataFrame) -> DataFra
 
 def category_consistency(sales: DataFrame, inventory: DataFrame, social: DataFrame, products: DataFrame) -> DataFrame:
     """Rows whose category contradicts the catalogue, counted per source, product and category."""
-    by_id = bounded_broadcast(products.where(F.col("ID_produto").isNotNull())
+    by_id = (products.where(F.col("ID_produto").isNotNull())
                               .groupBy(F.col("ID_produto").alias("__id"))
                               .agg(F.min("Categoria_produto").alias("__cat")))
-    by_name = bounded_broadcast(products.where(F.col("Produto").isNotNull())
+    by_name = (products.where(F.col("Produto").isNotNull())
                                 .groupBy(F.col("Produto").alias("__name"))
                                 .agg(F.min("ID_produto").alias("__id"), F.min("Categoria_produto").alias("__cat")))
 
@@ -103,7 +102,7 @@ def buzz_sales_correlation(sales: DataFrame, social: DataFrame, products: DataFr
         F.coalesce(F.sum("quantidade"), F.lit(0).cast("bigint")).cast("double").alias("units"))
     p = one_per_key(social.select("id_social", "produto", "data"), "id_social").where(F.col("data").isNotNull())
     pm = p.groupBy("produto", _month_index().alias("m")).agg(F.count("*").cast("double").alias("posts"))
-    names = bounded_broadcast(products.where(F.col("Produto").isNotNull()).groupBy("Produto")
+    names = (products.where(F.col("Produto").isNotNull()).groupBy("Produto")
                               .agg(F.min("ID_produto").alias("__id")))
     pm = pm.join(names, pm["produto"] == names["Produto"], "left").select(
         F.col("__id").alias("id_produto"), "m", F.lit(0.0).alias("units"), "posts")

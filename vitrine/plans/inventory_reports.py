@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.aggregates import last_by
-from vitrine.operators.lookups import bounded_broadcast
 
 STOCK = "quantidade_em_estoque"
 READING_ORDER = ["horario", "id_estoque", STOCK, "quantidade_novos_produtos", "quantidade_vendida"]
@@ -34,7 +33,7 @@ def latest_stock_per_product(inventory: DataFrame, products: DataFrame) -> DataF
     """Most recent reading of each product: its date, time and units in stock."""
     r = inventory.where(F.col("id_produto").isNotNull() & F.col("data").isNotNull())
     last = last_by(r, ["id_produto"], ["data", *READING_ORDER], ["data", "horario", STOCK])
-    names = bounded_broadcast(_catalogue_names(products))
+    names = _catalogue_names(products)
     j = last.join(names, last["id_produto"] == names["ID_produto"], "left")
     return j.select(last["id_produto"], "produto", "data", "horario", STOCK)
 
@@ -113,15 +112,15 @@ def inventory_bad_dates(raw_inventory: DataFrame) -> DataFrame:
 
 def inventory_name_repairs(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Inventory names that still differ from the catalogue, with a suggested catalogue name."""
-    names = bounded_broadcast(products.select(F.col("Produto").alias("__p")).where(F.col("__p").isNotNull()).distinct())
+    names = products.select(F.col("Produto").alias("__p")).where(F.col("__p").isNotNull()).distinct()
     off = inventory.select("produto", "id_produto").join(names, F.col("produto") == F.col("__p"), "left_anti")
     g = off.groupBy("produto").agg(F.count("*").alias("rows"),
                                    F.min("id_produto").alias("__lo"), F.max("id_produto").alias("__hi"))
     by_name = products.select(F.col("Produto").alias("__byname")).distinct()
     collapsed = F.trim(F.regexp_replace(F.col("produto"), " +", " "))
-    j = g.join(bounded_broadcast(by_name), collapsed == F.col("__byname"), "left")
+    j = g.join(by_name, collapsed == F.col("__byname"), "left")
     by_id = _catalogue_names(products).select(F.col("ID_produto").alias("__id"), F.col("produto").alias("__byid"))
-    j = j.join(bounded_broadcast(by_id), (F.col("__lo") == F.col("__hi")) & (F.col("__lo") == F.col("__id")), "left")
+    j = j.join(by_id, (F.col("__lo") == F.col("__hi")) & (F.col("__lo") == F.col("__id")), "left")
     return j.select("produto", "rows", F.coalesce("__byname", "__byid").alias("suggested"))
 
 

@@ -7,13 +7,12 @@ NULL; zero and negative values count as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import revenue
 from vitrine.functions.text import nfc
 from vitrine.operators.aggregates import one_per_key, share, top_k
-from vitrine.operators.lookups import bounded_broadcast
 
 
 def sales(silver: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +51,7 @@ def revenue_by_region(silver: DataFrame, states: DataFrame) -> DataFrame:
     """Sales and revenue per macro-region of the recoded state; counts sales whose raw region disagrees."""
     s = _revenue_cols(sales(silver, "uf_cliente", "regiao_cliente", "preco_unitario", "quantidade"))
     st = states.where(F.col("UF").isNotNull()).groupBy("UF").agg(F.min("Regiao").alias("regiao"))
-    j = s.join(bounded_broadcast(st), s["uf_cliente"] == st["UF"], "left")
+    j = s.join(st, s["uf_cliente"] == st["UF"], "left")
     mismatch = F.col("regiao_cliente").isNotNull() & (F.col("regiao_cliente") != F.col("regiao"))
     return j.groupBy("regiao").agg(
         F.count("*").alias("sales_count"),
@@ -93,7 +92,7 @@ def top_products_by_revenue(silver: DataFrame, products: DataFrame, k: int = 10)
          .where(F.col("revenue").isNotNull())
     ranked = top_k(g, k, [F.desc("revenue"), F.asc("id_produto")])
     cat = products.where(F.col("ID_produto").isNotNull()).groupBy("ID_produto").agg(F.min("Produto").alias("catalogue_name"))
-    out = ranked.join(bounded_broadcast(cat), ranked["id_produto"] == cat["ID_produto"], "left")
+    out = ranked.join(cat, ranked["id_produto"] == cat["ID_produto"], "left")
     return out.select("rank", ranked["id_produto"], "catalogue_name", "units", "revenue")
 
 
@@ -231,26 +230,31 @@ def customer_attribute_conflicts(silver: DataFrame) -> DataFrame:
     return g.where((F.col("names") > 1) | (F.col("genders") > 1) | (F.col("ages") > 1) | (F.col("states") > 1))
 
 
+def _trimmed(value: Column) -> Column:
+    """Text without any white space around it (tabs, line ends and Unicode spaces too)."""
+    return F.regexp_replace(value, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def unmapped_state_values(raw_sales: DataFrame, states: DataFrame) -> DataFrame:
     """Raw state values the recoding cannot map, with the code they would get after normalising."""
     st = states.select("UF", "Nome_estado")
-    names = bounded_broadcast(st.select(F.col("Nome_estado").alias("__n")).distinct())
+    names = st.select(F.col("Nome_estado").alias("__n")).distinct()
     v = raw_sales.select(F.col("UF_cliente").alias("raw_value"))
     off = v.join(names, v["raw_value"] == names["__n"], "left_anti")
     counts = off.groupBy("raw_value").agg(F.count("*").alias("rows"))
     # Normalised text is computed on the distinct values only (a few hundred), not on every sale.
-    keyed = counts.withColumn("__k", F.lower(F.trim(nfc(F.col("raw_value")))))
-    nk = st.select(F.lower(F.trim(nfc(F.col("Nome_estado")))).alias("__k"), F.col("UF").alias("__uf_by_name")) \
+    keyed = counts.withColumn("__k", F.lower(_trimmed(nfc(F.col("raw_value")))))
+    nk = st.select(F.lower(_trimmed(nfc(F.col("Nome_estado")))).alias("__k"), F.col("UF").alias("__uf_by_name")) \
            .groupBy("__k").agg(F.min("__uf_by_name").alias("__uf_by_name"))
     codes = st.select(F.col("UF").alias("__code")).distinct()
-    j = keyed.join(bounded_broadcast(nk), "__k", "left")
-    j = j.join(bounded_broadcast(codes), F.upper(F.trim(F.col("raw_value"))) == F.col("__code"), "left")
+    j = keyed.join(nk, "__k", "left")
+    j = j.join(codes, F.upper(_trimmed(F.col("raw_value"))) == F.col("__code"), "left")
     return j.select("raw_value", "rows", F.coalesce("__uf_by_name", "__code").alias("suggested_uf"))
 
 
 def unknown_products(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Raw product names not in the catalogue, with row counts, ids seen and a likely match."""
-    cat = bounded_broadcast(products.select(F.col("Produto").alias("__p")).distinct())
+    cat = products.select(F.col("Produto").alias("__p")).distinct()
     v = raw_sales.select(F.col("Produto").alias("raw_value"), "ID_produto")
     off = v.join(cat, v["raw_value"] == cat["__p"], "left_anti")
     counts = off.groupBy("raw_value").agg(
@@ -258,7 +262,7 @@ def unknown_products(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("ID_produto")).alias("product_ids"))
     folded = products.select(F.lower(F.trim("Produto")).alias("__k"), F.col("Produto").alias("catalogue_match")) \
                      .groupBy("__k").agg(F.min("catalogue_match").alias("catalogue_match"))
-    j = counts.join(bounded_broadcast(folded), F.lower(F.trim(F.col("raw_value"))) == F.col("__k"), "left")
+    j = counts.join(folded, F.lower(F.trim(F.col("raw_value"))) == F.col("__k"), "left")
     return j.select("raw_value", "rows", "product_ids", "catalogue_match")
 
 
@@ -268,7 +272,7 @@ QUARANTINE_REASONS = ["bad_price", "bad_quantity", "no_category", "no_date", "no
 def quarantine_reasons(silver: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale (one per id) with the sorted list of reasons it cannot be used (empty when usable)."""
     s = one_per_key(silver, "id_venda")
-    ids = bounded_broadcast(products.select(F.col("ID_produto").alias("__known")).where(F.col("__known").isNotNull()).distinct())
+    ids = products.select(F.col("ID_produto").alias("__known")).where(F.col("__known").isNotNull()).distinct()
     j = s.join(ids, s["id_produto"] == ids["__known"], "left")
     checks = {
         "bad_price": F.col("preco_unitario").isNull() | (F.col("preco_unitario") <= 0),

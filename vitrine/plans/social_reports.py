@@ -117,19 +117,16 @@ def product_buzz_by_month(social: DataFrame) -> DataFrame:
 def comment_word_counts(social: DataFrame) -> DataFrame:
     """Word frequencies over cleaned comments, ignoring case and Unicode form.
 
-    Lower-casing and word extraction run in the JVM on every comment; Unicode
-    NFC normalisation, which needs Python, runs only on the distinct word
-    forms (vocabulary-sized, not comment-sized).  Words are counted per post
-    first and then per word, so a very common word is pre-aggregated in every
-    map task.
+    Each comment is brought to its NFC form before it is cut into words.  Words
+    are counted inside the comment and then once per word, with partial sums in
+    every map task, so a very common word is no burden.
     """
     p = posts(social.select("id_social", "comentario")).where(F.col("comentario").isNotNull())
-    tokens = p.select("id_social", F.explode(text.words(F.lower("comentario"))).alias("form"))
-    per_post = tokens.groupBy("form", "id_social").agg(F.count("*").alias("n"))
-    # The vocabulary is an aggregate: adaptive execution sees its real size and broadcasts it only when small.
-    forms = per_post.select("form").distinct().select("form", text.nfc(F.col("form")).alias("word"))
-    normalised = per_post.join(forms, "form").groupBy("word", "id_social").agg(F.sum("n").alias("n"))
-    return normalised.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count("*").alias("posts"))
+    found = p.select(text.words(text.folded("comentario")).alias("words"))
+    counted = found.select("words", F.explode(F.array_distinct("words")).alias("word"))
+    times = F.size("words") - F.size(F.array_remove("words", F.col("word")))
+    return (counted.select("word", times.cast("bigint").alias("n"))
+            .groupBy("word").agg(F.sum("n").alias("occurrences"), F.count("*").alias("posts")))
 
 
 def rating_marker_audit(raw_social: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from vitrine.functions import cleaning as C
 from vitrine.operators import lookups, mapping
 from vitrine.operators import quality as Q
-from vitrine.operators.aggregates import average_by, order_by
+from vitrine.operators import aggregates
+from vitrine.operators.aggregates import average_by
 from vitrine.plans import quality_reports, silver
 from vitrine.sources import lake, raw
 
@@ -183,10 +184,10 @@ def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.profile(silver.social_frame(spark, raw_dir), silver.SOCIAL_SILVER)
 
 
-def order_by_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+def order_by(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products by number of posts, most first, ties by name."""
     p = silver.social_frame(spark, raw_dir).groupBy("produto").agg(F.count("*").alias("posts"))
-    return order_by(p, "posts", "produto", descending=True)
+    return aggregates.order_by(p, "posts", "produto", descending=True)
 
 
 def preview_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
