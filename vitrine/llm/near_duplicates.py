@@ -103,12 +103,13 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
              .groupBy("rep").agg(F.max_by("pivot", F.struct("shared", -F.col("pivot"))).alias("pivot"))
              .select(F.col("pivot").alias("a"), F.col("rep").alias("b")))
     in_buckets = members.join(pivots, "key").select("rep").distinct()
-    texts = checkpoint_table(  # whole texts are moved once, and only those that share a bucket are kept
-        docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
-        .join(in_buckets.hint("merge"), "rep", "left_semi"), "texts")
-    links = _confirmed(_estimated(stars, sketches, similarity), texts, words, similarity)
+    texts = docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
+    # Whole texts are moved once; those that share a bucket are kept, as full shingle sets.
+    full = checkpoint_table(texts.join(in_buckets.hint("merge"), "rep", "left_semi")
+                            .select("rep", _shingle_sets(words)(F.col("text")).alias("found")), "shingles")
+    links = _confirmed(_estimated(stars, sketches, similarity), full, similarity)
     groups = connected_components(links.unionByName(_same_id(usable, classes)))
-    more = _confirmed(checkpoint_table(_across_groups(members, pivots, sketches, groups, similarity), "across"), texts, words,
+    more = _confirmed(checkpoint_table(_across_groups(members, pivots, sketches, groups, similarity), "across"), full,
                       similarity)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .unionByName(more))
@@ -154,25 +155,32 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: float) -> Data
             .where(_alike(F.col("n_a"), F.col("n_b"), F.col("bits_a"), F.col("bits_b"), similarity)).select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+def _shingle_sets(words: int):
+    """Function from a text column to packed shingle sets."""
+    @F.pandas_udf("binary")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingles(t, words).tobytes() for t in texts], dtype=object)
+
+    return packed
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     percent = round(100 * similarity)
 
     @F.pandas_udf("boolean")
     def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        last, known = None, None
         for first, second in batches:
             out = []
             for a, b in zip(first, second):
-                if a != last:
-                    last, known = a, shingles(a, words)
-                other = shingles(b, words)
-                shared = len(np.intersect1d(known, other, assume_unique=True))
-                out.append(100 * shared >= percent * (len(known) + len(other) - shared))
-            yield pd.Series(out)
-
-    one, two = (texts.select(F.col("rep").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    return checkpoint_table(pairs.join(two, "b").join(one, "a").where(linked("text_a", "text_b"))
+                both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                out.append(100 * shared >= percent * (len(both) - shared))
+            yield pd.Series(out, dtype=bool)
+
+    one, two = (full.select(F.col("rep").alias(c), F.col("found").alias(f"found_{c}")) for c in ("a", "b"))
+    return checkpoint_table(pairs.join(two, "b").join(one, "a").where(linked("found_a", "found_b"))
                             .select("a", "b").distinct(), "links")
 
 
