@@ -6,6 +6,7 @@ All texts below are made up for the tests.
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from vitrine.llm import components, decontamination, fixity, near_duplicates, quotations
@@ -44,6 +45,18 @@ def test_near_duplicate_groups_equal_brute_force(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_fine_signatures_estimate_similarity():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 30_000):
+        for share in (0.0, 0.1, 0.5):
+            base = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2)
+            moved = int(size * share)
+            one, two = np.unique(base[:size]), np.unique(base[moved:size + moved])
+            a, b = (np.frombuffer(near_duplicates.fine_signature(x), np.uint64).reshape(1, 2, -1) for x in (one, two))
+            real = len(np.intersect1d(one, two)) / len(np.union1d(one, two))
+            assert abs(near_duplicates.fine_estimate(a, b)[0] - real) < 0.1
+
+
 def test_components_of_a_chain_a_star_and_nothing(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

@@ -7,8 +7,10 @@ are equal by chance.  Candidates that pass the estimate are confirmed on their f
 
 Groups of copies can be very large, so no step lists the pairs of a group.  Texts with equal shingle sets are one
 class from the start.  Every class is first compared with one other, the one it most often shares a band bucket with
-among the smallest of its buckets; that joins nearly all real groups.  Where a bucket still holds several groups, everything outside its largest group is compared
-with the whole bucket, in blocks, so that no link between two groups is missed.
+among the smallest of its buckets; that joins nearly all real groups.  Where a bucket still holds several groups,
+everything outside its largest group is compared with the whole bucket, in blocks, so that no link between two groups
+is missed.  These comparisons use a second, finer signature: the shingle hashes are dealt into ``BINS`` bins and one
+bit of each bin's minimum is kept, so that few pairs besides the real links are left for the full sets.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5      # two documents of similarity 0.8 share no band with probability 3e-6
 MINIMA = BANDS * ROWS
 SLACK = 0.18             # more than four standard deviations of the two-bit estimate at 0.8
+BINS = 2048              # bins of the fine signature
+FINE_SLACK = 0.065       # almost five standard deviations of the fine estimate at 0.8
 BLOCK = 256              # sketches that one row of the second comparison carries, about
+_PAIRS_AT_ONCE = 4096
 _SHINGLES_AT_ONCE = 2048
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -66,6 +71,24 @@ def sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), packed.view(np.int64)
 
 
+def fine_signature(found: np.ndarray) -> bytes:
+    """One bit per bin for whether it holds a shingle hash, then one for the lowest bit of its scrambled minimum."""
+    bins = (found >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))  # the hashes are sorted, so each bin starts with its minimum
+    planes = np.zeros((2, BINS), dtype=np.uint8)
+    planes[0, bins[first]] = 1
+    planes[1, bins[first]] = scramble(found[first]) & np.uint64(1)
+    return np.packbits(planes, axis=1).tobytes()
+
+
+def fine_estimate(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Similarity of signatures (pairs x 2 x words): equal minima, less those equal by chance, among the bins in use."""
+    both, either = one[:, 0] & two[:, 0], one[:, 0] | two[:, 0]
+    equal = both & ~(one[:, 1] ^ two[:, 1])
+    n_equal, n_both, n_either = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (equal, both, either))
+    return (2 * n_equal - n_both) / np.maximum(n_either, 1)
+
+
 def _estimate(a: Column, b: Column) -> Column:
     """Similarity from packed two-bit minima: the share of equal pairs, less the quarter that agrees by chance."""
     differing = F.lit(0)
@@ -106,11 +129,12 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     texts = docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
     # Whole texts are moved once; those that share a bucket are kept, as full shingle sets.
     full = checkpoint_table(texts.join(in_buckets.hint("merge"), "rep", "left_semi")
-                            .select("rep", _shingle_sets(words)(F.col("text")).alias("found")), "shingles")
+                            .select("rep", _shingle_sets(words)(F.col("text")).alias("s")).select("rep", "s.*")
+                            .where(F.octet_length("found") > 0), "shingles")
     links = _confirmed(_estimated(stars, sketches, similarity), full, similarity)
     groups = connected_components(links.unionByName(_same_id(usable, classes)))
-    more = _confirmed(checkpoint_table(_across_groups(members, pivots, sketches, groups, similarity), "across"), full,
-                      similarity)
+    more = _confirmed(checkpoint_table(_across_groups(members, pivots, sketches, full, groups, similarity),
+                                       "across"), full, similarity)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .unionByName(more))
     of_class = (classes.select("fingerprint", "rep")
@@ -156,11 +180,12 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: float) -> Data
 
 
 def _shingle_sets(words: int):
-    """Function from a text column to packed shingle sets."""
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Function from a text column to packed shingle sets and their fine signatures."""
+    @F.pandas_udf("struct<found: binary, fine: binary>")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([shingles(t, words).tobytes() for t in texts], dtype=object)
+            sets = [shingles(t, words) for t in texts]
+            yield pd.DataFrame({"found": [s.tobytes() for s in sets], "fine": [fine_signature(s) for s in sets]})
 
     return packed
 
@@ -184,8 +209,8 @@ def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFram
                             .select("a", "b").distinct(), "links")
 
 
-def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, groups: DataFrame,
-                   similarity: float) -> DataFrame:
+def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, signatures: DataFrame,
+                   groups: DataFrame, similarity: float) -> DataFrame:
     """Similar-looking pairs (a, b) that share a bucket but not yet a group.
 
     The bucket's sketches, and once more those outside its largest group, are packed into blocks; every block of the
@@ -201,14 +226,14 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, g
              .where("n_groups > 1").select("key", "largest", "total", (F.col("total") - F.col("most")).alias("outside")))
     inside = checkpoint_table(held.join(mixed, "key").select("key", "rep", "grp", "largest", "total", "outside"),
                               "mixed")
-    full = inside.join(grouped.select("rep", "n", "bits"), "rep")
+    full = inside.join(grouped.select("rep", "n", "bits"), "rep").join(signatures.select("rep", "fine"), "rep")
     every = _blocks(full.withColumn("size", F.col("total")), "x")
     outer = _blocks(full.where("grp != largest").withColumn("size", F.col("outside")), "y")
 
     @F.pandas_udf("struct<a: array<bigint>, b: array<bigint>>")
     def matches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
-            found = [_matching(block[:4], block[4:], similarity) for block in zip(*columns)]
+            found = [_matching(block[:len(_SKETCH)], block[len(_SKETCH):], similarity) for block in zip(*columns)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
     pairs = every.join(outer, "key").select(matches(*[f"{side}.{c}" for side in "xy" for c in _SKETCH]).alias("m"))
@@ -216,27 +241,32 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, g
             .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct())
 
 
-_SKETCH = ("rep", "grp", "n", "bits")
+_SKETCH = ("rep", "grp", "n", "fine", "bits")
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
     """Sketches of each bucket (``key``, holding ``size`` rows) packed into blocks of about ``BLOCK`` rows."""
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / BLOCK)).alias("part")
     packed = rows.groupBy("key", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
-    return packed.select("key", F.struct(*[F.col(f"all.{c}").alias(c) for c in _SKETCH[:3]],
+    return packed.select("key", F.struct(*[F.col(f"all.{c}").alias(c) for c in _SKETCH[:-1]],
                                          F.flatten("all.bits").alias("bits")).alias(name))
 
 
 def _matching(one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the pairs of two blocks that are in different groups and look similar enough."""
-    (rep, grp, n, bits), (rep2, grp2, n2, bits2) = one, two
+    (rep, grp, n, fine, bits), (rep2, grp2, n2, fine2, bits2) = one, two
     words = MINIMA // 32
     x = np.bitwise_xor(np.reshape(bits, (-1, 1, words)), np.reshape(bits2, (1, -1, words))).view(np.uint64)
     x = (x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)
     estimate = (0.75 - np.bitwise_count(x).sum(axis=2, dtype=np.int64) / MINIMA) / 0.75
     close = np.minimum.outer(n, n2) >= similarity * np.maximum.outer(n, n2)
     i, j = np.nonzero((estimate >= similarity - SLACK) & close & np.not_equal.outer(grp, grp2))
-    return rep[i], rep2[j]
+    fine, fine2 = (np.frombuffer(b"".join(f), np.uint64).reshape(-1, 2, BINS // 64) for f in (fine, fine2))
+    near = np.zeros(len(i), dtype=bool)
+    for lo in range(0, len(i), _PAIRS_AT_ONCE):
+        part = slice(lo, lo + _PAIRS_AT_ONCE)
+        near[part] = fine_estimate(fine[i[part]], fine2[j[part]]) >= similarity - FINE_SLACK
+    return rep[i[near]], rep2[j[near]]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
