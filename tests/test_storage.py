@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,7 +96,6 @@ def _sales_rows(spark, rows):
 
 
 def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
-    import datetime as dt
     path = str(tmp_path / "pm")
     spark.sql("DROP VIEW IF EXISTS pm_view")
     parts = storage_jobs.sale_month()
@@ -115,7 +116,6 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
 
 
 def test_stopped_partitioned_merge_leaves_view_as_before(spark, tmp_path):
-    import datetime as dt
     path = str(tmp_path / "pm2")
     spark.sql("DROP VIEW IF EXISTS pm2_view")
     parts = storage_jobs.sale_month()
@@ -127,3 +127,32 @@ def test_stopped_partitioned_merge_leaves_view_as_before(spark, tmp_path):
         storage_jobs.merge_by_key_partitioned(spark, "pm2_view", path, broken, "id_venda", parts)
     assert storage_jobs._view_version(spark, "pm2_view") == version
     assert [tuple(r) for r in spark.table("pm2_view").collect()] == [(1, dt.date(2023, 1, 5), 1)]
+
+
+@pytest.mark.parametrize("job, step", [("sales_silver_upsert", "merge_by_key_partitioned"),
+                                       ("latest_stock_upsert", "merge_latest")])
+def test_a_merge_stopped_in_its_second_batch_leaves_the_old_table(spark, sf0001, tmp_path, monkeypatch, job, step):
+    run, merge, calls = getattr(storage_jobs, job), getattr(storage_jobs, step), []
+    before = sorted(map(str, run(spark, sf0001, f"stopped_{job}", str(tmp_path)).collect()))
+
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return merge(*args)
+
+    monkeypatch.setattr(storage_jobs, step, stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run(spark, sf0001, f"stopped_{job}", str(tmp_path))
+    assert before and sorted(map(str, spark.table(f"stopped_{job}").collect())) == before
+
+
+def test_the_higher_reading_id_wins_at_equal_times(spark, tmp_path):
+    products = spark.createDataFrame([(1, "Lamp")], "ID_produto long, Produto string")
+    for reading, stock in ((9, 3), (4, 8)):
+        batch = spark.createDataFrame([(reading, 1, dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 8), stock, 0, 0)],
+                                      "id_estoque long, id_produto long, data date, horario timestamp, "
+                                      "quantidade_em_estoque long, quantidade_novos_produtos long, "
+                                      "quantidade_vendida long")
+        found = storage_jobs.merge_latest(spark, "stock_ties", str(tmp_path), batch, products)
+    assert [(r.id_estoque, r.quantidade_em_estoque) for r in found.collect()] == [(9, 3)]

@@ -7,7 +7,7 @@ are never joined to each other row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import kernels
@@ -109,17 +109,15 @@ def buzz_sales_correlation(sales: DataFrame, social: DataFrame, products: DataFr
     cat = products.select(F.col("ID_produto").alias("id_produto"), F.lit(None).cast("int").alias("m"),
                           F.lit(0.0).alias("units"), F.lit(0.0).alias("posts"))
     rows = sm.select("id_produto", "m", "units", F.lit(0.0).alias("posts")).unionByName(pm).unionByName(cat)
-    # Product x month rows (after aggregation) are few; the month range comes from all of them.
     grid = rows.groupBy("id_produto", "m").agg(F.sum("units").alias("y"), F.sum("posts").alias("x"))
-    everything = Window.partitionBy()
-    grid = grid.withColumn("__months", F.max("m").over(everything) - F.min("m").over(everything) + 1)
+    months = grid.agg((F.max("m") - F.min("m") + 1).alias("months"))
     on_month = F.col("m").isNotNull()
     per = grid.groupBy("id_produto").agg(
-        F.max("__months").alias("months"),
         F.sum(F.when(on_month, F.col("x"))).alias("sx"), F.sum(F.when(on_month, F.col("y"))).alias("sy"),
         F.sum(F.when(on_month, F.col("x") * F.col("x"))).alias("sxx"),
         F.sum(F.when(on_month, F.col("y") * F.col("y"))).alias("syy"),
         F.sum(F.when(on_month, F.col("x") * F.col("y"))).alias("sxy"))
+    per = per.withColumn("months", months.scalar())
     n = F.col("months").cast("double")
     sx, sy = F.coalesce("sx", F.lit(0.0)), F.coalesce("sy", F.lit(0.0))
     vx = n * F.coalesce("sxx", F.lit(0.0)) - sx * sx

@@ -31,11 +31,16 @@ def _catalogue_names(products: DataFrame) -> DataFrame:
 
 def latest_stock_per_product(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Most recent reading of each product: its date, time and units in stock."""
+    return latest_readings(inventory, products).drop("id_estoque")
+
+
+def latest_readings(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Most recent reading of each product with its id, which decides between readings of the same time."""
     r = inventory.where(F.col("id_produto").isNotNull() & F.col("data").isNotNull())
-    last = last_by(r, ["id_produto"], ["data", *READING_ORDER], ["data", "horario", STOCK])
+    last = last_by(r, ["id_produto"], ["data", *READING_ORDER], ["data", "horario", STOCK, "id_estoque"])
     names = _catalogue_names(products)
     j = last.join(names, last["id_produto"] == names["ID_produto"], "left")
-    return j.select(last["id_produto"], "produto", "data", "horario", STOCK)
+    return j.select(last["id_produto"], "produto", "data", "horario", STOCK, "id_estoque")
 
 
 def daily_closing_stock(inventory: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ and re-applying a batch yields the same table.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -72,8 +73,8 @@ def social_silver_wider_append(spark: SparkSession, raw_dir: str, table: str = "
 def silver_restart_recovery(spark: SparkSession, raw_dir: str, interrupt: bool = True) -> DataFrame:
     """Rerun the three silver jobs after a stopped run and check every raw row is published once.
 
-    The stopped run is simulated by a job whose write fails midway (an
-    exception raised inside the tasks); the catalog keeps the previous version.
+    The stopped run has written its files but not switched the catalog to them,
+    which keeps the previous version.
     """
     def recover(which: str) -> DataFrame:
         silver.run_job(spark, which, raw_dir)
@@ -91,15 +92,10 @@ def silver_restart_recovery(spark: SparkSession, raw_dir: str, interrupt: bool =
 
 
 def _stopped_run(spark: SparkSession, which: str, raw_dir: str) -> None:
-    """A run of the job whose tasks fail while writing, so its write never commits."""
-    frame = silver.FRAMES[which](spark, raw_dir)
-    stopped = frame.withColumn("__stop", F.raise_error(F.lit("simulated stop")))
+    """What a run leaves that is stopped between its write and the switch of the catalog: a new version's files."""
     name = silver.SILVER_NAMES[which]
-    try:
-        lake.publish(stopped, name, lake.default_table_path(spark, "silver", name))
-    except Exception:
-        return
-    raise RuntimeError("the simulated stop did not stop the run")
+    location = lake._new_version(lake.default_table_path(spark, "silver", name))
+    silver.FRAMES[which](spark, raw_dir).write.mode("errorifexists").parquet(location)
 
 
 def _compare(name: str, published: DataFrame, expected: DataFrame, raw_df: DataFrame) -> DataFrame:
@@ -179,7 +175,8 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
     The view's properties record the version table and every partition folder.
     """
     parts = list(partitions)
-    b = one_per_key(batch, key).withColumns(partitions)
+    # The batch is read several times below, so it is computed once and stored.
+    b = lake.checkpoint_table(one_per_key(batch, key).withColumns(partitions), "merge_batch")
     data_cols = [c for c in b.columns if c not in parts]
     current = _view_version(spark, name)
     version = lake._new_version(path)
@@ -215,10 +212,18 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
                          for values, loc in kept.items())
         spark.sql(f"ALTER TABLE {version_table} ADD {specs}")
     locations = {"/".join(str(v) for v in k): loc for k, loc in {**kept, **written}.items()}
-    props = json.dumps(locations).replace("'", "\\'")
-    select = ", ".join(f"`{c}`" for c in data_cols)
+    return _switch_view(spark, name, version_table, data_cols, json.dumps(locations))
+
+
+def _switch_view(spark: SparkSession, name: str, version_table: str, columns: list[str],
+                 locations: str = "{}") -> DataFrame:
+    """Point view ``name`` at ``columns`` of a version table by one catalog statement."""
+    if lake.table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # published as a plain table before; a view cannot replace it in one step
+    quoted = locations.replace("'", "\\'")
+    select = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('vitrine.version_table' = '{version_table}', "
-              f"'vitrine.partition_locations' = '{props}') AS SELECT {select} FROM {version_table}")
+              f"'vitrine.partition_locations' = '{quoted}') AS SELECT {select} FROM {version_table}")
     return spark.table(name)
 
 
@@ -227,11 +232,12 @@ def sales_silver_upsert(spark: SparkSession, raw_dir: str, table: str = "sales_s
     """Merge raw sales into a silver table year by year (NULL year last), one year applied twice.
 
     The merged table is partitioned by sale month, so a yearly batch rewrites
-    only the months it touches (see ``merge_by_key_partitioned``).
+    only the months it touches (see ``merge_by_key_partitioned``).  The batches
+    are merged under a working name; readers of ``table`` see the old rows until
+    all of them are in, also if the run is stopped.
     """
     path = path or lake.default_table_path(spark, "silver", table)
-    spark.sql(f"DROP VIEW IF EXISTS {table}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    working = f"{table}_{uuid.uuid4().hex[:8]}"
     bronze = raw.read_raw(spark, raw_dir, raw.SALES_RAW)
     mapping.check(bronze.schema, silver.RAW_MAPPINGS["sales"])
     states = raw.read_raw(spark, raw_dir, raw.STATES)
@@ -244,34 +250,45 @@ def sales_silver_upsert(spark: SparkSession, raw_dir: str, table: str = "sales_s
     order.insert(again + 1, again)
     for i in order:
         cleaned = silver.clean_sales(bronze.where(batches[i]), states, products)
-        merge_by_key_partitioned(spark, table, path, cleaned, "id_venda", sale_month())
-    return spark.table(table)
+        merge_by_key_partitioned(spark, working, path, cleaned, "id_venda", sale_month())
+    made = _view_properties(spark, working)
+    merged = _switch_view(spark, table, made["vitrine.version_table"], spark.table(working).columns,
+                          made["vitrine.partition_locations"])
+    spark.sql(f"DROP VIEW {working}")
+    return merged
 
 
 def merge_latest(spark: SparkSession, table: str, path: str, batch: DataFrame, products: DataFrame) -> DataFrame:
-    """Merge inventory readings into a current-stock table, keeping each product's later reading."""
-    fresh = inventory_reports.latest_stock_per_product(batch, products)
+    """Merge inventory readings into a current-stock table, keeping each product's later reading.
+
+    The table keeps the reading's id, which decides between readings of the same time.
+    """
+    fresh = inventory_reports.latest_readings(batch, products)
     if not lake.table_exists(spark, table):
         return lake.publish(fresh, table, path)
     current = spark.table(table)
     both = current.unionByName(fresh.select(*current.columns))
-    # Same order as latest_stock_per_product (NULL time before any time).
-    merged = last_by(both, ["id_produto"], ["data", "horario", "quantidade_em_estoque"],
-                     ["produto", "data", "horario", "quantidade_em_estoque"])
+    merged = last_by(both, ["id_produto"], ["data", "horario", "id_estoque", "quantidade_em_estoque"],
+                     [c for c in current.columns if c != "id_produto"])
     return lake.publish(merged.select(*current.columns), table, path)
 
 
 def latest_stock_upsert(spark: SparkSession, raw_dir: str, table: str = "latest_stock",
                         path: str | None = None) -> DataFrame:
-    """Keep a current-stock table up to date by merging yearly inventory batches, newest year first."""
+    """Keep a current-stock table up to date by merging yearly inventory batches, newest year first.
+
+    ``table`` is a view that is switched once, after the last batch, so a stopped run leaves it as it was.
+    """
     path = path or lake.default_table_path(spark, "silver", table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    working = f"{table}_{uuid.uuid4().hex[:8]}"
     inv = silver.inventory_frame(spark, raw_dir).where(F.col("data").isNotNull())
     products = raw.read_raw(spark, raw_dir, raw.PRODUCTS)
     years = sorted((r[0] for r in inv.select(F.year("data")).distinct().collect()), reverse=True)
     for y in years:
-        merge_latest(spark, table, path, inv.where(F.year("data") == y), products)
-    return spark.table(table)
+        merge_latest(spark, working, path, inv.where(F.year("data") == y), products)
+    if not years:
+        merge_latest(spark, working, path, inv, products)
+    return _switch_view(spark, table, working, [c for c in spark.table(working).columns if c != "id_estoque"])
 
 
 def sales_quarantine(spark: SparkSession, raw_dir: str, usable_table: str = "sales_usable",

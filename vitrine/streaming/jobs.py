@@ -111,13 +111,15 @@ def run_complete(df: DataFrame, table: str, home: str, stop_after: int | None =
 
 
 def _list_versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folders whose write finished."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
         return []
-    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v")]
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v")]
+    return [f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
 
 
 # --------------------------------------------------------------------------- stream definitions
