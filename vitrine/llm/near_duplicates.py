@@ -119,7 +119,7 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     classes = checkpoint_table(
         usable.groupBy("fingerprint").agg(F.min("id").alias("rep"), F.first("n").alias("n"),
                                           F.first("bits").alias("bits"), F.first("keys").alias("keys")), "classes")
-    sketches = classes.select("rep", "n", "bits")
+    sketches = classes.select("rep", "n", "bits", "keys")
     members = classes.select("rep", F.explode("keys").alias("key"))
     pivots = members.groupBy("key").agg(F.min("rep").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     stars = (members.join(pivots, "key").where("rep != pivot").groupBy("rep", "pivot").agg(F.count("*").alias("shared"))
@@ -214,10 +214,11 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, s
     """Similar-looking pairs (a, b) that share a bucket but not yet a group.
 
     The bucket's sketches, and once more those outside its largest group, are packed into blocks; every block of the
-    one kind is compared with every block of the other, which covers all pairs of different groups.
+    one kind is compared with every block of the other, which covers all pairs of different groups.  A pair is named
+    once, in the first band bucket that it shares.
     """
     grouped = (sketches.join(groups, F.col("rep") == F.col("node"), "left")
-               .select("rep", "n", "bits", F.coalesce("component", "rep").alias("grp")))
+               .select("rep", "n", "bits", "keys", F.coalesce("component", "rep").alias("grp")))
     held = members.join(pivots.select("key"), "key").join(grouped.select("rep", "grp"), "rep")
     sizes = held.groupBy("key", "grp").agg(F.count("*").alias("size"))
     mixed = (sizes.groupBy("key").agg(F.max(F.struct("size", "grp"))["grp"].alias("largest"),
@@ -226,35 +227,41 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, s
              .where("n_groups > 1").select("key", "largest", "total", (F.col("total") - F.col("most")).alias("outside")))
     inside = checkpoint_table(held.join(mixed, "key").select("key", "rep", "grp", "largest", "total", "outside"),
                               "mixed")
-    full = inside.join(grouped.select("rep", "n", "bits"), "rep").join(signatures.select("rep", "fine"), "rep")
+    full = inside.join(grouped.select("rep", "n", "bits", "keys"), "rep").join(signatures.select("rep", "fine"), "rep")
     every = _blocks(full.withColumn("size", F.col("total")), "x")
     outer = _blocks(full.where("grp != largest").withColumn("size", F.col("outside")), "y")
 
     @F.pandas_udf("struct<a: array<bigint>, b: array<bigint>>")
     def matches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
-            found = [_matching(block[:len(_SKETCH)], block[len(_SKETCH):], similarity) for block in zip(*columns)]
+            found = [_matching(key, largest, block[:len(_SKETCH)], block[len(_SKETCH):], similarity)
+                     for key, largest, *block in zip(*columns)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
-    pairs = every.join(outer, "key").select(matches(*[f"{side}.{c}" for side in "xy" for c in _SKETCH]).alias("m"))
+    pairs = every.join(outer, ["key", "largest"]).select(
+        matches("key", "largest", *[f"{side}.{c}" for side in "xy" for c in _SKETCH]).alias("m"))
     return (pairs.select(F.explode(F.arrays_zip("m.a", "m.b")).alias("p"))
-            .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct())
+            .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")))
 
 
-_SKETCH = ("rep", "grp", "n", "fine", "bits")
+_SKETCH = ("rep", "grp", "n", "fine", "bits", "keys")
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
     """Sketches of each bucket (``key``, holding ``size`` rows) packed into blocks of about ``BLOCK`` rows."""
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / BLOCK)).alias("part")
-    packed = rows.groupBy("key", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
-    return packed.select("key", F.struct(*[F.col(f"all.{c}").alias(c) for c in _SKETCH[:-1]],
-                                         F.flatten("all.bits").alias("bits")).alias(name))
+    packed = rows.groupBy("key", "largest", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
+    columns = [F.flatten(f"all.{c}") if c in ("bits", "keys") else F.col(f"all.{c}") for c in _SKETCH]
+    return packed.select("key", "largest", F.struct(*[x.alias(c) for x, c in zip(columns, _SKETCH)]).alias(name))
 
 
-def _matching(one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the pairs of two blocks that are in different groups and look similar enough."""
-    (rep, grp, n, fine, bits), (rep2, grp2, n2, fine2, bits2) = one, two
+def _matching(key: int, largest: int, one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pairs of two blocks of bucket ``key`` that are in different groups and look similar enough.
+
+    Pairs whose first shared bucket is another are named there.  Two documents outside the ``largest`` group meet in
+    both orders, and only the one that starts with the smaller id counts.
+    """
+    (rep, grp, n, fine, bits, keys), (rep2, grp2, n2, fine2, bits2, keys2) = one, two
     words = MINIMA // 32
     x = np.bitwise_xor(np.reshape(bits, (-1, 1, words)), np.reshape(bits2, (1, -1, words))).view(np.uint64)
     x = (x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)
@@ -266,7 +273,11 @@ def _matching(one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np
     for lo in range(0, len(i), _PAIRS_AT_ONCE):
         part = slice(lo, lo + _PAIRS_AT_ONCE)
         near[part] = fine_estimate(fine[i[part]], fine2[j[part]]) >= similarity - FINE_SLACK
-    return rep[i[near]], rep2[j[near]]
+    near &= (grp[i] == largest) | (rep[i] < rep2[j])
+    i, j = i[near], j[near]
+    shared = np.reshape(keys, (-1, BANDS))[i] == np.reshape(keys2, (-1, BANDS))[j]
+    here = np.reshape(keys, (-1, BANDS))[i, shared.argmax(axis=1)] == key
+    return rep[i[here]], rep2[j[here]]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
