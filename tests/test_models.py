@@ -6,9 +6,11 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vitrine import jobs
+from vitrine.functions import kernels
 from vitrine.plans import cross_reports, models, silver
 
 SALES_COLS = "id_venda long, id_cliente long, id_produto long, data date, preco_unitario double, quantidade int, avaliacao int"
@@ -112,3 +114,18 @@ def test_pair_affinity_brute_force(spark):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     assert got == [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(expected)]
+
+
+def test_pair_affinity_with_a_large_catalogue(spark):
+    # Made-up purchases: 20,000 products, of which three are bought together by many customers.
+    often = spark.range(500).selectExpr("id AS id_cliente", "explode(array(7L, 8L, 9L)) AS id_produto")
+    rarely = spark.range(60_000).selectExpr("id % 3000 AS id_cliente", "id * 7919 % 20000 AS id_produto")
+    rows = cross_reports.product_pair_affinity(often.unionByName(rarely), k=3).collect()
+    assert [(r.product_a, r.product_b) for r in rows] == [(7, 8), (7, 9), (8, 9)] and all(r.customers >= 500 for r in rows)
+
+
+def test_pair_counts_do_not_depend_on_the_chunk_size():
+    rows = pd.DataFrame([(c, p) for c in range(9) for p in range(c, 12)], columns=["id_cliente", "id_produto"])
+    once, often = (pd.concat(kernels.pair_counts_in_batch(rows, at_once=n)).groupby(["product_a", "product_b"])["customers"]
+                   .sum().to_dict() for n in (10**6, 5))
+    assert once == often == {(a, b): min(a, 8) + 1 for a in range(12) for b in range(a + 1, 12)}

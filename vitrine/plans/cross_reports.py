@@ -14,6 +14,7 @@ from vitrine.functions import kernels
 from vitrine.functions.cleaning import revenue
 from vitrine.operators.aggregates import one_per_key, top_k
 from vitrine.plans import inventory_reports
+from vitrine.sources import lake
 
 
 def _catalogue(products: DataFrame) -> DataFrame:
@@ -143,17 +144,26 @@ def daily_sales_vs_posts(sales: DataFrame, social: DataFrame) -> DataFrame:
 def product_pair_affinity(sales: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` product pairs bought by the most customers.
 
-    After reducing sales to distinct (customer, product) rows every customer
-    holds at most one row per product, so no group is unbounded.  Rows are
-    hash-partitioned and sorted by customer; each task accumulates the
-    co-occurrence matrix of its customers (X.T @ X over the customer-product
-    incidence matrix) and emits one count per product pair, which a final
-    aggregation sums across tasks.  No per-customer pair rows are produced.
+    Sales are first reduced to distinct (customer, product) rows.  A pair has no
+    more customers than the rarer of its products, so the pairs of the ``k`` most
+    bought products set a bar, and products with fewer customers than the k-th
+    best of those pairs are left out without changing the answer.  Each task
+    counts the pairs of its customers, and a final aggregation sums the counts.
     """
-    bought = sales.select("id_cliente", "id_produto") \
-        .where(F.col("id_cliente").isNotNull() & F.col("id_produto").isNotNull()).distinct()
-    grouped = bought.repartition("id_cliente").sortWithinPartitions("id_cliente")
-    partial = grouped.mapInPandas(kernels.pair_counts, "product_a bigint, product_b bigint, customers bigint")
-    counts = partial.groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
-    ranked = top_k(counts, k, [F.desc("customers"), F.asc("product_a"), F.asc("product_b")])
+    bought = lake.checkpoint_table(
+        sales.select("id_cliente", "id_produto")
+        .where(F.col("id_cliente").isNotNull() & F.col("id_produto").isNotNull()).distinct(), "purchases")
+    buyers = bought.groupBy("id_produto").agg(F.count("*").alias("buyers"))
+    order = [F.desc("customers"), F.asc("product_a"), F.asc("product_b")]
+    busiest = buyers.orderBy(F.desc("buyers"), "id_produto").limit(k)
+    best = _pair_customers(bought.join(busiest, "id_produto", "left_semi")).orderBy(*order).limit(k).collect()
+    bar = best[-1]["customers"] if len(best) == k else 1
+    ranked = top_k(_pair_customers(bought.join(buyers.where(F.col("buyers") >= bar), "id_produto", "left_semi")), k, order)
     return ranked.select("rank", "product_a", "product_b", "customers")
+
+
+def _pair_customers(bought: DataFrame) -> DataFrame:
+    """Number of customers of every product pair in distinct (id_cliente, id_produto) rows."""
+    partial = (bought.repartition("id_cliente").sortWithinPartitions("id_cliente")
+               .mapInPandas(kernels.pair_counts, "product_a bigint, product_b bigint, customers bigint"))
+    return partial.groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
