@@ -154,6 +154,11 @@ def comment_word_counts(spark, raw_dir):
     return social_reports.comment_word_counts(_social(spark, raw_dir))
 
 
+def complaint_words(spark, raw_dir):
+    """Per product, the words that set low-rated posts apart from high-rated ones."""
+    return social_reports.complaint_words(_social(spark, raw_dir))
+
+
 def rating_marker_audit(spark, raw_dir):
     """Raw comments classified by the shape of their rating marker, with shares."""
     return social_reports.rating_marker_audit(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW))
@@ -241,6 +246,11 @@ def repeat_customer_share(spark, raw_dir):
     return sales_reports.repeat_customer_share(_sales(spark, raw_dir))
 
 
+def customer_cohort_retention(spark, raw_dir):
+    """Share of each first-purchase month's customers who buy again in every later month."""
+    return sales_reports.customer_cohort_retention(_sales(spark, raw_dir))
+
+
 def daily_revenue_running_total(spark, raw_dir):
     """Revenue per sale day with its running total."""
     return sales_reports.daily_revenue_running_total(_sales(spark, raw_dir))
@@ -321,6 +331,16 @@ def product_overview(spark, raw_dir):
                                           _inventory(spark, raw_dir), _products(spark, raw_dir))
 
 
+def replenishment_plan(spark, raw_dir):
+    """Per catalogue product, how long the stock lasts and how many units to order for 30 days."""
+    return cross_reports.replenishment_plan(_sales(spark, raw_dir), _inventory(spark, raw_dir), _products(spark, raw_dir))
+
+
+def oversold_sales(spark, raw_dir):
+    """Sales of more units than the latest earlier stock reading showed."""
+    return cross_reports.oversold_sales(_sales(spark, raw_dir), _inventory(spark, raw_dir))
+
+
 def sold_units_reconciliation(spark, raw_dir):
     """Units sold per product and day from sales beside the inventory readings."""
     return cross_reports.sold_units_reconciliation(_sales(spark, raw_dir), _inventory(spark, raw_dir))

@@ -7,7 +7,7 @@ are never joined to each other row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import kernels
@@ -167,3 +167,51 @@ def _pair_customers(bought: DataFrame) -> DataFrame:
     partial = (bought.repartition("id_cliente").sortWithinPartitions("id_cliente")
                .mapInPandas(kernels.pair_counts, "product_a bigint, product_b bigint, customers bigint"))
     return partial.groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
+
+
+def replenishment_plan(sales: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product: units sold in the last 90 days, stock, days it lasts, and units to order for 30 days."""
+    s = one_per_key(sales.select("id_venda", "id_produto", "data", "quantidade"), "id_venda")
+    last_day = sales.agg(F.max("data")).scalar()
+    sold = (s.where(F.col("data") > F.date_sub(last_day, 90)).groupBy("id_produto")
+            .agg(F.sum("quantidade").alias("units")))
+    stock = inventory_reports.latest_readings(inventory, products).select(
+        "id_produto", F.col(inventory_reports.STOCK).alias("stock"))
+    plan = (_catalogue(products).join(sold, "id_produto", "left").join(stock, "id_produto", "left")
+            .withColumn("units_90d", F.coalesce("units", F.lit(0).cast("bigint"))))
+    at_hand = F.greatest(F.col("stock"), F.lit(0)).cast("bigint")
+    wanted = F.expr("(units_90d + 2) DIV 3")
+    return plan.select("id_produto", "produto", "units_90d", "stock",
+                       F.when(F.col("stock").isNotNull() & (F.col("units_90d") > 0), at_hand * 90 / F.col("units_90d"))
+                       .alias("days_of_cover"),
+                       F.greatest(wanted - at_hand, F.lit(0).cast("bigint")).alias("reorder_units"))
+
+
+def oversold_sales(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Sales of more units than the product's latest stock reading before the sale showed.
+
+    Sales and readings are lined up per product and day, so a product with very
+    many sales is spread over its days; only each day's last reading is carried
+    over to later days.
+    """
+    stock = F.col(inventory_reports.STOCK)
+    seen = F.struct(F.col("horario").alias("reading_time"), "id_estoque", stock.alias("stock"))
+    readings = (inventory.where(F.col("id_produto").isNotNull() & F.col("horario").isNotNull() & stock.isNotNull())
+                .select("id_produto", "horario", seen.alias("reading")))
+    sold = (one_per_key(sales.select("id_venda", "id_produto", "horario", "quantidade"), "id_venda")
+            .where(F.col("id_produto").isNotNull() & F.col("horario").isNotNull() & F.col("quantidade").isNotNull())
+            .withColumn("sale", F.struct("id_venda", "quantidade")).select("id_produto", "horario", "sale"))
+    events = readings.unionByName(sold, allowMissingColumns=True).withColumn("day", F.to_date("horario"))
+    days = events.groupBy("id_produto", "day").agg(F.max("reading").alias("last"))
+    earlier = Window.partitionBy("id_produto").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("id_produto", "day", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    # At equal times readings come before sales, and the greatest reading comes last.
+    so_far = (Window.partitionBy("id_produto", "day").orderBy("horario", F.col("sale").isNotNull(), "reading")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lined_up = (events.withColumn("today", F.last("reading", ignorenulls=True).over(so_far)).where(F.col("sale").isNotNull())
+                .join(carried, ["id_produto", "day"])
+                .select("sale.id_venda", "id_produto", "horario", "sale.quantidade", F.coalesce("today", "carried").alias("r")))
+    missing = F.col("quantidade").cast("bigint") - F.greatest(F.col("r.stock"), F.lit(0))
+    return (lined_up.where(F.col("r").isNotNull()).select("id_venda", "id_produto", "horario", "quantidade", "r.reading_time",
+                                                         "r.stock", missing.alias("missing_units"))
+            .where("missing_units > 0"))

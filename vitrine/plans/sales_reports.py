@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.cleaning import revenue
 from vitrine.functions.text import nfc
 from vitrine.operators.aggregates import one_per_key, share, top_k
+from vitrine.sources import lake
 
 
 def sales(silver: DataFrame, *columns: str) -> DataFrame:
@@ -285,3 +286,27 @@ def quarantine_reasons(silver: DataFrame, products: DataFrame) -> DataFrame:
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in sorted(checks.items())]),
                        lambda x: x.isNotNull())
     return j.select(*s.columns, reasons.alias("reasons"))
+
+
+def customer_cohort_retention(silver: DataFrame) -> DataFrame:
+    """Share of the customers of each first-purchase month who buy again in every later month.
+
+    Months are numbered from year 0.  A customer contributes one row per month
+    with a purchase, so repeated sales rows change nothing, and the months in
+    which nobody of a cohort bought are filled in from its first month to the
+    last month of all sales.
+    """
+    month = F.year("data") * 12 + F.month("data") - 1
+    bought = silver.where(F.col("id_cliente").isNotNull() & F.col("data").isNotNull()).select("id_cliente", month.alias("m"))
+    customers = bought.groupBy("id_cliente").agg(F.min("m").alias("first"), F.collect_set("m").alias("months"))
+    active = (customers.select("first", F.explode("months").alias("m"))
+              .groupBy("first", "m").agg(F.count("*").alias("n")))
+    cohorts = lake.checkpoint_table(
+        active.groupBy("first").agg(F.map_from_entries(F.collect_list(F.struct("m", "n"))).alias("active")), "cohorts")
+    last = cohorts.agg(F.max(F.array_max(F.map_keys("active"))))
+    grid = cohorts.withColumn("last", last.scalar()).select("first", "active", F.explode(F.sequence("first", "last")).alias("m"))
+    there = F.coalesce(F.try_element_at("active", F.col("m")), F.lit(0).cast("bigint"))
+    size = F.try_element_at("active", F.col("first"))
+    return grid.select(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+                       (F.col("m") - F.col("first")).alias("months_since"), size.alias("customers"),
+                       there.alias("active_customers"), share(there, size).alias("retention"))

@@ -177,3 +177,24 @@ def rating_anomaly_days(social: DataFrame, min_posts: int = 5, threshold: float
                   .withColumn("z", z)
                   .where(F.abs(F.col("z")) > threshold)
                   .select("produto", "data", "posts", "day_mean", "z"))
+
+
+def complaint_words(social: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` words that most set low-rated posts (1 or 2) apart from high-rated ones (4 or 5).
+
+    A word's score is the share of low posts that contain it minus the share of
+    high posts.  Words are ranked by the score's numerator over the product's
+    common denominator, a whole number, so rounding never decides a tie.
+    """
+    p = posts(social.select("id_social", "produto", "comentario", "avaliacao")).where(
+        F.col("produto").isNotNull() & F.col("comentario").isNotNull() & F.col("avaliacao").isin(1, 2, 4, 5))
+    low, high = F.count_if(F.col("avaliacao") <= 2), F.count_if(F.col("avaliacao") >= 4)
+    totals = p.groupBy("produto").agg(low.alias("low"), high.alias("high")).where("low > 0 AND high > 0")
+    words = (p.select("produto", "avaliacao", F.explode(F.array_distinct(text.words(text.folded("comentario")))).alias("word"))
+             .groupBy("produto", "word").agg(low.alias("low_posts"), high.alias("high_posts")))
+    lead = F.col("low_posts") * F.col("high") - F.col("high_posts") * F.col("low")
+    scored = words.join(totals, "produto").withColumn("lead", lead).where("lead > 0")
+    w = Window.partitionBy("produto").orderBy(F.desc("lead"), "word")
+    score = share(F.col("low_posts"), F.col("low")) - share(F.col("high_posts"), F.col("high"))
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("produto", "rank", "word", "low_posts", "high_posts", score.alias("score")))
