@@ -251,6 +251,22 @@ def customer_cohort_retention(spark, raw_dir):
     return sales_reports.customer_cohort_retention(_sales(spark, raw_dir))
 
 
+def sales_dashboard_cube(spark, raw_dir):
+    """Every subtotal of sales by month, category, state and channel, from the freshly published sales table."""
+    sales_silver(spark, raw_dir)
+    return sales_reports.sales_dashboard_cube(spark.table("sales_silver"))
+
+
+def inventory_quality_ruleset(spark, raw_dir):
+    """Outcome of the declared quality rules of the inventory silver table."""
+    return quality_reports.inventory_quality_ruleset(_inventory(spark, raw_dir), _products(spark, raw_dir))
+
+
+def sales_quality_ruleset(spark, raw_dir):
+    """Outcome of the declared quality rules of the sales silver table."""
+    return quality_reports.sales_quality_ruleset(_sales(spark, raw_dir), _products(spark, raw_dir), _states(spark, raw_dir))
+
+
 def daily_revenue_running_total(spark, raw_dir):
     """Revenue per sale day with its running total."""
     return sales_reports.daily_revenue_running_total(_sales(spark, raw_dir))

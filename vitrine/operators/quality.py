@@ -55,6 +55,12 @@ class Rule:
                 return c <= F.lit(self.upper)
             if self.op == "between":
                 return (c > F.lit(self.lower)) & (c < F.lit(self.upper))
+            if self.op == ">":
+                return c > F.lit(self.lower)
+            if self.op == ">=":
+                return c >= F.lit(self.lower)
+            if self.op == "listed":
+                return F.col(self.extra["flag"])
             if self.op == "in":
                 return c.cast("string").isin(list(self.values))
         if self.rule_type == "ColumnLength":
@@ -110,9 +116,42 @@ def values_in(rule_id: int, column: str, values: Sequence[str], threshold: float
     return Rule(rule_id, "ColumnValues", column, "in", values=tuple(str(v) for v in values), threshold=threshold)
 
 
-def length_between(rule_id: int, column: str, lower: float, upper: float) -> Rule:
-    """Every text length, in characters, strictly between ``lower`` and ``upper`` (NULL fails)."""
-    return Rule(rule_id, "ColumnLength", column, "between", lower, upper)
+def values_above(rule_id: int, column: str, lower: float) -> Rule:
+    """Every value above ``lower`` (NULL fails)."""
+    return Rule(rule_id, "ColumnValues", column, ">", lower=lower)
+
+
+def values_at_least(rule_id: int, column: str, lower: float) -> Rule:
+    """Every value at least ``lower`` (NULL fails)."""
+    return Rule(rule_id, "ColumnValues", column, ">=", lower=lower)
+
+
+def values_listed(rule_id: int, column: str, flag: str, threshold: float) -> Rule:
+    """At least a ``threshold`` share of rows whose value is in a lookup table; see ``with_listed`` for ``flag``."""
+    return Rule(rule_id, "ColumnValues", column, "listed", threshold=threshold, extra={"flag": flag})
+
+
+def with_listed(df: DataFrame, column: str, lookup: DataFrame, lookup_column: str, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the value of ``column`` occurs in the lookup table's column."""
+    known = (lookup.select(F.col(lookup_column).alias("__known")).where(F.col("__known").isNotNull()).distinct())
+    joined = df.join(known, F.col(column) == F.col("__known"), "left")
+    return joined.withColumn(flag, F.col("__known").isNotNull()).drop("__known")
+
+
+def row_count_above(rule_id: int, lower: float) -> Rule:
+    """More than ``lower`` rows."""
+    return Rule(rule_id, "RowCount", None, ">", lower)
+
+
+def completeness_at_least(rule_id: int, column: str, threshold: float) -> Rule:
+    """Share of non-NULL rows at least ``threshold``."""
+    return Rule(rule_id, "Completeness", column, ">=", threshold=threshold)
+
+
+def length_between(rule_id: int, column: str, lower: float, upper: float, threshold: float | None = None) -> Rule:
+    """Every text length, in characters, strictly between ``lower`` and ``upper`` (NULL fails); with ``threshold``,
+    at least that share of rows."""
+    return Rule(rule_id, "ColumnLength", column, "between", lower, upper, threshold=threshold)
 
 
 def column_count_above(rule_id: int, k: int) -> Rule:
@@ -143,7 +182,9 @@ def _metric(rule: Rule, df: DataFrame) -> Column:
 
 
 def _passed(rule: Rule, m: Column) -> Column:
-    if rule.rule_type in ("RowCount", "StandardDeviation", "Completeness"):
+    if rule.op == ">" and rule.rule_type == "RowCount":
+        p = m > F.lit(rule.lower)
+    elif rule.rule_type in ("RowCount", "StandardDeviation", "Completeness") and rule.threshold is None:
         p = (m > F.lit(rule.lower)) & (m < F.lit(rule.upper))
     elif rule.rule_type in ("ColumnCount", "Uniqueness"):
         p = m > F.lit(rule.lower)

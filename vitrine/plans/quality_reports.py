@@ -186,3 +186,46 @@ def preview(df: DataFrame, n: int = 10, key: str | None = None) -> DataFrame:
 def raw_schemas_of(spark: SparkSession, raw_dir: str) -> dict:
     """The stored schemas of the three raw tables, by job name (read from file footers only)."""
     return {job: raw.read_raw(spark, raw_dir, table).schema for job, table in silver.RAW_TABLE_OF.items()}
+
+
+def inventory_quality_ruleset(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Outcome of the declared rules of the inventory silver table, one row per rule."""
+    return Q.evaluate(Q.with_listed(inventory, "produto", products, "Produto", "in_catalogue"), [
+        Q.row_count_above(1, 0),
+        Q.is_complete(2, "id_estoque"),
+        Q.uniqueness_above(3, "id_estoque", 0.95),
+        Q.is_complete(4, "id_produto"),
+        Q.is_complete(5, "produto"),
+        Q.values_listed(6, "produto", "in_catalogue", 0.95),
+        Q.is_complete(7, "categoria_produto"),
+        Q.values_in(8, "categoria_produto", ["Eletrodomésticos", "Eletrônicos"], threshold=0.95),
+        Q.length_between(9, "categoria_produto", 10, 17, threshold=0.95),
+        Q.is_complete(10, "data"),
+        Q.completeness_at_least(11, "data", 0.95),
+        Q.values_at_least(12, "quantidade_em_estoque", 0),
+        Q.values_at_least(13, "quantidade_novos_produtos", 0),
+        Q.values_at_least(14, "quantidade_vendida", 0),
+    ])
+
+
+def sales_quality_ruleset(sales: DataFrame, products: DataFrame, states: DataFrame) -> DataFrame:
+    """Outcome of the declared rules of the sales silver table, one row per rule."""
+    checked = Q.with_listed(sales, "produto", products, "Produto", "in_catalogue")
+    return Q.evaluate(Q.with_listed(checked, "regiao_cliente", states, "Regiao", "known_region"), [
+        Q.row_count_above(1, 0),
+        Q.is_complete(2, "id_venda"),
+        Q.uniqueness_above(3, "id_venda", 0.95),
+        Q.is_complete(4, "data"),
+        Q.is_complete(5, "id_produto"),
+        Q.is_complete(6, "id_cliente"),
+        Q.values_listed(7, "produto", "in_catalogue", 0.95),
+        Q.values_in(8, "categoria_produto", ["Eletrodomésticos", "Eletrônicos"], threshold=0.95),
+        Q.values_above(9, "preco_unitario", 0),
+        Q.values_above(10, "quantidade", 0),
+        Q.is_complete(11, "uf_cliente"),
+        Q.completeness_at_least(12, "uf_cliente", 0.95),
+        Q.values_listed(13, "regiao_cliente", "known_region", 0.95),
+        Q.values_in(14, "avaliacao", ["1", "2", "3", "4", "5"]),
+        Q.values_in(15, "avaliacao", ["2", "3", "4", "5"], threshold=0.94),
+        Q.stddev_between(16, "avaliacao", 1.13, 1.24),
+    ])

@@ -310,3 +310,19 @@ def customer_cohort_retention(silver: DataFrame) -> DataFrame:
     return grid.select(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
                        (F.col("m") - F.col("first")).alias("months_since"), size.alias("customers"),
                        there.alias("active_customers"), share(there, size).alias("retention"))
+
+
+def sales_dashboard_cube(silver: DataFrame) -> DataFrame:
+    """Sales, customers and revenue for every subset of month, category, state and channel.
+
+    Sales are first summed per customer and combination of all four, so the
+    sixteen groupings work on those sums and not on single sales.
+    """
+    dims = ["mes_venda", "categoria_produto", "uf_cliente", "canal_venda"]
+    s = _revenue_cols(sales(silver, "data", *dims[1:], "id_cliente", "preco_unitario", "quantidade"))
+    per_customer = (s.withColumn("mes_venda", F.trunc("data", "month")).groupBy(*dims, "id_cliente")
+                    .agg(F.count("*").alias("n"), F.sum("__rev").alias("rev")))
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
+    cube = per_customer.cube(*dims).agg(names.alias("grouped_by"), F.sum("n").alias("sales_count"),
+                                        F.count_distinct("id_cliente").alias("customers"), F.sum("rev").alias("revenue"))
+    return cube.select("grouped_by", *dims, "sales_count", "customers", "revenue")
