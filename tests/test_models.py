@@ -32,7 +32,8 @@ def test_rating_model_held_out_accuracy(spark, sf001):
 
 def test_marker_free_text(spark):
     # Comments made up for the test.
-    df = spark.createDataFrame([(5, "Bom produto nota 5", 5), (10, "Ruim. Nota: 1", 1), (7, "Nota 4.5 ok", 4)],
+    df = spark.createDataFrame([(5, "Bom produto nota 5", 5), (10, "Ruim. Nota: 1", 1), (7, "Nota 4.5 ok", 4),
+                                (8, "Bom.0", 1)],
                                "id_social long, comentario string, avaliacao int")
     texts = [r.text for r in models.rating_model_inputs(df).orderBy("id_social").collect()]
     assert all("ota" not in t and not any(c.isdigit() for c in t) for t in texts)

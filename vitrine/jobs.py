@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import (cross_reports, estimates, inventory_reports, models, quality_reports, sales_reports,
                            silver, social_reports, steps, storage_jobs)
-from vitrine.sources import raw
+from vitrine.sources import lake, raw
 from vitrine.streaming import jobs as streams
 
 
@@ -257,6 +257,13 @@ def sales_dashboard_cube(spark, raw_dir):
     return sales_reports.sales_dashboard_cube(spark.table("sales_silver"))
 
 
+def customer_master(spark, raw_dir):
+    """One clean record per customer, published as a catalog table, from the freshly published sales table."""
+    sales_silver(spark, raw_dir)
+    return lake.publish(sales_reports.customer_master(spark.table("sales_silver")), "customer_master",
+                        lake.default_table_path(spark, "gold", "customer_master"))
+
+
 def inventory_quality_ruleset(spark, raw_dir):
     """Outcome of the declared quality rules of the inventory silver table."""
     return quality_reports.inventory_quality_ruleset(_inventory(spark, raw_dir), _products(spark, raw_dir))

@@ -326,3 +326,27 @@ def sales_dashboard_cube(silver: DataFrame) -> DataFrame:
     cube = per_customer.cube(*dims).agg(names.alias("grouped_by"), F.sum("n").alias("sales_count"),
                                         F.count_distinct("id_cliente").alias("customers"), F.sum("rev").alias("revenue"))
     return cube.select("grouped_by", *dims, "sales_count", "customers", "revenue")
+
+
+CUSTOMER_ATTRIBUTES = ["nome_cliente", "genero_cliente", "idade_cliente", "cidade_cliente", "uf_cliente", "regiao_cliente"]
+
+
+def customer_master(silver: DataFrame) -> DataFrame:
+    """One record per customer: the most frequent value of each attribute, and the attributes with several values.
+
+    Ties go to the smallest value.  Values are counted per customer, attribute
+    and value first, so a customer with very many sales is no burden.
+    """
+    s = sales(silver, "id_cliente", *CUSTOMER_ATTRIBUTES).where(F.col("id_cliente").isNotNull())
+    # Ages are compared as numbers, all other values as text.
+    values = F.array(*[F.struct(F.lit(c).alias("name"),
+                                F.when(F.lit(c == "idade_cliente"), F.col("idade_cliente")).alias("number"),
+                                F.col(c).cast("string").alias("text")) for c in CUSTOMER_ATTRIBUTES])
+    counted = s.select("id_cliente", F.inline(values)).groupBy("id_cliente", "name", "number", "text").agg(F.count("*").alias("n"))
+    best, several = [], []
+    for c in CUSTOMER_ATTRIBUTES:
+        here = (F.col("name") == c) & F.col("text").isNotNull()
+        top = F.min(F.when(here, F.struct((-F.col("n")).alias("n"), "number", "text")))
+        best.append((top["number"] if c == "idade_cliente" else top["text"]).alias(c))
+        several.append(F.when(F.count_if(here) > 1, F.lit(c)))
+    return counted.groupBy("id_cliente").agg(*best, F.array_sort(F.array_compact(F.array(*several))).alias("conflicting"))
