@@ -2,9 +2,9 @@
 
 A page becomes a tree of its block elements; inline tags only count.  The density of a node is its characters per
 tag, lowered the more of them sit in links.  The node whose children's densities sum to the most is the heart of the
-article.  It grows to its parent as long as everything beside it is at least as dense as the thinnest node on its
-path from the body, so an article in several sections is taken as a whole.  Elements that announce themselves as
-navigation, notices, adverts, forms or comments never take part.
+article.  The article is the article or main element around it; on pages without one, it reaches up to the outermost
+node that has more text of the same kind beside the heart.  Everything in it is kept, however short.  Elements that
+announce themselves as navigation, notices, adverts, forms or comments never take part.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _BOILERPLATE_NAMES = frozenset((
 _BLOCKS = frozenset((
     "html body address article blockquote center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul caption").split()) | _BOILERPLATE
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends an open element of these kinds, up to the nearest of the given containers.
 _ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
@@ -147,13 +148,28 @@ class _Page:
         path = [best]
         while path[-1]:
             path.append(self.parent[path[-1]])
+        for name in ("article", "main"):
+            if around := [n for n in path if self.tag[n] == name]:
+                return around[-1]
+            below = [n for n in range(best + 1, len(total)) if self.tag[n] == name and not self.skipped[n]
+                     and 2 * self.chars[n] > self.chars[best] and self._inside(n, best)]
+            if below:
+                return below[0]
+        prose = [tag in _PROSE for tag in self.tag]
+        for node in range(len(prose) - 1, 0, -1):
+            prose[self.parent[node]] |= prose[node] and not self.skipped[node]
         threshold = min(density[n] for n in path)
         for node, above in zip(path, path[1:]):
-            if any(density[n] < threshold for n in children[above] if n != node):
-                break
-            best = above
+            if any(2 * self.link_chars[n] <= self.chars[n] and (prose[n] or density[n] >= threshold)
+                   for n in children[above] if n != node):
+                best = above
         return best
 
+    def _inside(self, node: int, above: int) -> bool:
+        while node > above:
+            node = self.parent[node]
+        return node == above
+
     def text(self) -> str:
         main = self.main_node()
         inside = [False] * len(self.parent)
