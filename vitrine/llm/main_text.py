@@ -4,11 +4,12 @@ A page becomes a tree of its block elements; inline tags only count.  The densit
 tag, lowered the more of them sit in links.  The node whose children's densities sum to the most is the heart of the
 article.  The article is the article or main element around it; on pages without one, it reaches up to the outermost
 node that has more text of the same kind beside the heart.  Everything in it is kept, however short.  Elements that
-announce themselves as navigation, notices, adverts, forms or comments never take part.
+announce themselves as navigation, notices, adverts, forms or comments do not take part, unless the article is in them.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
@@ -30,6 +31,10 @@ _BOILERPLATE_NAMES = frozenset((
     "popup modal overlay sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer header masthead "
     "comment comments respond disqus replies related recommended share sharing social newsletter subscribe signup login "
     "search complementary contentinfo dialog").split())
+# Words that may stand beside such a name: "site-footer" is a footer, "no-sidebar" is not a sidebar.
+_BESIDE_NAMES = frozenset((
+    "site page main top bottom left right primary secondary bar links list item items box block area section widget widgets "
+    "container wrapper wrap post posts article articles story stories buttons icons form thread text").split())
 _BLOCKS = frozenset((
     "html body address article blockquote center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul caption").split()) | _BOILERPLATE
@@ -41,6 +46,16 @@ _ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"
 _NO_PARAGRAPH = _BLOCKS - frozenset("html body td th li dd dt caption".split())
 
 
+def _named_boilerplate(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that the element is no part of an article."""
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            if words & _BOILERPLATE_NAMES and words <= _BOILERPLATE_NAMES | _BESIDE_NAMES:
+                return True
+    return False
+
+
 class _Page:
     """Block tree of one page with its pieces of text in page order."""
 
@@ -67,15 +82,15 @@ class _Page:
             else:
                 links = 1 if name == "a" else links
                 self._open(name, mark[3])
+        self._skip()
 
     def _text(self, raw: str, links: int) -> None:
         if raw:
             text, node = html.unescape(raw), self.stack[-1]
             self.pieces.append((node, text))
-            if not self.skipped[node]:
-                size = len(text) - sum(map(text.count, " \n\t"))
-                self.chars[node] += size
-                self.link_chars[node] += size if links else 0
+            size = len(text) - sum(map(text.count, " \n\t"))
+            self.chars[node] += size
+            self.link_chars[node] += size if links else 0
 
     def _open(self, name: str, attributes: str) -> None:
         if name not in _BLOCKS:
@@ -94,10 +109,9 @@ class _Page:
         if name in _VOID:
             return
         above, node = self.stack[-1], len(self.parent)
-        words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         within = any(self.tag[n] in ("article", "main") for n in self.stack)
-        out = (self.skipped[above] or name in _BOILERPLATE or (name == "header" and not within)
-               or (name not in ("article", "main") and bool(words & _BOILERPLATE_NAMES)))
+        out = (name in _BOILERPLATE or (name == "header" and not within)
+               or (name not in ("article", "main") and _named_boilerplate(attributes)))
         for column, value in ((self.parent, above), (self.tag, name), (self.skipped, out), (self.chars, 0), (self.tags, 1),
                               (self.link_chars, 0), (self.link_tags, 0)):
             column.append(value)
@@ -124,6 +138,47 @@ class _Page:
                     del self.stack[depth:]
                     return
 
+    def _skip(self) -> None:
+        """Skip what lies in boilerplate, but not boilerplate that the article itself lies in.
+
+        That is a form with more text than there is outside, or a named element with more text that holds the
+        article, the main element or the title, or that holds paragraphs while there is no text at all outside.
+        """
+        size = len(self.parent)
+        marked, self.skipped = self.skipped, [False] * size
+        if any(marked):
+            plain = [c - lc for c, lc in zip(self.chars, self.link_chars)]
+            whole, seen = plain[:], plain[:]  # text of each subtree, with and without the boilerplate in it
+            heart = [2 if tag in ("article", "main", "h1") else int(tag == "p") for tag in self.tag]
+            for node in range(size - 1, 0, -1):
+                above = self.parent[node]
+                whole[above] += whole[node]
+                seen[above] += 0 if marked[node] else seen[node]
+                heart[above] = max(heart[above], heart[node])
+            outer, below = [0] * size, {}  # nearest boilerplate around each node, and what lies directly in it
+            for node in range(1, size):
+                outer[node] = node if marked[node] else outer[self.parent[node]]
+                if marked[node]:
+                    below.setdefault(outer[self.parent[node]], []).append(node)
+            known = any(not outer[n] and seen[n] and self.tag[n] in ("article", "main") for n in range(size))
+            outside = seen[0]
+
+            def rank(node: int) -> tuple[bool, int, int]:
+                return heart[node] < 2 and self.tag[node] != "form", -whole[node], node
+
+            work = [rank(n) for n in below.get(0, ())]
+            heapq.heapify(work)
+            while work:
+                node = heapq.heappop(work)[2]
+                if whole[node] > outside and (self.tag[node] == "form" or (
+                        self.tag[node] not in _BOILERPLATE and heart[node] > (1 if outside else 0) and not (outside and known))):
+                    marked[node] = False
+                    outside += seen[node]
+                    for inner in below.get(node, ()):
+                        heapq.heappush(work, rank(inner))
+        for node in range(1, size):
+            self.skipped[node] = marked[node] or self.skipped[self.parent[node]]
+
     def densities(self) -> list[float]:
         """Composite density of every node, from totals over its subtree."""
         for node in range(len(self.parent) - 1, 0, -1):
