@@ -1,9 +1,10 @@
 """Secrets in texts, also behind nested encodings.
 
 A worklist holds the layers of a text that are still to be scanned, the text itself first.  Every layer is scanned
-for secrets, then its percent-encoded, Unicode-escaped and base64 runs are decoded (and decompressed where they hold
-compressed data) into further layers, until nothing new turns up; a layer already seen is not scanned again, so runs
-that decode into each other end too.  Each character of a layer knows the stretch of the original text it came from.
+for secrets.  Then all its percent signs, and all its Unicode escapes, are decoded in place into one further layer each,
+and its base64 runs (decompressed where they hold compressed data) into layers of their own, until nothing new turns
+up.  A layer already seen for the same stretch of text is not scanned again, so runs that decode into each other end
+too.  Each character of a layer knows the stretch of the original text it came from.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import sys
 import zlib
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,7 +30,6 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_BLANK = re.compile(r"\s")
 
 
 def scan(text: str) -> Iterator[tuple[int, int, str]]:
@@ -41,30 +42,18 @@ def scan(text: str) -> Iterator[tuple[int, int, str]]:
     yield from ((m.start(), m.end(), "hex") for m in _HEX.finditer(text))
 
 
-def _unescaped(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, list[int], list[int]]]:
-    """Each run without blanks that holds escapes, decoded, with the start and end of every decoded character."""
-    done = 0
-    for first in pattern.finditer(text):
-        if first.start() < done:
-            continue
-        low = first.start()
-        while low > done and not text[low - 1].isspace():
-            low -= 1
-        blank = _BLANK.search(text, first.end())
-        done = blank.start() if blank else len(text)
-        out, starts, ends, at = [], [], [], low
-        for m in [*pattern.finditer(text, low, done), None]:
-            stop = m.start() if m else done
-            out.append(text[at:stop])
-            starts.extend(range(at, stop))
-            ends.extend(range(at + 1, stop + 1))
-            if m:
-                plain = decode(m[0])
-                out.append(plain)
-                starts.extend([m.start()] * len(plain))
-                ends.extend([m.end()] * len(plain))
-                at = m.end()
-        yield "".join(out), starts, ends
+def _unescaped(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The whole text with its escapes decoded, and the start and end of every character; nothing without escapes."""
+    out, starts, ends, at = [], [], [], 0
+    for m in pattern.finditer(text):
+        plain = decode(m[0])
+        out += text[at:m.start()], plain
+        starts += np.arange(at, m.start()), np.full(len(plain), m.start())
+        ends += np.arange(at + 1, m.start() + 1), np.full(len(plain), m.end())
+        at = m.end()
+    if out:
+        rest = np.arange(at, len(text))
+        yield "".join([*out, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
 
 
 def _from_percent(run: str) -> str:
@@ -88,7 +77,7 @@ def _from_base64(run: str) -> str | None:
     return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def layers(text: str) -> Iterator[tuple[str, list[int], list[int], str]]:
+def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray, str]]:
     """Decoded layers found directly in ``text``: their text, where each character starts and ends, and the encoding."""
     if "%" in text:
         yield from ((*found, "url") for found in _unescaped(text, _PERCENT, _from_percent))
@@ -96,7 +85,7 @@ def layers(text: str) -> Iterator[tuple[str, list[int], list[int], str]]:
         yield from ((*found, "unicode") for found in _unescaped(text, _ESCAPE, _from_escape))
     for m in _BASE64.finditer(text):
         if plain := _from_base64(m[0]):
-            yield plain, [m.start()] * len(plain), [m.end()] * len(plain), "base64"
+            yield plain, np.full(len(plain), m.start()), np.full(len(plain), m.end()), "base64"
 
 
 def find(text: str | None) -> list[tuple[str, int, int, str]]:
@@ -104,16 +93,16 @@ def find(text: str | None) -> list[tuple[str, int, int, str]]:
     if not text:
         return []
     found = {(kind, start, end): "" for start, end, kind in scan(text)}
-    seen, work = {text}, [(*layer[:3], layer[3]) for layer in layers(text)]
+    seen, work = {(text, 0, len(text))}, list(layers(text))
     while work:
         layer, starts, ends, path = work.pop()
-        if layer in seen:
+        if not layer or (known := (layer, int(starts[0]), int(ends[-1]))) in seen:
             continue
-        seen.add(layer)
+        seen.add(known)
         for start, end, kind in scan(layer):
-            found.setdefault((kind, starts[start], ends[end - 1]), path)
+            found.setdefault((kind, int(starts[start]), int(ends[end - 1])), path)
         for inner, low, high, name in layers(layer):
-            work.append((inner, [starts[i] for i in low], [ends[i - 1] for i in high], f"{path}>{name}"))
+            work.append((inner, starts[low], ends[high - 1], f"{path}>{name}"))
     order = sorted(found, key=lambda k: (k[1], KINDS.index(k[0]), k[2]))
     return [(*key, found[key]) for key in order]
 
