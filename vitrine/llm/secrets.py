@@ -10,7 +10,6 @@ too.  Each character of a layer knows the stretch of the original text it came f
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import sys
 import zlib
@@ -29,7 +28,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 may go on over several lines; line breaks inside quoted strings are written as backslash and letter.
+_WRAP = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+_WRAP_WIDTH = 60
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{{16,}}(?:{_WRAP.pattern}[A-Za-z0-9+/_-]+)*={{0,2}})")
 
 
 def scan(text: str) -> Iterator[tuple[int, int, str]]:
@@ -64,17 +66,72 @@ def _from_escape(run: str) -> str:
     return chr(int(run[2:], 16))
 
 
-def _from_base64(run: str) -> str | None:
-    """Text behind a base64 run, decompressed if need be; None if it holds no readable text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+def _decompressed(data: memoryview) -> tuple[bytes, int]:
+    """What can be read of compressed data, and how many bytes it took; nothing if the data is not compressed."""
+    if data[:2] != b"\x1f\x8b" and (len(data) < 3 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
+        return b"", 0
+    reader, out, at = zlib.decompressobj(wbits=47), [], 0
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0):
-            data = zlib.decompressobj(wbits=47).decompress(data)
-        text = data.decode("utf-8")
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+        while at < len(data) and not reader.eof:
+            out.append(reader.decompress(data[at:at + 64]))
+            at += 64
+    except zlib.error:
+        pass  # a damaged end does not hide what comes before it
+    return b"".join(out), min(at, len(data)) - len(reader.unused_data)
+
+
+def _readable(data: bytes) -> tuple[str, np.ndarray]:
+    """Data as text, and the byte at which each character starts; a byte that is not UTF-8 becomes one character."""
+    text = data.decode("utf-8", "surrogateescape")
+    if len(text) == len(data):
+        return text, np.arange(len(text) + 1)
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    sizes = 1 + (code >= 0x80).astype(np.int64) + (code >= 0x800) + (code >= 0x10000)
+    sizes[(code >= 0xDC80) & (code <= 0xDCFF)] = 1
+    return text, np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _from_base64(run: str, offset: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Texts behind a base64 run of one or more lines, each character placed on the lines that hold it.
+
+    Four characters make three bytes, so lines that start a multiple of four apart are read together, which needs at
+    most four passes.  Lines shorter than encoders make them may also be texts of their own and are read alone too.
+    """
+    gaps = [m.span() for m in _WRAP.finditer(run)]
+    starts = np.array([0, *(g[1] for g in gaps)])
+    ends = np.array([*(g[0] for g in gaps), len(run)])
+    body = _WRAP.sub("", run).rstrip("=").replace("-", "+").replace("_", "/")
+    firsts = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])  # where each line starts in the body
+    for phase in range(4):
+        lines = np.flatnonzero(firsts % 4 == phase)
+        if not len(lines) or firsts[lines[0]] + 1 >= len(body):
+            continue
+        first = int(firsts[lines[0]])
+        part = body[first:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+
+        def placed(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Lines that hold the bytes from ``low`` up to ``high``."""
+            left = np.searchsorted(firsts, first + low * 4 // 3, "right") - 1
+            right = np.searchsorted(firsts, first + (high * 4 + 2) // 3 - 1, "right") - 1
+            return offset + starts[left], offset + ends[right]
+
+        text, at = _readable(data)
+        yield text, *placed(at[:-1], at[1:])
+        read = 0
+        for line in lines:
+            if (low := (int(firsts[line]) - first) // 4 * 3) >= read:
+                plain, size = _decompressed(memoryview(data)[low:])
+                if plain:
+                    read = low + size
+                    text = _readable(plain)[0]
+                    start, end = placed(np.array([low]), np.array([read]))
+                    yield text, np.full(len(text), start[0]), np.full(len(text), end[0])
+    if gaps:
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            if 16 <= end - start < _WRAP_WIDTH:
+                yield from _from_base64(run[start:end], offset + start)
 
 
 def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray, str]]:
@@ -84,8 +141,7 @@ def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray, str]]:
     if "\\" in text:
         yield from ((*found, "unicode") for found in _unescaped(text, _ESCAPE, _from_escape))
     for m in _BASE64.finditer(text):
-        if plain := _from_base64(m[0]):
-            yield plain, np.full(len(plain), m.start()), np.full(len(plain), m.end()), "base64"
+        yield from ((*found, "base64") for found in _from_base64(m[1], m.start(1)))
 
 
 def find(text: str | None) -> list[tuple[str, int, int, str]]:
