@@ -75,6 +75,20 @@ def test_edited_benchmark_items_are_found_and_clean_documents_are_not(spark):
     assert all(r.doc_id == r.item_id for r in found) and len(found) >= 58
 
 
+def test_items_with_as_many_edits_as_allowed_are_all_found(spark):
+    rng = random.Random(8)
+    items = [(k, " ".join(words(rng, rng.randint(12, 60)))) for k in range(200)]
+    docs = []
+    for k, text in items:
+        item = text.split()
+        for at in rng.sample(range(len(item)), len(item) // 4):
+            item[at] = rng.choice(["", "other", f"{item[at]} more"])
+        docs.append((k, " ".join(words(rng, 50) + item + words(rng, 50))))
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {r.doc_id for r in found if r.doc_id == r.item_id} == set(range(200))
+
+
 def test_quotes_lead_to_the_messages_they_come_from(spark):
     mail = [(1, 0, "Shall we meet?\nAt noon."), (1, 1, "Yes.\n> Shall we meet?\n> At noon."),
             (1, 2, "On Monday Ann wrote:\n> Yes.\n> > Shall we  MEET?\n> > At noon.\nFine, see you."),

@@ -4,8 +4,11 @@ The embedding walks along a text and, at each step, moves on to the next word or
 word decide.  Two texts that differ by a few edits fall back into step after each edit, so a small edit distance
 becomes a small Hamming distance between their walks.  Hash tables then sample a few steps of the walk: windows that
 agree on a sample are candidates.  Two walks with several samples each are repeated over windows that start at every
-word of every document and at several words of every item, which brings the recall close to one.  Each candidate is
-verified by the exact edit distance, in words, between the whole item and the text around the hit.
+word of every document and at several words of every item.
+
+Samples can all miss an item that is short, repetitive or much edited.  So items are also cut into one piece more than
+the edits allowed: one piece is then left as it was, and every place that holds a piece is a candidate too.  Each
+candidate is verified by the exact edit distance, in words, between the whole item and the text around the hit.
 """
 
 from __future__ import annotations
@@ -28,15 +31,30 @@ SAMPLED = 6             # steps in one sample, one from each equal part of the r
 DISTINCT = 5            # different words a sample of an item must hold; fewer would match common phrases
 MAX_EDITS = 0.25        # edits allowed, as a share of the item's words
 SHORTEST = 6            # items of fewer words say nothing
+PIECE = 8               # words of a piece that are compared at most
 ITEMS_AT_ONCE = 20_000  # benchmark items in one index; more are searched in further passes
 WORDS_AT_ONCE = 1 << 20
 _STRIP = 1 << 14
-_FILTER_BITS = 20
+_FILTER_BITS = 22
 _rng = np.random.default_rng(7)
 _SAMPLES = [[[int(_rng.integers(k * n // SAMPLED, (k + 1) * n // SAMPLED)) for k in range(SAMPLED)]
              for _ in range(TABLES)] for _ in range(WALKS) for n in LENGTHS]
 
 
+def words_of(text: str | None) -> np.ndarray:
+    """Hashes of the words of a text."""
+    return hashed_words(text or "")[0]
+
+
+def piece_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """Key of the ``size`` words from each word on; there is none where fewer are left."""
+    count = max(len(words) - size + 1, 0)
+    key = np.full(count, size, dtype=np.uint64)
+    for k in range(size):
+        key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + words[k:k + count])
+    return key
+
+
 def sampled_keys(words: np.ndarray, telling: bool = False) -> Iterator[tuple[int, np.ndarray]]:
     """For every table its number and the key of the window that starts at each word.
 
@@ -63,44 +81,55 @@ def sampled_keys(words: np.ndarray, telling: bool = False) -> Iterator[tuple[int
 
 
 class Index:
-    """Sampled keys of benchmark items."""
+    """Keys of the samples and pieces of benchmark items."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS):
+        self.ids, self.words, self.sizes = [], [], set()
+        keys, numbers, places = [], [], []
+
+        def add(key: np.ndarray, place: np.ndarray) -> None:
+            keys.append(key)
+            numbers.append(np.full(len(key), len(self.ids), dtype=np.int32))
+            places.append(place.astype(np.int32))
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.words, keys, entries = [], [], [], []
         for item_id, text in items:
-            words = hashed_words(text)[0]
+            words = words_of(text)
             if len(words) < SHORTEST:
                 continue
-            number = len(self.ids)
-            self.ids.append(item_id)
-            self.words.append(words)
-            starts = sorted({0, len(words) // 3, 2 * len(words) // 3})
+            starts = np.unique([0, len(words) // 3, 2 * len(words) // 3])
             for table, key in sampled_keys(words, telling=True):
                 reach = LENGTHS[table // TABLES % len(LENGTHS)]
-                for s in starts:
-                    if key[s] and (s == 0 or len(words) - s >= reach // 2):
-                        keys.append(key[s])
-                        entries.append((number, s))
-        order = np.argsort(np.array(keys, dtype=np.uint64))
-        self.keys = np.array(keys, dtype=np.uint64)[order]
-        self.entries = np.array(entries, dtype=np.int64).reshape(-1, 2)[order]
+                fits = (key[starts] != 0) & ((starts == 0) | (len(words) - starts >= reach // 2))
+                add(key[starts[fits]], starts[fits])
+            parts = min(int(max_edits * len(words)) + 1, len(words))
+            bounds = np.arange(parts + 1) * len(words) // parts
+            for low, high in zip(bounds, bounds[1:]):
+                size = min(int(high - low), PIECE)
+                self.sizes.add(size)
+                add(piece_keys(words[low:low + size], size), np.array([low]))
+            self.ids.append(item_id)
+            self.words.append(words)
+        every = np.concatenate([np.zeros(0, dtype=np.uint64), *keys])
+        order = np.argsort(every)
+        self.keys = every[order]
+        self.numbers, self.places = (np.concatenate([np.zeros(0, dtype=np.int32), *x])[order] for x in (numbers, places))
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item number, word at which the item would begin) for a run of document words."""
-        found = []
-        overlap = max(LENGTHS)
+        """Distinct (item number, word at which the item would begin) for a run of document words, in order."""
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        overlap = max(*LENGTHS, PIECE)
         for lo in range(0, len(words), _STRIP):
             strip = words[lo:lo + _STRIP + overlap]
-            for _, key in sampled_keys(strip):
+            for key in (*(k for _, k in sampled_keys(strip)), *(piece_keys(strip, size) for size in self.sizes)):
                 at = np.flatnonzero(self.filter[key[:_STRIP] >> np.uint64(64 - _FILTER_BITS)])
                 first, last = (np.searchsorted(self.keys, key[at], side) for side in ("left", "right"))
-                for a, f, e in zip(at[last > first], first[last > first], last[last > first]):
-                    hits = self.entries[f:e].copy()
-                    hits[:, 1] = lo + a - hits[:, 1]
-                    found.append(hits)
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
+                times = last - first
+                if times.any():
+                    entry = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+                    found.append(np.stack([self.numbers[entry], lo + np.repeat(at, times) - self.places[entry]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -132,7 +161,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     out = None
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        index = documents.sparkSession.sparkContext.broadcast(Index([(r.item, r.text) for r in rows]))
+        index = documents.sparkSession.sparkContext.broadcast(Index([(r.item, r.text) for r in rows], max_edits))
         part = docs.mapInPandas(_searcher(index, doc_id, item_id, max_edits), f"{types}, n_edits int, n_words int")
         out = part if out is None else out.unionByName(part)
     return out.groupBy(f"`{doc_id}`", f"`{item_id}`").agg(F.min("n_edits").alias("n_edits"),
@@ -145,14 +174,20 @@ def _searcher(index, doc_id: str, item_id: str, max_edits: float):
         own, rows = index.value, {}
         ends = np.cumsum([len(p) for p in parts])
         words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
-        for number, start in own.candidates(words) if len(own.ids) else ():
+        hits = own.candidates(words)
+        sizes = np.array([len(w) for w in own.words], dtype=np.int64)[hits[:, 0]]
+        docs = np.searchsorted(ends, np.clip(np.maximum(hits[:, 1], 0) + sizes // 2, 0, len(words) - 1), side="right")
+        # Hits of one item that lie close together in a document are verified at once.
+        apart = (np.diff(hits[:, 0]) != 0) | (np.diff(docs) != 0) | (np.diff(hits[:, 1]) > np.maximum(max_edits * sizes[1:], 1))
+        firsts = np.flatnonzero(np.concatenate([[True], apart])) if len(hits) else np.zeros(0, dtype=np.int64)
+        for first, last in zip(firsts, [*(firsts[1:] - 1), len(hits) - 1]):
+            number, doc = int(hits[first, 0]), int(docs[first])
             item = own.words[number]
             allowed = int(max_edits * len(item))
-            doc = int(np.searchsorted(ends, min(max(start, 0) + len(item) // 2, len(words) - 1), side="right"))
             low, high = ends[doc] - len(parts[doc]), ends[doc]
             if (known := rows.get((doc, number))) is not None and known[2] == 0:
                 continue
-            around = words[max(low, start - allowed):min(high, start + len(item) + allowed)]
+            around = words[max(low, hits[first, 1] - allowed):max(low, min(high, hits[last, 1] + len(item) + allowed))]
             if (~np.isin(item, around)).sum() > allowed:
                 continue  # each word that is missing costs an edit
             found = edits(item, around)
@@ -165,7 +200,7 @@ def _searcher(index, doc_id: str, item_id: str, max_edits: float):
         for batch in batches:
             for i, t in zip(batch["id"], batch["text"]):
                 ids.append(i)
-                parts.append(hashed_words(t)[0] if t else np.zeros(0, dtype=np.uint64))
+                parts.append(words_of(t))
                 held += len(parts[-1])
                 if held >= WORDS_AT_ONCE:
                     yield search(ids, parts)
