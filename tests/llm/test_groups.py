@@ -89,6 +89,18 @@ def test_items_with_as_many_edits_as_allowed_are_all_found(spark):
     assert {r.doc_id for r in found if r.doc_id == r.item_id} == set(range(200))
 
 
+def test_short_and_repetitive_items_are_found(spark):
+    rng = random.Random(9)
+    items = ["Paris", "two words", "one two three four five six", "no no no yes no no no no", "a b " * 20,
+             "\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059"]
+    docs = [" ".join(words(rng, 30)) + f" {t} " + " ".join(words(rng, 30)) for t in items]
+    docs[-1] = "\u3042\u3042" + items[-1] + "\u306d\u3048"
+    docs += ["one two three 4 five six", "two of the words"]
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_edits) for r in found} == {(k, k, 0) for k in range(6)} | {(6, 2, 1)}
+
+
 def test_quotes_lead_to_the_messages_they_come_from(spark):
     mail = [(1, 0, "Shall we meet?\nAt noon."), (1, 1, "Yes.\n> Shall we meet?\n> At noon."),
             (1, 2, "On Monday Ann wrote:\n> Yes.\n> > Shall we  MEET?\n> > At noon.\nFine, see you."),

@@ -13,6 +13,7 @@ candidate is verified by the exact edit distance, in words, between the whole it
 
 from __future__ import annotations
 
+import re
 import sys
 from typing import Iterator
 
@@ -30,12 +31,14 @@ TABLES = 6              # samples per walk and length
 SAMPLED = 6             # steps in one sample, one from each equal part of the reach
 DISTINCT = 5            # different words a sample of an item must hold; fewer would match common phrases
 MAX_EDITS = 0.25        # edits allowed, as a share of the item's words
-SHORTEST = 6            # items of fewer words say nothing
 PIECE = 8               # words of a piece that are compared at most
 ITEMS_AT_ONCE = 20_000  # benchmark items in one index; more are searched in further passes
 WORDS_AT_ONCE = 1 << 20
 _STRIP = 1 << 14
 _FILTER_BITS = 22
+# Characters of scripts written without spaces: each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff])")
 _rng = np.random.default_rng(7)
 _SAMPLES = [[[int(_rng.integers(k * n // SAMPLED, (k + 1) * n // SAMPLED)) for k in range(SAMPLED)]
              for _ in range(TABLES)] for _ in range(WALKS) for n in LENGTHS]
@@ -43,6 +46,8 @@ _SAMPLES = [[[int(_rng.integers(k * n // SAMPLED, (k + 1) * n // SAMPLED)) for k
 
 def words_of(text: str | None) -> np.ndarray:
     """Hashes of the words of a text."""
+    if text and not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", text)
     return hashed_words(text or "")[0]
 
 
@@ -94,7 +99,7 @@ class Index:
 
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < SHORTEST:
+            if not len(words):
                 continue
             starts = np.unique([0, len(words) // 3, 2 * len(words) // 3])
             for table, key in sampled_keys(words, telling=True):
@@ -149,8 +154,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """One row per document and benchmark item found in it: both ids, ``n_edits`` and ``n_words`` of the item.
 
     An item is found where some stretch of the document turns into it by edits of at most ``max_edits`` of its
-    words (letter case and white space do not matter).  NULL or empty texts hold nothing, and items of fewer than
-    ``SHORTEST`` words are not searched.  Repeated items are each reported; repeated document rows give one row.
+    words (letter case and white space do not matter).  NULL or empty texts hold nothing.  An item of a few words is
+    found wherever they are used; ``n_words`` tells such items.  Each character of a script without spaces counts as a
+    word.  Repeated items are each reported; repeated document rows give one row.
     Only the named columns are read.  The benchmark is searched in indexes of at most about ``ITEMS_AT_ONCE`` items,
     so what is shipped to the executors stays bounded however long the benchmark is.
     """
