@@ -114,6 +114,17 @@ def test_quotes_lead_to_the_messages_they_come_from(spark):
     assert order == sorted(order)
 
 
+def test_quotes_of_parts_lead_to_their_messages(spark):
+    # Made-up mail: a quoted line, a reply between quoted paragraphs, new line breaks, and a quote that shares only a greeting.
+    mail = [(0, "Hello Bob,\nthe first draft is ready.\nPlease read it.\n\nShall we meet\non Monday?"),
+            (1, "Hello Bob,\nI was away last week."), (2, "> the first draft is ready.\nGood."),
+            (3, "> Please read it.\nDone.\n> Shall we meet on\n> Monday?\nYes."), (4, "> Hello Bob,\n> I was away last week.\nOh."),
+            (5, "> Hello Bob,\n> this was written somewhere else entirely.\nWhat?")]
+    rows = quotations.reply_ordered(spark.createDataFrame([(1, *m) for m in mail], "conv_id bigint, turn bigint, text string"))
+    assert {r.turn: (r.reply_to, r.n_quotes, r.n_linked) for r in rows.collect()} == {
+        0: (None, 0, 0), 1: (None, 0, 0), 2: (0, 1, 1), 3: (0, 2, 2), 4: (1, 1, 1), 5: (None, 1, 0)}
+
+
 def test_replica_audit_names_exactly_the_damaged_records(spark):
     rows = [(f"a{k % 3}", 40_000 * (k // 3), f"record {k}" if k % 7 else None) for k in range(600)]
     master = spark.createDataFrame(rows, "archive string, offset bigint, record string")

@@ -1,8 +1,10 @@
 """Linking quoted passages to the messages they come from, and conversations in reply order without quotes.
 
-The lines of a message are grouped into passages by how many ``>`` stand before them.  Passages are normalised and
-hashed; a quoted passage is linked to the message of the same conversation that wrote it first.  The latest message
-quoted at the first level is the one replied to.  Everything runs as Spark expressions, groupings and joins.
+The lines of a message are grouped into passages by how many ``>`` stand before them.  Passages, their paragraphs and
+their lines are normalised and hashed, so a quote of a part is recognised as well as one with new line breaks.  Each
+part belongs to the message of the same conversation that wrote it first.  A quoted passage is linked if at least half
+of it was written before, to the message that most of it belongs to.  The latest message quoted at the first level is
+the one replied to.  Everything runs as Spark expressions, groupings and joins.
 """
 
 from __future__ import annotations
@@ -39,10 +41,17 @@ def _passages(text: Column) -> Column:
     return F.when(F.size(lines) > 0, F.transform(F.array(lines), runs)[0]).otherwise(empty)
 
 
-def _digest(body: Column) -> Column:
-    """Hash of a passage that ignores letter case, white space and punctuation; NULL if nothing else is in it."""
-    plain = F.regexp_replace(F.lower(body), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.when(F.trim(plain) != "", F.md5(F.trim(plain)))
+def _parts(body: Column) -> Column:
+    """A passage, its paragraphs and its lines: array<struct<kind, plain>>, without letter case, white space and
+    punctuation; parts with nothing else are left out, and so are kinds that would only repeat the lines."""
+    def of(kind: int, pieces: Column) -> Column:
+        return F.transform(pieces, lambda x: F.struct(
+            F.lit(kind).alias("kind"), F.trim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{M}\p{N}]+", " ")).alias("plain")))
+
+    paragraphs = F.split(body, r"\n\s*\n")
+    several = of(0, F.filter(F.array(body), lambda x: x.contains("\n")))
+    return F.filter(F.concat(several, of(1, F.filter(paragraphs, lambda x: x.contains("\n"))), of(2, F.split(body, "\n"))),
+                    lambda x: x["plain"] != "")
 
 
 def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
@@ -64,12 +73,24 @@ def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str
                               "passages")
     own = F.filter("passages", lambda p: p["level"] == 0)
     cited = F.filter("passages", lambda p: p["level"] > 0)
-    hashed = parsed.select("conv", "turn", F.explode("passages").alias("p")).select(
-        "conv", "turn", "p.level", _digest(F.col("p.body")).alias("digest")).where("digest IS NOT NULL")
+    hashed = (parsed.select("conv", "turn", F.posexplode("passages").alias("passage", "p"))
+              .select("conv", "turn", "passage", "p.level", F.explode(_parts(F.col("p.body"))).alias("x"))
+              .select("conv", "turn", "passage", "level", "x.kind", F.length("x.plain").alias("chars"),
+                      F.xxhash64("x.plain").alias("digest")))
     source = hashed.where("level = 0").groupBy("conv", "digest").agg(F.min("turn").alias("source"))
-    links = (hashed.where("level > 0").join(source, ["conv", "digest"]).where("source < turn")
-             .groupBy("conv", "turn").agg(F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to"),
-                                          F.count("*").alias("n_linked")))
+    shared = hashed.where("level > 0").join(source, ["conv", "digest"], "left").withColumn(
+        "source", F.when(F.col("source") < F.col("turn"), F.col("source")))
+    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("chars")).otherwise(0)).alias(f"chars{k}") for k in range(3)]
+    weighed = shared.groupBy("conv", "turn", "passage", "level", "source").agg(*by_kind)
+    known = [F.sum(F.when(F.col("source").isNotNull(), F.col(f"chars{k}")).otherwise(0)) for k in range(3)]
+    # Of equal weights the earliest message counts.
+    weight = F.struct(F.expr("-(chars0 + chars1 + chars2)").alias("chars"), "source")
+    best = F.min(F.when(F.col("source").isNotNull(), weight))
+    linked = (weighed.groupBy("conv", "turn", "passage", "level")
+              .agg(best["source"].alias("source"), F.greatest(*known).alias("known"), F.sum("chars2").alias("all"))
+              .where("source IS NOT NULL AND 2 * known >= all"))
+    links = linked.groupBy("conv", "turn").agg(F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to"),
+                                               F.count("*").alias("n_linked"))
     links = checkpoint_table(links, "replies")
     result = (parsed.join(links, ["conv", "turn"], "left")
               .join(_chains(links.where("reply_to IS NOT NULL")), ["conv", "turn"], "left"))
