@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def test_merge_by_key_is_idempotent(spark, tmp_path):
     assert sorted(spark.table("merge_t").collect()) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_stopped_run_leaves_a_part_of_its_files(spark, sf0001):
+    location = storage_jobs._stopped_run(spark, "sales", sf0001)
+    names = os.listdir(location.removeprefix("file:"))
+    assert "_SUCCESS" not in names
+    assert 0 < spark.read.parquet(location).count() < silver.FRAMES["sales"](spark, sf0001).count()
+
+
 def test_restart_recovery_report(spark, sf0001):
     rows = jobs.silver_restart_recovery(spark, sf0001).collect()
     assert len(rows) == 3

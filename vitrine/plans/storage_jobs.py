@@ -23,6 +23,7 @@ from vitrine.plans import inventory_reports, sales_reports, silver
 from vitrine.sources import lake, raw
 
 BRONZE_NAMES = {raw.SALES_RAW: "sales_bronze", raw.INVENTORY_RAW: "inventory_bronze", raw.SOCIAL_RAW: "social_bronze"}
+_STOPPED = "run stopped on purpose"
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
@@ -73,8 +74,8 @@ def social_silver_wider_append(spark: SparkSession, raw_dir: str, table: str = "
 def silver_restart_recovery(spark: SparkSession, raw_dir: str, interrupt: bool = True) -> DataFrame:
     """Rerun the three silver jobs after a stopped run and check every raw row is published once.
 
-    The stopped run has written its files but not switched the catalog to them,
-    which keeps the previous version.
+    The stopped run has written some of its files when a late task fails, so
+    the catalog keeps the previous version.
     """
     def recover(which: str) -> DataFrame:
         silver.run_job(spark, which, raw_dir)
@@ -91,11 +92,22 @@ def silver_restart_recovery(spark: SparkSession, raw_dir: str, interrupt: bool =
     return reduce(DataFrame.unionByName, report)
 
 
-def _stopped_run(spark: SparkSession, which: str, raw_dir: str) -> None:
-    """What a run leaves that is stopped between its write and the switch of the catalog: a new version's files."""
+def _stopped_run(spark: SparkSession, which: str, raw_dir: str) -> str:
+    """Write a new version whose last task fails after others have written their files; its folder."""
     name = silver.SILVER_NAMES[which]
     location = lake._new_version(lake.default_table_path(spark, "silver", name))
-    silver.FRAMES[which](spark, raw_dir).write.mode("errorifexists").parquet(location)
+    # With more tasks than run at once, the last one starts when others are done.
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    stop = F.when(F.spark_partition_id() == tasks - 1, F.raise_error(F.lit(_STOPPED)).cast("boolean")).otherwise(True)
+    # Version 2 of the commit algorithm leaves the files of finished tasks in place, as a killed run would.
+    writer = (silver.FRAMES[which](spark, raw_dir).repartition(tasks).where(stop).write.mode("errorifexists")
+              .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
+    try:
+        writer.parquet(location)
+    except Exception as error:
+        if _STOPPED not in str(error):
+            raise
+    return location
 
 
 def _compare(name: str, published: DataFrame, expected: DataFrame, raw_df: DataFrame) -> DataFrame:
