@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (byte_bpe, decontamination, main_text, near_duplicates, personal_data, quality_rules, secrets,
-                         toxicity)
+from vitrine.llm import (byte_bpe, decontamination, infilling, main_text, near_duplicates, personal_data, quality_rules,
+                         resampling, secrets, simhash, toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     judged = quality_rules.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document for a draw of a tenth of them that resembles the benchmark."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group that near fingerprints make."""
+    return simhash.with_groups(read(spark, data_dir, "documents"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and digest of every document's infilling text, and the digest of the text restored from it."""
+    cut = infilling.with_infilling(read(spark, data_dir, "documents").select("doc_id", "text"))
+    form, output = F.col("infilling.form"), F.col("infilling.output")
+    return cut.select("doc_id", "infilling.n", "infilling.form", "infilling.prefix_chars", "infilling.middle_chars",
+                      F.sha2(output, 256).alias("output_sha256"),
+                      F.sha2(infilling.restored(form, output), 256).alias("restored_sha256"))
