@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import components, decontamination, fixity, near_duplicates, quotations
@@ -20,7 +21,10 @@ def changed(rng, base, share):
     return [rng.choice(words(rng, 1)) if rng.random() < share else w for w in base]
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # small blocks make every bucket one that is shared out
+    monkeypatch.setattr(near_duplicates, "SHARE", 2)
     rng, texts = random.Random(5), [None, "", "one two", "One  two", "solo"]
     for _ in range(6):
         base = words(rng, 120)

@@ -21,10 +21,12 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.batches import runs
 from vitrine.llm.components import connected_components
 from vitrine.llm.word_hashes import hashed_words, scramble
 from vitrine.sources.lake import checkpoint_table
@@ -37,6 +39,7 @@ SLACK = 0.18             # more than four standard deviations of the two-bit est
 BINS = 2048              # bins of the fine signature
 FINE_SLACK = 0.065       # almost five standard deviations of the fine estimate at 0.8
 BLOCK = 256              # sketches that one row of the second comparison carries, about
+SHARE = 16               # blocks of a large bucket that one task compares with all others
 _PAIRS_AT_ONCE = 4096
 _SHINGLES_AT_ONCE = 2048
 _random = np.random.default_rng(20_24)
@@ -128,8 +131,7 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     in_buckets = members.join(pivots, "key").select("rep").distinct()
     texts = docs.select(F.col(f"`{doc_id}`").alias("rep"), F.col(f"`{text}`").alias("text"))
     # Whole texts are moved once; those that share a bucket are kept, as full shingle sets.
-    full = checkpoint_table(texts.join(in_buckets.hint("merge"), "rep", "left_semi")
-                            .select("rep", _shingle_sets(words)(F.col("text")).alias("s")).select("rep", "s.*")
+    full = checkpoint_table(_shingle_sets(texts.join(in_buckets.hint("merge"), "rep", "left_semi"), words)
                             .where(F.octet_length("found") > 0), "shingles")
     links = _confirmed(_estimated(stars, sketches, similarity), full, similarity)
     groups = connected_components(links.unionByName(_same_id(usable, classes)))
@@ -150,17 +152,32 @@ def with_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
 def _sketches(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     """id, shingle count n, fingerprint of the shingle set, packed bits and band keys."""
 
-    @F.pandas_udf("struct<n: bigint, fingerprint: binary, bits: array<bigint>, keys: array<bigint>>")
-    def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _small_runs(batches):
             rows = []
             for t in texts:
                 found = shingles(t, words)
                 keys, bits = sketch(found) if len(found) else (None, None)
                 rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bits, keys))
-            yield pd.DataFrame(rows, columns=["n", "fingerprint", "bits", "keys"])
+            n, fingerprint, bits, keys = zip(*rows)
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(n, pa.int64()), pa.array(fingerprint, pa.binary()),
+                                              pa.array(bits, longs), pa.array(keys, longs)],
+                                             ["id", "n", "fingerprint", "bits", "keys"])
+
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    return rows.mapInArrow(sketched, f"id {rows.schema['id'].dataType.simpleString()}, n bigint, fingerprint binary, "
+                                     "bits array<bigint>, keys array<bigint>")
 
-    return docs.select(F.col(f"`{doc_id}`").alias("id"), sketched(F.col(f"`{text}`")).alias("s")).select("id", "s.*")
+
+def _small_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts in runs of about a megabyte, so that neither side of the task holds a whole batch's results."""
+    for batch in batches:
+        at = 0
+        for run in runs(batch.column(1)):
+            yield batch.column(0).slice(at, len(run)), run.cast(pa.large_string()).to_pylist()
+            at += len(run)
 
 
 def _same_id(usable: DataFrame, classes: DataFrame) -> DataFrame:
@@ -179,15 +196,17 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: float) -> Data
             .where(_alike(F.col("n_a"), F.col("n_b"), F.col("bits_a"), F.col("bits_b"), similarity)).select("a", "b"))
 
 
-def _shingle_sets(words: int):
-    """Function from a text column to packed shingle sets and their fine signatures."""
-    @F.pandas_udf("struct<found: binary, fine: binary>")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            sets = [shingles(t, words) for t in texts]
-            yield pd.DataFrame({"found": [s.tobytes() for s in sets], "fine": [fine_signature(s) for s in sets]})
+def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    """Packed shingle sets and their fine signatures for ``texts`` (rep, text)."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for reps, run in _small_runs(batches):
+            sets = [shingles(t, words) for t in run]
+            yield pa.RecordBatch.from_arrays([reps, pa.array([s.tobytes() for s in sets], pa.binary()),
+                                              pa.array([fine_signature(s) for s in sets], pa.binary())],
+                                             ["rep", "found", "fine"])
 
-    return packed
+    return texts.mapInArrow(packed, f"rep {texts.schema['rep'].dataType.simpleString()}, found binary, fine binary")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
@@ -227,9 +246,13 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, s
              .where("n_groups > 1").select("key", "largest", "total", (F.col("total") - F.col("most")).alias("outside")))
     inside = checkpoint_table(held.join(mixed, "key").select("key", "rep", "grp", "largest", "total", "outside"),
                               "mixed")
-    full = inside.join(grouped.select("rep", "n", "bits", "keys"), "rep").join(signatures.select("rep", "fine"), "rep")
-    every = _blocks(full.withColumn("size", F.col("total")), "x")
-    outer = _blocks(full.where("grp != largest").withColumn("size", F.col("outside")), "y")
+    full = (inside.join(grouped.select("rep", "n", "bits", "keys"), "rep").join(signatures.select("rep", "fine"), "rep")
+            .withColumn("shares", F.ceil(F.col("total") / (BLOCK * SHARE))))
+    every = (_blocks(full.withColumn("size", F.col("total")), "x")
+             .withColumn("share", F.pmod(F.col("part"), F.col("shares"))))
+    # A large bucket is shared out: each share of its blocks meets a copy of all the others in a task of its own.
+    outer = (_blocks(full.where("grp != largest").withColumn("size", F.col("outside")), "y")
+             .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))))
 
     @F.pandas_udf("struct<a: array<bigint>, b: array<bigint>>")
     def matches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -238,7 +261,7 @@ def _across_groups(members: DataFrame, pivots: DataFrame, sketches: DataFrame, s
                      for key, largest, *block in zip(*columns)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
-    pairs = every.join(outer, ["key", "largest"]).select(
+    pairs = every.join(outer, ["key", "largest", "share"]).select(
         matches("key", "largest", *[f"{side}.{c}" for side in "xy" for c in _SKETCH]).alias("m"))
     return (pairs.select(F.explode(F.arrays_zip("m.a", "m.b")).alias("p"))
             .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")))
@@ -250,9 +273,9 @@ _SKETCH = ("rep", "grp", "n", "fine", "bits", "keys")
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
     """Sketches of each bucket (``key``, holding ``size`` rows) packed into blocks of about ``BLOCK`` rows."""
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / BLOCK)).alias("part")
-    packed = rows.groupBy("key", "largest", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
+    packed = rows.groupBy("key", "largest", "shares", part).agg(F.collect_list(F.struct(*_SKETCH)).alias("all"))
     columns = [F.flatten(f"all.{c}") if c in ("bits", "keys") else F.col(f"all.{c}") for c in _SKETCH]
-    return packed.select("key", "largest", F.struct(*[x.alias(c) for x, c in zip(columns, _SKETCH)]).alias(name))
+    return packed.select("key", "largest", "shares", "part", F.struct(*[x.alias(c) for x, c in zip(columns, _SKETCH)]).alias(name))
 
 
 def _matching(key: int, largest: int, one: tuple, two: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:

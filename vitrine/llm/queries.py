@@ -43,10 +43,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxic_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, without the held-out fifth; a document labelled twice counts as toxic if
-    either label says so."""
-    known = (labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    """A bounded sample of texts with their toxicity label, without the held-out fifth."""
+    return toxicity.labelled_sample(documents, labels.where(~held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.sources.lake import checkpoint_table
+
 SAMPLE_DOCS = 6_000     # labelled documents per class that training reads at most (in expectation)
 LANDMARKS = 224         # words that tell toxic from clean
 BACKGROUND = 32         # frequent words that do not
@@ -182,6 +184,23 @@ def _landmarks(sample: DataFrame, toxic_docs: int, clean_docs: int) -> tuple[lis
     return [r.word for r in telling.collect()], [r.word for r in common.collect()]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_DOCS, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """Texts and labels (text, toxic 0/1) of at most ``per_class`` documents of each class, stored for repeated reading.
+
+    The documents are chosen on ids alone, by a hash, among those that have a label in ``labels`` (the same id column,
+    toxic); only the texts of the chosen ones are moved.  A document labelled twice is toxic if either label says so.
+    """
+    known = (labels.where(F.col("toxic").isNotNull()).groupBy(F.col(f"`{doc_id}`").alias("id"))
+             .agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+             .join(docs.select(F.col(f"`{doc_id}`").alias("id")), "id", "left_semi"))
+    chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
+    ids = checkpoint_table(chosen[0].unionByName(chosen[1]), "labelled_ids")
+    texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    # Never more than twice ``per_class`` ids, so every task can hold them.
+    return checkpoint_table(texts.join(F.broadcast(ids), "id").select("text", "toxic"), "labelled_texts")
+
+
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit the model on ``labelled`` (columns text, toxic 0/1).
 
