@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["vendas_bronze", "estoques_bronze", "redes_sociais_bronze", "produtos", "estados"]
+RAW_TABLES = ["vendas_bronze", "estoques_bronze", "redes_sociais_bronze", "produtos", "estados",
+              "catalogo_vigencia"]
 
 
 def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,8 +18,8 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import (cross_reports, estimates, inventory_reports, models, quality_reports, sales_reports,
-                           silver, social_reports, steps, storage_jobs)
+from vitrine.plans import (cross_reports, estimates, inventory_reports, lake_jobs, models, quality_reports, sales_reports,
+                           silver, social_reports, steps, storage_jobs, version_jobs)
 from vitrine.sources import lake, raw
 from vitrine.streaming import jobs as streams
 
@@ -101,6 +101,21 @@ def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return storage_jobs.sales_quarantine(spark, raw_dir)
 
 
+def retail_lake_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land, clean, check and summarise the lake in one run; the published monthly product table."""
+    return lake_jobs.retail_lake_refresh(spark, raw_dir)
+
+
+def published_reports_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the standing reports from the published silver tables; all their numbers as one table."""
+    return lake_jobs.published_reports_refresh(spark, raw_dir)
+
+
+def silver_version_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row changes between two published versions of the sales table."""
+    return version_jobs.silver_version_changes(spark, raw_dir)
+
+
 # ---------------------------------------------------------------- flagship and social reports
 
 def rating_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -304,6 +319,12 @@ def unknown_products(spark, raw_dir):
     return sales_reports.unknown_products(raw.read_raw(spark, raw_dir, raw.SALES_RAW), _products(spark, raw_dir))
 
 
+def sales_category_on_day(spark, raw_dir):
+    """Every sale with the category its product had on the day of the sale."""
+    return sales_reports.category_on_day(raw.read_raw(spark, raw_dir, raw.SALES_RAW),
+                                         raw.read_raw(spark, raw_dir, raw.CATEGORY_PERIODS))
+
+
 # ---------------------------------------------------------------- inventory reports
 
 def latest_stock_per_product(spark, raw_dir):
@@ -463,6 +484,11 @@ def social_bronze_tail(spark, raw_dir):
     return quality_reports.bronze_tail(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW), "ID_social")
 
 
+def monthly_drift_alerts(spark, raw_dir):
+    """Silver columns whose values are spread differently than in the month before."""
+    return quality_reports.monthly_drift_alerts(_silver_tables(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def approx_customers_by_state(spark, raw_dir):
@@ -502,7 +528,8 @@ def product_recommendations(spark, raw_dir):
 
 def rating_from_comment_model(spark, raw_dir):
     """Ratings predicted from marker-free comment text for held-out and unlabelled posts."""
-    predictions, _ = models.rating_predictions_with_accuracy(_social(spark, raw_dir))
+    predictions, _ = models.rating_predictions_with_accuracy(
+        models.rated_comments(raw.read_raw(spark, raw_dir, raw.SOCIAL_RAW)))
     return predictions
 
 

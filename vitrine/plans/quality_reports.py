@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import kernels
 from vitrine.operators import mapping
 from vitrine.operators import quality as Q
+from vitrine.operators.drift import monthly_drift
 from vitrine.plans import silver
 from vitrine.sources import raw
 
@@ -229,3 +230,15 @@ def sales_quality_ruleset(sales: DataFrame, products: DataFrame, states: DataFra
         Q.values_in(15, "avaliacao", ["2", "3", "4", "5"], threshold=0.94),
         Q.stddev_between(16, "avaliacao", 1.13, 1.24),
     ])
+
+
+# Columns of each silver table whose spread is watched.
+WATCHED = {"sales_silver": ["preco_unitario", "quantidade", "idade_cliente", "avaliacao"],
+           "inventory_silver": ["quantidade_em_estoque", "quantidade_novos_produtos", "quantidade_vendida"],
+           "social_silver": ["influencia_autor", "avaliacao"]}
+
+
+def monthly_drift_alerts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Months in which a watched column's values are spread differently than in the month before."""
+    return reduce(DataFrame.unionByName, [monthly_drift(tables[name], "data", columns).select(F.lit(name).alias("table_name"), "*")
+                                          for name, columns in WATCHED.items()])

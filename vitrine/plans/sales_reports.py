@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.cleaning import revenue
+from vitrine.functions.cleaning import date_from_parts, revenue
 from vitrine.functions.text import nfc
 from vitrine.operators.aggregates import one_per_key, share, top_k
+from vitrine.operators.validity import attach_valid_on
 from vitrine.sources import lake
 
 
@@ -350,3 +351,16 @@ def customer_master(silver: DataFrame) -> DataFrame:
         best.append((top["number"] if c == "idade_cliente" else top["text"]).alias(c))
         several.append(F.when(F.count_if(here) > 1, F.lit(c)))
     return counted.groupBy("id_cliente").agg(*best, F.array_sort(F.array_compact(F.array(*several))).alias("conflicting"))
+
+
+def category_on_day(raw_sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """One row per sale with the category its product had on that day, from a catalogue that changes over time.
+
+    ``categoria_produto`` is the recorded category, filled from the catalogue only where it is NULL.
+    """
+    s = one_per_key(raw_sales.select(F.col("ID_venda").alias("id_venda"), date_from_parts("Ano", "Mes", "Dia").alias("data"),
+                                     F.col("ID_produto").alias("id_produto"), "Categoria_produto"), "id_venda")
+    dated = attach_valid_on(s, "id_produto", "data", periods, "ID_produto", "Inicio", "Fim", "ID_vigencia",
+                            "Categoria_produto", "categoria_na_data")
+    return dated.select("id_venda", "data", "id_produto", "categoria_na_data",
+                        F.coalesce("Categoria_produto", "categoria_na_data").alias("categoria_produto"))

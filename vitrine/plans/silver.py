@@ -174,6 +174,19 @@ def run_job(spark: SparkSession, which: str, raw_dir: str, table: str | None = N
         spark.sparkContext.setJobDescription(None)
 
 
+def run_catalog_job(spark: SparkSession, which: str, source: str, states: DataFrame, products: DataFrame,
+                    table: str | None = None, path: str | None = None) -> DataFrame:
+    """Run one silver job on the catalog table ``source`` instead of a raw file, and return the published table.
+
+    ``states`` and ``products`` are the lookups of the sales job; the other jobs do not read them.
+    """
+    table = table or SILVER_NAMES[which]
+    bronze = spark.table(source)
+    cleaned = {"sales": lambda: clean_sales(bronze, states, products), "inventory": lambda: clean_inventory(bronze),
+               "social": lambda: clean_social(bronze)}[which]()
+    return lake.publish(cleaned, table, path or lake.default_table_path(spark, "silver", table))
+
+
 def run_job_with_checks(spark: SparkSession, which: str, raw_dir: str, rules, table: str | None = None,
                         path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Run one silver job and evaluate quality ``rules`` in the same pass as its write.

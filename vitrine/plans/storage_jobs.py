@@ -189,10 +189,7 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
     parts = list(partitions)
     # The batch is read several times below, so it is computed once and stored.
     b = lake.checkpoint_table(one_per_key(batch, key).withColumns(partitions), "merge_batch")
-    data_cols = [c for c in b.columns if c not in parts]
     current = _view_version(spark, name)
-    version = lake._new_version(path)
-    version_table = f"{name}_v{version.rsplit('/v', 1)[1].split('_')[0]}"
     if current is None:
         kept: dict[tuple, str] = {}
         rows = b
@@ -206,6 +203,18 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
                       .join(b.select(key), key, "left_anti")
         rows = old_rows.select(*b.columns).unionByName(b)
         kept = {k: v for k, v in _view_locations(spark, name).items() if k not in touched}
+    return publish_partitions(spark, name, path, rows, parts, kept)
+
+
+def publish_partitions(spark: SparkSession, name: str, path: str, rows: DataFrame, parts: list[str],
+                       kept: dict[tuple, str], properties: dict[str, str] | None = None) -> DataFrame:
+    """Switch view ``name`` to a new version made of the partitions in ``rows`` and the folders in ``kept``.
+
+    Partition columns are whole numbers and do not show in the view; ``properties`` are stored with it.
+    """
+    version = lake._new_version(path)
+    version_table = f"{name}_v{version.rsplit('/v', 1)[1].split('_')[0]}"
+    data_cols = [c for c in rows.columns if c not in parts]
     # Rebalance by the partition columns: few files per partition, and adaptive execution splits a large one.
     rows = rows.hint("rebalance", *parts)
     rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(*parts).parquet(version)
@@ -224,18 +233,19 @@ def merge_by_key_partitioned(spark: SparkSession, name: str, path: str, batch: D
                          for values, loc in kept.items())
         spark.sql(f"ALTER TABLE {version_table} ADD {specs}")
     locations = {"/".join(str(v) for v in k): loc for k, loc in {**kept, **written}.items()}
-    return _switch_view(spark, name, version_table, data_cols, json.dumps(locations))
+    return _switch_view(spark, name, version_table, data_cols, json.dumps(locations), properties)
 
 
 def _switch_view(spark: SparkSession, name: str, version_table: str, columns: list[str],
-                 locations: str = "{}") -> DataFrame:
+                 locations: str = "{}", properties: dict[str, str] | None = None) -> DataFrame:
     """Point view ``name`` at ``columns`` of a version table by one catalog statement."""
     if lake.table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
         spark.sql(f"DROP TABLE {name}")  # published as a plain table before; a view cannot replace it in one step
     quoted = locations.replace("'", "\\'")
     select = ", ".join(f"`{c}`" for c in columns)
+    more = "".join(f", '{k}' = '{v}'" for k, v in (properties or {}).items())
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('vitrine.version_table' = '{version_table}', "
-              f"'vitrine.partition_locations' = '{quoted}') AS SELECT {select} FROM {version_table}")
+              f"'vitrine.partition_locations' = '{quoted}'{more}) AS SELECT {select} FROM {version_table}")
     return spark.table(name)
 
 

@@ -16,6 +16,7 @@ INVENTORY_RAW = "estoques_bronze"
 SOCIAL_RAW = "redes_sociais_bronze"
 PRODUCTS = "produtos"
 STATES = "estados"
+CATEGORY_PERIODS = "catalogo_vigencia"
 
 
 def _schema(spec: str) -> T.StructType:
