@@ -116,6 +116,11 @@ def silver_version_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return version_jobs.silver_version_changes(spark, raw_dir)
 
 
+def incremental_quality_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quality metrics of the sales table, kept up to date from each yearly batch alone."""
+    return version_jobs.incremental_quality_metrics(spark, raw_dir)
+
+
 # ---------------------------------------------------------------- flagship and social reports
 
 def rating_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -325,6 +330,11 @@ def sales_category_on_day(spark, raw_dir):
                                          raw.read_raw(spark, raw_dir, raw.CATEGORY_PERIODS))
 
 
+def duplicate_customers(spark, raw_dir):
+    """Customer accounts that probably belong to one person whose name is spelt slightly differently."""
+    return sales_reports.duplicate_customers(sales_reports.customer_master(_sales(spark, raw_dir)))
+
+
 # ---------------------------------------------------------------- inventory reports
 
 def latest_stock_per_product(spark, raw_dir):
@@ -489,6 +499,11 @@ def monthly_drift_alerts(spark, raw_dir):
     return quality_reports.monthly_drift_alerts(_silver_tables(spark, raw_dir))
 
 
+def column_dependencies(spark, raw_dir):
+    """Silver columns that decide another column, to suggest consistency rules."""
+    return quality_reports.column_dependencies(_silver_tables(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def approx_customers_by_state(spark, raw_dir):

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import kernels
 from vitrine.operators import mapping
 from vitrine.operators import quality as Q
+from vitrine.operators.dependencies import dependencies
 from vitrine.operators.drift import monthly_drift
 from vitrine.plans import silver
 from vitrine.sources import raw
@@ -168,15 +168,18 @@ def mapping_validation(spark: SparkSession, raw_schemas: dict) -> DataFrame:
 def bronze_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """Rows whose key is among the ``n`` greatest distinct keys, exact repeats shown once, key ascending.
 
-    Each task keeps only its ``n`` greatest distinct keys, so at most n keys per
-    partition reach the final top-n; the chosen keys are then broadcast (n
-    values) to select their rows, and identical copies are merged map-side.
+    The greatest keys are taken a few at a time until ``n`` different ones are found, which is one pass over the key
+    column unless they are repeated many times.  Their rows are then selected with a filter that reaches the scan.
     """
-    schema = df.select(key).schema
-    local = df.select(key).mapInPandas(kernels.top_distinct(key, n), schema)
-    keys = local.distinct().orderBy(F.desc(key)).limit(n)
-    rows = df.join(F.broadcast(keys), key, "left_semi").distinct()
-    return rows.orderBy(F.asc(key), *[F.asc_nulls_first(c) for c in df.columns if c != key])
+    keys: list = []
+    below = df.select(key).where(F.col(key).isNotNull())
+    while len(keys) < n:
+        head = below.where(F.col(key) < keys[-1]) if keys else below
+        found = sorted({r[0] for r in head.orderBy(F.desc(key)).limit(8 * n).collect()}, reverse=True)
+        if not found:
+            break
+        keys += found[:n - len(keys)]
+    return df.where(F.col(key).isin(keys)).distinct().orderBy(F.asc(key), *[F.asc_nulls_first(c) for c in df.columns if c != key])
 
 
 def preview(df: DataFrame, n: int = 10, key: str | None = None) -> DataFrame:
@@ -242,3 +245,8 @@ def monthly_drift_alerts(tables: dict[str, DataFrame]) -> DataFrame:
     """Months in which a watched column's values are spread differently than in the month before."""
     return reduce(DataFrame.unionByName, [monthly_drift(tables[name], "data", columns).select(F.lit(name).alias("table_name"), "*")
                                           for name, columns in WATCHED.items()])
+
+
+def column_dependencies(tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns of each table that decide another column in at least 95 % of the rows."""
+    return reduce(DataFrame.unionByName, [dependencies(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()])

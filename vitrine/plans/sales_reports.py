@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import date_from_parts, revenue
-from vitrine.functions.text import nfc
+from vitrine.functions.text import folded, nfc
 from vitrine.operators.aggregates import one_per_key, share, top_k
+from vitrine.operators.similar_text import similar_pairs
 from vitrine.operators.validity import attach_valid_on
 from vitrine.sources import lake
 
@@ -364,3 +365,22 @@ def category_on_day(raw_sales: DataFrame, periods: DataFrame) -> DataFrame:
                             "Categoria_produto", "categoria_na_data")
     return dated.select("id_venda", "data", "id_produto", "categoria_na_data",
                         F.coalesce("Categoria_produto", "categoria_na_data").alias("categoria_produto"))
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Pairs of customers of equal gender and state whose names are at most two edits apart.
+
+    Names count in lower case and composed form with single spaces.  Customers of one name are one entry of the
+    search, so a common name is compared once.
+    """
+    name = F.trim(F.regexp_replace(folded("nome_cliente"), r"[\s\p{Z}]+", " ")).alias("name")
+    block = ["genero_cliente", "uf_cliente"]
+    who = lake.checkpoint_table(customers.where("nome_cliente IS NOT NULL AND genero_cliente IS NOT NULL AND uf_cliente IS NOT NULL")
+                                .select("id_cliente", *block, name), "customer_names")
+    names = who.select(*block, "name").distinct()
+    near = similar_pairs(names, "name", block).unionByName(
+        names.select(*block, F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0).alias("edits")))
+    one, two = (who.select(F.col("id_cliente").alias(i), *block, F.col("name").alias(n)) for i, n in (("i", "a"), ("j", "b")))
+    pairs = near.join(one, [*block, "a"]).join(two, [*block, "b"]).where((F.col("a") != F.col("b")) | (F.col("i") < F.col("j")))
+    return pairs.select(F.least("i", "j").alias("id_cliente"), F.greatest("i", "j").alias("id_duplicado"),
+                        F.col("edits").cast("int").alias("edits"))

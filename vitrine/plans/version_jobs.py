@@ -1,10 +1,13 @@
-"""Jobs on versions of published tables: what changed from one to the next."""
+"""Jobs that follow the sales table over time: row changes between versions, metrics kept up to date per batch."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import running_metrics
 from vitrine.operators.aggregates import one_per_key
 from vitrine.operators.changes import apply_changes, row_changes
 from vitrine.plans import sales_reports, silver
@@ -45,3 +48,17 @@ def silver_version_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake.publish(silver.clean_sales(bronze, states, products), VERSIONED_SALES, path)
     changes = publish_with_changes(spark, repaired_sales(bronze, states, products), VERSIONED_SALES, path)
     return changes.select("id_venda", "change", "copies", "uf_cliente")
+
+
+def incremental_quality_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quality metrics of sales silver, built up year by year; the last year is delivered twice and counts once."""
+    bronze, states, products = (raw.read_raw(spark, raw_dir, t) for t in (raw.SALES_RAW, raw.STATES, raw.PRODUCTS))
+    years = sorted((r[0] for r in bronze.select("Ano").distinct().collect()), key=lambda y: (y is None, y))
+    state = f"sales_metrics_{uuid.uuid4().hex[:8]}"  # every run starts without state
+    path = lake.default_table_path(spark, "silver", state)
+    for year in years + years[-1:]:
+        batch = bronze.where(F.col("Ano").eqNullSafe(F.lit(year)))
+        running_metrics.add_batch(spark, silver.clean_sales(batch, states, products), f"year {year}", state, path)
+    if not years:
+        running_metrics.add_batch(spark, silver.clean_sales(bronze, states, products), "no rows", state, path)
+    return running_metrics.metrics(spark.table(state))
