@@ -21,20 +21,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is not text, and those that are never part of an article.
-_RAW = frozenset("script style noscript template textarea title iframe object svg math canvas".split())
+_RAW = frozenset("script style noscript template textarea title iframe object svg annotation canvas".split())
+_TO_THE_END = frozenset("script style noscript textarea title iframe".split())  # without an end tag they take the rest of the page
 _BOILERPLATE = frozenset("nav footer aside form button select dialog menu".split())
 _BOILERPLATE_NAMES = frozenset((
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert "
     "popup modal overlay sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer header masthead "
-    "comment comments respond disqus replies related recommended share sharing social newsletter subscribe signup login "
+    "comment comments commentlist topnav subnav sidenav respond disqus replies related recommended share sharing social newsletter subscribe signup login "
     "search complementary contentinfo dialog").split())
 # Words that may stand beside such a name: "site-footer" is a footer, "no-sidebar" is not a sidebar.
 _BESIDE_NAMES = frozenset((
     "site page main top bottom left right primary secondary bar links list item items box block area section widget widgets "
+    "user users reader readers google slot unit policy "
     "container wrapper wrap post posts article articles story stories buttons icons form thread text").split())
+_COMMENT_NAMES = frozenset("comment comments reply replies respond".split())  # an article of such a name is a comment
+_THREAD_NAMES = frozenset("discussion discussions".split())  # inside an article they name one of its sections
 _BLOCKS = frozenset((
     "html body address article blockquote center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul caption").split()) | _BOILERPLATE
@@ -46,12 +50,12 @@ _ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"
 _NO_PARAGRAPH = _BLOCKS - frozenset("html body td th li dd dt caption".split())
 
 
-def _named_boilerplate(attributes: str) -> bool:
-    """Whether a whole class name, id or role says that the element is no part of an article."""
+def _named(attributes: str, names: frozenset[str]) -> bool:
+    """Whether a whole class name, id or role says that the element is one of ``names``."""
     for m in _NAMES.finditer(attributes):
         for name in (m[1] or m[2] or m[3] or "").lower().split():
             words = set(re.findall(r"[a-z]+", name))
-            if words & _BOILERPLATE_NAMES and words <= _BOILERPLATE_NAMES | _BESIDE_NAMES:
+            if words & names and words <= names | _BOILERPLATE_NAMES | _BESIDE_NAMES:
                 return True
     return False
 
@@ -77,8 +81,9 @@ class _Page:
                 links -= name == "a" and links > 0
                 self._close(name)
             elif name in _RAW:
-                end = re.compile(rf"</{name}\s*>", re.I).search(source, at)
-                at = end.end() if end else size
+                closed = name == "svg" and mark[3].endswith("/")
+                end = None if closed else re.compile(rf"</{name}\s*>", re.I).search(source, at)
+                at = end.end() if end else size if name in _TO_THE_END else at
             else:
                 links = 1 if name == "a" else links
                 self._open(name, mark[3])
@@ -110,8 +115,9 @@ class _Page:
             return
         above, node = self.stack[-1], len(self.parent)
         within = any(self.tag[n] in ("article", "main") for n in self.stack)
-        out = (name in _BOILERPLATE or (name == "header" and not within)
-               or (name not in ("article", "main") and _named_boilerplate(attributes)))
+        names = (_COMMENT_NAMES if name == "article" else frozenset() if name == "main" else _BOILERPLATE_NAMES if within
+                 else _BOILERPLATE_NAMES | _THREAD_NAMES)
+        out = name in _BOILERPLATE or (name == "header" and not within) or _named(attributes, names)
         for column, value in ((self.parent, above), (self.tag, name), (self.skipped, out), (self.chars, 0), (self.tags, 1),
                               (self.link_chars, 0), (self.link_tags, 0)):
             column.append(value)
