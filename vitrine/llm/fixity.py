@@ -44,7 +44,8 @@ def audit(master: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two sets of archives (columns archive, offset, record).
 
     One row per differing offset: ``archive``, ``offset``, ``problem`` (changed, missing or extra in the replica) and
-    both hashes.  An offset held by several equal rows counts once.  Rows without archive or offset cannot be placed
+    both hashes.  Of several different records at one offset only those that one side lacks are named, joined by commas;
+    equal ones count once.  Rows without archive or offset cannot be placed
     and are left out.  Equal or empty inputs give an empty result.
     """
     sides = [checkpoint_table(record_hashes(x).where("archive IS NOT NULL AND offset IS NOT NULL").distinct(), "records")
@@ -63,8 +64,12 @@ def audit(master: DataFrame, replica: DataFrame) -> DataFrame:
                         .join(open_, ["archive", "above"], "left_semi").drop("above") for x in (one, two))
         differing = one.join(two, ["archive", "node"], "full").where("NOT (h1 <=> h2)")
         open_ = checkpoint_table(differing.select("archive", F.col("node").alias("above")), "branches")
-    one, two = (x.withColumn("above", F.expr(f"offset div {RANGE_BYTES}")).join(open_, ["archive", "above"], "left_semi")
-                .select("archive", "offset", F.col("hash").alias(name)) for x, name in zip(sides, ("master_hash", "replica_hash")))
+    here = [x.withColumn("above", F.expr(f"offset div {RANGE_BYTES}")).join(open_, ["archive", "above"], "left_semi")
+            .select("archive", "offset", "hash", F.lit(k).alias("side")) for k, x in enumerate(sides)]
+    # Several records can share an offset, so those that both replicas hold are taken off before the rest is compared.
+    alone = here[0].unionByName(here[1]).groupBy("archive", "offset", "hash").agg(F.min("side").alias("side"), F.count("*").alias("n"))
+    hashes = [F.array_join(F.array_sort(F.collect_list(F.when(F.col("side") == k, F.col("hash")))), ",") for k in (0, 1)]
+    found = (alone.where("n = 1").groupBy("archive", "offset")
+             .agg(F.nullif(hashes[0], F.lit("")).alias("master_hash"), F.nullif(hashes[1], F.lit("")).alias("replica_hash")))
     problem = F.when(F.col("replica_hash").isNull(), "missing").when(F.col("master_hash").isNull(), "extra").otherwise("changed")
-    return (one.join(two, ["archive", "offset"], "full").where("NOT (master_hash <=> replica_hash)")
-            .select("archive", "offset", problem.alias("problem"), "master_hash", "replica_hash"))
+    return found.select("archive", "offset", problem.alias("problem"), "master_hash", "replica_hash")
