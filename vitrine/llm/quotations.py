@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.sources.lake import checkpoint_table
 
-_MARKS = r"^[\x20\t]*(?:>[\x20\t]*)+"
+_MARKS = r"^[\x20\t]*+(?:>[\x20\t]*+)++"  # possessive: thousands of marks in a row need no stack
 _INTRODUCTION = r"(?i)^\s*(?:on|am|le|el)\b.*(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
 
 
