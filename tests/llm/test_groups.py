@@ -138,3 +138,16 @@ def test_replica_audit_names_exactly_the_damaged_records(spark):
     assert found == {rows[77][:2]: "changed", rows[300][:2]: "missing", ("a9", 5): "extra"}
     assert fixity.audit(master, master).count() == 0
     assert fixity.audit(master.where(F.lit(False)), master.where(F.lit(False))).count() == 0
+
+
+def test_replica_audit_compares_all_records_of_an_offset(spark):
+    # Made-up archives: two records share offset 0; damage elsewhere in the same range must not touch them.
+    rows = [("a", 0, "one"), ("a", 0, "two"), ("a", 50, "three"), ("a", 60, "x"), ("a", 60, "y")]
+    master = spark.createDataFrame(rows, "archive string, offset bigint, record string")
+    replica = spark.createDataFrame(rows[:2] + [("a", 50, "damaged"), ("a", 60, "x")], master.schema)
+    assert {(r.offset, r.problem) for r in fixity.audit(master, replica).collect()} == {(50, "changed"), (60, "missing")}
+
+
+def test_thousands_of_quote_marks_in_a_line(spark):
+    mail = spark.createDataFrame([(1, 0, "hello there"), (1, 1, ">" * 20_000 + " hello there\nyes")], "conv_id bigint, turn bigint, text string")
+    assert [(r.turn, r.reply_to, r.body) for r in quotations.reply_ordered(mail).collect()] == [(0, None, "hello there"), (1, None, "yes")]

@@ -22,8 +22,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Java patterns; possessive repeats and the look-behind keep long runs linear without changing any match.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    # Only runs of twelve digits or more, from their first digit on; shorter ones are no cards.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])(?=[0-9](?:[\x20-]?+[0-9]){11})[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
