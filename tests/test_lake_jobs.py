@@ -13,7 +13,7 @@ from tests.compare import diff, duckdb_rows
 from vitrine import jobs, oracles
 from vitrine.operators.changes import apply_changes, row_changes
 from vitrine.operators.drift import monthly_drift
-from vitrine.plans import arrivals, lake_jobs, models
+from vitrine.plans import arrivals, lake_jobs, models, star_schema
 from vitrine.sources import lake
 
 
@@ -97,3 +97,22 @@ def test_rating_model_reads_comments_as_written(spark):
     bronze = spark.createDataFrame(rows, "ID_social bigint, Comentario string")
     texts = {r.id_social: " ".join(r.text.split()) for r in models.rating_model_inputs(models.rated_comments(bronze)).collect()}
     assert texts == {1: "Chegou em 3 dias.", 2: "bom, 2 anos de uso", 3: "Sem nota alguma"}
+
+
+def test_dimension_keys_stay_when_members_are_added(spark):
+    members = spark.createDataFrame([(k, f"n{k}") for k in (5, 3, 9)], "code int, name string")
+    keys = lambda df: {r.code: r.chave for r in df.collect()}
+    first = keys(star_schema.publish_dimension(members, "code", "dim_test"))
+    assert sorted(first.values()) == [0, 1, 2, 3] and first[None] == 0
+    more = members.union(spark.createDataFrame([(1, "new"), (None, "lost")], members.schema))
+    second = keys(star_schema.publish_dimension(more, "code", "dim_test"))
+    assert {k: second[k] for k in first} == first and second[1] == 4 and len(second) == 5
+
+
+def test_readers_always_find_a_partitioned_table(spark, tmp_path, monkeypatch):
+    rows = lambda *more: spark.range(6).selectExpr("id", "CAST(id % 3 AS int) AS part", *more)
+    lake.publish(rows(), "parted_t", str(tmp_path), partition_by=["part"])
+    monkeypatch.setattr(lake, "_drop", lambda *_: pytest.fail("the table was taken away"))
+    again = lake.publish(rows("'x' AS extra"), "parted_t", str(tmp_path), partition_by=["part"])
+    assert again.columns == ["id", "extra", "part"] and again.count() == 6
+    assert all("part=1" in f for f in again.where("part = 1").inputFiles())

@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import (cross_reports, estimates, inventory_reports, lake_jobs, models, quality_reports, sales_reports,
-                           silver, social_reports, steps, storage_jobs, version_jobs)
+                           silver, social_reports, star_schema, steps, storage_jobs, version_jobs)
 from vitrine.sources import lake, raw
 from vitrine.streaming import jobs as streams
 
@@ -116,6 +116,12 @@ def silver_version_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return version_jobs.silver_version_changes(spark, raw_dir)
 
 
+def sales_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The published sales table as facts with customer, product and date dimensions, joined back for reading."""
+    sales_silver(spark, raw_dir)
+    return star_schema.sales_star_schema(spark, _products(spark, raw_dir))
+
+
 def incremental_quality_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quality metrics of the sales table, kept up to date from each yearly batch alone."""
     return version_jobs.incremental_quality_metrics(spark, raw_dir)

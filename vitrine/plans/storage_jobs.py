@@ -328,15 +328,6 @@ def sales_quarantine(spark: SparkSession, raw_dir: str, usable_table: str = "sal
     tagged.withColumn("held", F.size("reasons") > 0).hint("rebalance", "held") \
           .write.mode("errorifexists").option("compression", "snappy").partitionBy("held").parquet(location)
     usable_schema = T.StructType([tagged.schema[c] for c in columns])
-    _register_folder(spark, usable_table, f"{location}/held=false", usable_schema)
-    held = _register_folder(spark, quarantine_table, f"{location}/held=true", tagged.schema)
+    lake.register(spark, usable_table, f"{location}/held=false", usable_schema)
+    held = lake.register(spark, quarantine_table, f"{location}/held=true", tagged.schema)
     return held.select("id_venda", "reasons")
-
-
-def _register_folder(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
-    """Register ``folder`` (possibly empty) as catalog table ``name`` with ``schema``."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{folder}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)

@@ -73,29 +73,50 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _register(spark: SparkSession, name: str, location: str, schema: T.StructType,
-              partition_by: Sequence[str]) -> None:
-    """Point catalog entry ``name`` at ``location`` (create it, or move it there).
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
-    An unpartitioned table of the same shape is moved with one metadata change.
-    A partitioned table is re-created, because its partition entries keep the
-    folders of the previous version.
+
+def register(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Point catalog table ``name`` at ``location`` and return it.
+
+    A table of the same columns is moved with one metadata change, so readers always find it.  Only where the columns
+    change is it created anew.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    same_shape = False
-    if table_exists(spark, name) and not partition_by:
-        old = spark.table(name)
-        old_parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-        same_shape = old.schema.simpleString() == schema.simpleString() and old_parts == list(partition_by)
-    if same_shape:
+    if table_exists(spark, name) and not _is_view(spark, name) and \
+            spark.table(name).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+        _drop(spark, name)
+        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION '{location}'")
     spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog; its files stay."""
+    if table_exists(spark, name):
+        spark.sql(f"DROP {'VIEW' if _is_view(spark, name) else 'TABLE'} {name}")
+
+
+def _register_partitioned(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                          partition_by: Sequence[str]) -> None:
+    """Publish a partitioned version as a table of its own, and switch view ``name`` to it by one statement.
+
+    Partition entries keep their folders, so a partitioned table cannot be moved as a whole; behind a view readers find
+    the old version or the new one, also when the columns change.
+    """
+    version = f"{name}_v{location.rsplit('/v', 1)[1].split('_')[0]}"
+    spark.sql(f"CREATE TABLE {version} ({_columns(schema)}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
+              f"LOCATION '{location}'")
+    spark.catalog.recoverPartitions(version)
+    if table_exists(spark, name) and not _is_view(spark, name):
+        _drop(spark, name)  # published as a plain table before; a view cannot replace it in one step
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
 
 
 def publish(df: DataFrame, name: str, path: str, mode: str = "overwrite",
@@ -122,7 +143,10 @@ def publish(df: DataFrame, name: str, path: str, mode: str = "overwrite",
     writer.parquet(location)
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
     part_cols = [df.schema[c] for c in partition_by]
-    _register(spark, name, location, T.StructType(data_cols + part_cols), partition_by)
+    schema = T.StructType(data_cols + part_cols)
+    if not partition_by:
+        return register(spark, name, location, schema)
+    _register_partitioned(spark, name, location, schema, partition_by)
     return spark.table(name)
 
 
