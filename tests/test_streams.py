@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.compare import diff
+from tests.compare import diff, duckdb_rows
+from vitrine import oracles
 from vitrine.plans import silver
 from vitrine.sources import raw
 from vitrine.streaming import jobs as streams
+from vitrine.streaming import stock
 
 
 def land_in_parts(spark, raw_dir, table, landing, parts=3, redeliver=True):
@@ -98,3 +100,20 @@ def test_streams_read_tables_of_several_part_files(spark, sf0001, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "redes_sociais_bronze.parquet"))
     assert jobs.social_silver_stream(spark, str(tmp_path)).count() == table.count()
     assert jobs.social_silver_stream(spark, sf0001).count() == table.count()
+
+
+def test_live_stock_after_a_stop_late_rows_and_redeliveries(spark, sf0001, tmp_path):
+    places = {t: str(tmp_path / t) for t in (raw.SALES_RAW, raw.INVENTORY_RAW)}
+    for table, landing in places.items():
+        land_in_parts(spark, sf0001, table, landing)
+    lookups = [raw.read_raw(spark, sf0001, t) for t in (raw.STATES, raw.PRODUCTS)]
+
+    def run(stop_after=None):
+        sales = streams.sales_cleaned(spark, f"{places[raw.SALES_RAW]}/*", *lookups, max_files_per_trigger=1)
+        inventory = streams.inventory_cleaned(spark, f"{places[raw.INVENTORY_RAW]}/*", max_files_per_trigger=1)
+        return stock.run_live_stock(sales, inventory, "live_stock_t", str(tmp_path / "home"), stop_after)
+
+    run(stop_after=1)
+    run()
+    _, expected = duckdb_rows(sf0001, oracles.sql("live_stock_stream"))
+    assert expected and not diff([tuple(r) for r in run().collect()], expected)

@@ -22,6 +22,7 @@ from vitrine.plans import (cross_reports, estimates, inventory_reports, lake_job
                            silver, social_reports, star_schema, steps, storage_jobs, version_jobs)
 from vitrine.sources import lake, raw
 from vitrine.streaming import jobs as streams
+from vitrine.streaming import stock
 
 
 def _sales(spark, d):
@@ -591,6 +592,13 @@ def daily_revenue_stream(spark, raw_dir):
     return streams.run_complete(out, "daily_revenue_live", streams.stream_home(spark, "daily_revenue", raw_dir, out))
 
 
+def live_stock_stream(spark, raw_dir):
+    """Expected stock per product: its latest reading less the sales made since, kept up to date as both arrive."""
+    sales = streams.sales_cleaned(spark, _arriving(raw_dir, raw.SALES_RAW), _states(spark, raw_dir), _products(spark, raw_dir))
+    inventory = streams.inventory_cleaned(spark, _arriving(raw_dir, raw.INVENTORY_RAW))
+    return stock.run_live_stock(sales, inventory, "live_stock", streams.stream_home(spark, "live_stock", raw_dir))
+
+
 def stockout_alert_stream(spark, raw_dir):
     """One alert per distinct arriving reading at or below zero stock."""
     out = streams.stockout_alerts(streams.inventory_cleaned(spark, _arriving(raw_dir, raw.INVENTORY_RAW)))
