@@ -17,7 +17,7 @@ SALES_COLS = "id_venda long, id_cliente long, id_produto long, data date, preco_
 
 
 def test_rating_model_held_out_accuracy(spark, sf001):
-    social = silver.social_frame(spark, sf001)
+    social = models.rated_comments(spark.read.parquet(f"{sf001}/redes_sociais_bronze.parquet"))
     pred = models.rating_from_comment_model(social)
     acc = models.held_out_accuracy(pred, social)
     assert acc is not None and acc >= 0.8
@@ -33,10 +33,11 @@ def test_rating_model_held_out_accuracy(spark, sf001):
 def test_marker_free_text(spark):
     # Comments made up for the test.
     df = spark.createDataFrame([(5, "Bom produto nota 5", 5), (10, "Ruim. Nota: 1", 1), (7, "Nota 4.5 ok", 4),
-                                (8, "Bom.0", 1)],
+                                (8, "Nota 10. Bom ha 2 anos", 1)],
                                "id_social long, comentario string, avaliacao int")
-    texts = [r.text for r in models.rating_model_inputs(df).orderBy("id_social").collect()]
-    assert all("ota" not in t and not any(c.isdigit() for c in t) for t in texts)
+    texts = {r.id_social: r.text.split() for r in models.rating_model_inputs(df).collect()}
+    # Markers go with all their digits; other numbers stay.
+    assert texts == {5: ["Bom", "produto"], 10: ["Ruim."], 7: ["ok"], 8: [".", "Bom", "ha", "2", "anos"]}
 
 
 def test_demand_forecast_matches_least_squares(spark):
