@@ -93,6 +93,52 @@ def test_items_with_as_many_edits_as_allowed_are_all_found(spark):
     assert {r.doc_id for r in found if r.doc_id == r.item_id} == set(range(200))
 
 
+def test_walk_samples_alone_find_nine_of_ten_items_at_the_allowed_edits(monkeypatch):
+    monkeypatch.setattr(decontamination.Index, "_pieces", lambda self: ())
+    rng = random.Random(10)
+    items = [(k, " ".join(words(rng, rng.randint(12, 60)))) for k in range(300)]
+    index, found = decontamination.Index(items), 0
+    for k, text in items:
+        item = text.split()
+        for at in rng.sample(range(len(item)), len(item) // 4):
+            item[at] = rng.choice(["", "other", f"{item[at]} more"])
+        doc = decontamination.words_of(" ".join(words(rng, 50) + item + words(rng, 50)))
+        found += any((part[:, 0] == k).any() for part in index.candidates(doc))
+    assert found >= 270
+
+
+def test_found_items_equal_brute_force(spark):
+    rng = random.Random(11)
+    items = [(k, " ".join(words(rng, rng.randint(6, 40)))) for k in range(25)]
+    docs = [(k, " ".join(words(rng, 20) + changed(rng, rng.choice(items)[1].split(), rng.choice([0, 0.1, 0.3]))
+                         + words(rng, 20))) for k in range(80)]
+
+    def least_edits(item, doc):
+        row = [0] * (len(doc) + 1)
+        for i, word in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(doc, 1):
+                new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    expected = {(d, i, e) for d, doc in docs for i, item in items
+                if (e := least_edits(item.split(), doc.split())) <= len(item.split()) // 4}
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_edits) for r in found} == expected
+
+
+def test_thousands_of_questions_that_open_alike_come_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(decontamination, "PORTION", 10_000)
+    questions = [(k, f"what is the name of the capital of land{k} in year{k} by law{k}") for k in range(20_000)]
+    index = decontamination.Index(questions)
+    doc = decontamination.words_of(" ".join(f"what is the name of the capital of place{k} near a river{k} today"
+                                            for k in range(20)) + f" {questions[77][1]}")
+    parts = list(index.candidates(doc))
+    assert all(len(part) < 60_000 for part in parts) and any((part[:, 0] == 77).any() for part in parts)
+
+
 def test_short_and_repetitive_items_are_found(spark):
     rng = random.Random(9)
     items = ["Paris", "two words", "one two three four five six", "no no no yes no no no no", "a b " * 20,

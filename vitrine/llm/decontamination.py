@@ -3,19 +3,20 @@
 The embedding walks along a text and, at each step, moves on to the next word or stays, as random bits of the current
 word decide.  Two texts that differ by a few edits fall back into step after each edit, so a small edit distance
 becomes a small Hamming distance between their walks.  Hash tables then sample a few steps of the walk: windows that
-agree on a sample are candidates.  Two walks with several samples each are repeated over windows that start at every
-word of every document and at several words of every item.
+agree on a sample are candidates.  Windows grow with the item, and two walks with several samples each are repeated
+from every word of every document and from words all over every item.  That finds about 99 of 100 items with as many
+edits as allowed.
 
-Samples can all miss an item that is short, repetitive or much edited.  So items are also cut into one piece more than
-the edits allowed: one piece is then left as it was, and every place that holds a piece is a candidate too.  Each
-candidate is verified by the exact edit distance, in words, between the whole item and the text around the hit.
+Samples say little about items of few different words.  Those are also cut into one piece more than the edits allowed:
+one piece is then left as it was, and every place that holds a piece is a candidate too.  Each candidate is verified by
+the exact edit distance, in words, between the whole item and the text around the hit.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from typing import Iterator
+from typing import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,22 +27,28 @@ from pyspark.sql import functions as F
 from vitrine.llm.word_hashes import hashed_words, scramble
 
 WALKS = 2
-LENGTHS = (16, 32)      # steps of the walk that samples for short and for longer items reach over
-TABLES = 6              # samples per walk and length
-SAMPLED = 6             # steps in one sample, one from each equal part of the reach
-DISTINCT = 5            # different words a sample of an item must hold; fewer would match common phrases
+REACHES = (16, 32, 64)  # steps of a window; an item takes the greatest that is no more than its words
+TABLES = 12             # samples per walk and reach
+SAMPLED = 5             # steps in one sample; they lie closer at the start, where fewer edits have come between
+DISTINCT = 4            # different words a sample of an item must hold; fewer would match common phrases
+STARTS = 24             # windows of an item, spread over all of it
 MAX_EDITS = 0.25        # edits allowed, as a share of the item's words
+FEW_WORDS = 16          # items with fewer different words are also searched by pieces
 PIECE = 8               # words of a piece that are compared at most
-ITEMS_AT_ONCE = 20_000  # benchmark items in one index; more are searched in further passes
+ITEMS_AT_ONCE = 5_000   # benchmark items in one index; more are searched in further passes
 WORDS_AT_ONCE = 1 << 20
+PORTION = 1 << 20       # candidates worked on at once
 _STRIP = 1 << 14
 _FILTER_BITS = 22
+_BLOCK = 64             # words of a document whose presence is noted together
+_PRESENCE_BITS = 24
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 # Characters of scripts written without spaces: each counts as a word.
 _UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
                        "\U00020000-\U0003ffff])")
 _rng = np.random.default_rng(7)
-_SAMPLES = [[[int(_rng.integers(k * n // SAMPLED, (k + 1) * n // SAMPLED)) for k in range(SAMPLED)]
-             for _ in range(TABLES)] for _ in range(WALKS) for n in LENGTHS]
+_SAMPLES = {(walk, reach): [[int(reach * ((k + _rng.random()) / SAMPLED) ** 2) for k in range(SAMPLED)]
+                            for _ in range(TABLES)] for walk in range(WALKS) for reach in REACHES}
 
 
 def words_of(text: str | None) -> np.ndarray:
@@ -56,85 +63,151 @@ def piece_keys(words: np.ndarray, size: int) -> np.ndarray:
     count = max(len(words) - size + 1, 0)
     key = np.full(count, size, dtype=np.uint64)
     for k in range(size):
-        key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + words[k:k + count])
+        key = scramble(key * _MIX + words[k:k + count])
     return key
 
 
-def sampled_keys(words: np.ndarray, telling: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-    """For every table its number and the key of the window that starts at each word.
-
-    With ``telling``, keys of samples with fewer than ``DISTINCT`` different words are 0.
-    """
+def sampled_keys(words: np.ndarray, reaches: Iterable[int]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """For every table its reach, the key of the window that starts at each word, and the places of the sampled words."""
     for walk in range(WALKS):
         coins = scramble(words + np.uint64(walk + 1))
-        at, last, seen = np.arange(len(words)), len(words) - 1, []
-        for step in range(max(LENGTHS)):
-            seen.append(words[at])
+        at, last, places = np.arange(len(words)), len(words) - 1, []
+        for step in range(max(reaches, default=0)):
+            places.append(at)
             at = np.minimum(at + ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), last)
-        for size in range(len(LENGTHS)):
-            group = walk * len(LENGTHS) + size
-            for k, steps in enumerate(_SAMPLES[group]):
-                table = group * TABLES + k
-                key = np.full(len(words), table, dtype=np.uint64)
+        for reach in reaches:
+            seen = {step: words[places[step]] for steps in _SAMPLES[walk, reach] for step in steps}
+            for table, steps in enumerate(_SAMPLES[walk, reach]):
+                key = np.full(len(words), (walk * len(REACHES) + REACHES.index(reach)) * TABLES + table, dtype=np.uint64)
                 for step in steps:
-                    key = (key ^ seen[step]) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(29)
-                if telling:
-                    sample = np.sort(np.stack([seen[step] for step in steps]), axis=0)
-                    key[(np.diff(sample, axis=0) != 0).sum(axis=0) + 1 < DISTINCT] = 0
-                yield table, key
+                    key *= _MIX
+                    key += seen[step]
+                yield reach, key, [places[step] for step in steps]
 
 
 class Index:
-    """Keys of the samples and pieces of benchmark items."""
+    """Keys of the samples of benchmark items, and of the pieces of items with few different words."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, pieces: bool = True):
+        split = [(item_id, words) for item_id, text in items if len(words := words_of(text))]
+        self.ids, self.words = [i for i, _ in split], [w for _, w in split]
+        self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.allowed = (max_edits * self.lengths).astype(np.int64)
+        self.ends = np.cumsum(self.lengths)
+        self.all_words = np.concatenate([np.zeros(0, dtype=np.uint64), *self.words])
+        self.reaches, self.sizes = [], set()
+        found = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)),
+                 *self._samples(), *(self._pieces() if pieces else ())]
+        self._store(*map(np.concatenate, zip(*found)))
+        self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS):
-        self.ids, self.words, self.sizes = [], [], set()
-        keys, numbers, places = [], [], []
+    def _store(self, keys: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> None:
+        """Sort the keys and give those that lead to the same items one common group.
 
-        def add(key: np.ndarray, place: np.ndarray) -> None:
-            keys.append(key)
-            numbers.append(np.full(len(key), len(self.ids), dtype=np.int32))
-            places.append(place.astype(np.int32))
+        Items that open alike share all keys of their opening; a document with it then meets one group, not every item
+        once per key.  ``shifts`` is how far a key lies behind the place its group's entries start from.
+        """
+        order = np.argsort(keys, kind="stable")
+        self.keys, first, counts = np.unique(keys[order], return_index=True, return_counts=True)
+        numbers, places = numbers[order], places[order]
+        self.shifts = np.minimum.reduceat(places, first) if len(first) else first
+        places = places - np.repeat(self.shifts, counts)
+        entry = scramble(numbers.astype(np.uint64) * _MIX + places.astype(np.uint64))
+        _, member, self.groups = np.unique(np.add.reduceat(entry, first) if len(first) else entry,
+                                           return_index=True, return_inverse=True)
+        self.counts = counts[member]
+        self.firsts = np.cumsum(self.counts) - self.counts
+        kept = np.repeat(first[member] - self.firsts, self.counts) + np.arange(self.counts.sum())
+        self.numbers, self.places = numbers[kept], places[kept]
 
-        for item_id, text in items:
-            words = words_of(text)
-            if not len(words):
+    def _samples(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Keys of all items' windows with their item and place; all items are walked along as one text."""
+        number = np.repeat(np.arange(len(self.words)), self.lengths)
+        place = np.arange(len(self.all_words)) - (self.ends - self.lengths)[number]
+        reach_of = np.array(REACHES)[np.maximum(np.searchsorted(REACHES, self.lengths, "right") - 1, 0)]
+        starts = place % np.maximum(self.lengths // STARTS, 1)[number] == 0
+        self.reaches = [r for r in REACHES if (reach_of == r).any()]
+        for reach, key, steps in sampled_keys(self.all_words, self.reaches):
+            sample = np.sort(self.all_words[np.stack(steps)], axis=0)
+            telling = (np.diff(sample, axis=0) != 0).sum(axis=0) + 1 >= DISTINCT
+            inside = (steps[-1] < self.ends[number]) & (np.arange(len(key)) + len(steps) <= self.ends[number])
+            at = np.flatnonzero(starts & telling & inside & (reach_of[number] == reach))
+            yield key[at], number[at], place[at]
+
+    def _pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Keys of the pieces of items with few different words."""
+        for number, words in enumerate(self.words):
+            if len(words) >= FEW_WORDS and len(np.unique(words)) >= FEW_WORDS:
                 continue
-            starts = np.unique([0, len(words) // 3, 2 * len(words) // 3])
-            for table, key in sampled_keys(words, telling=True):
-                reach = LENGTHS[table // TABLES % len(LENGTHS)]
-                fits = (key[starts] != 0) & ((starts == 0) | (len(words) - starts >= reach // 2))
-                add(key[starts[fits]], starts[fits])
-            parts = min(int(max_edits * len(words)) + 1, len(words))
+            parts = min(int(self.allowed[number]) + 1, len(words))
             bounds = np.arange(parts + 1) * len(words) // parts
             for low, high in zip(bounds, bounds[1:]):
                 size = min(int(high - low), PIECE)
                 self.sizes.add(size)
-                add(piece_keys(words[low:low + size], size), np.array([low]))
-            self.ids.append(item_id)
-            self.words.append(words)
-        every = np.concatenate([np.zeros(0, dtype=np.uint64), *keys])
-        order = np.argsort(every)
-        self.keys = every[order]
-        self.numbers, self.places = (np.concatenate([np.zeros(0, dtype=np.int32), *x])[order] for x in (numbers, places))
-        self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+                yield piece_keys(words[low:low + size], size), np.array([number]), np.array([low])
+
+    def _likely(self, number: np.ndarray, place: np.ndarray, present: np.ndarray, last: int) -> np.ndarray:
+        """Whether enough words of each item occur in the blocks around a place; long items are not looked at."""
+        missing = np.zeros(len(number), dtype=np.int64)
+        size, spare = self.lengths[number], self.allowed[number]
+        low, high = (np.clip(x, 0, last) // _BLOCK for x in (place - spare, place + size + spare))
+        open_ = np.flatnonzero(size <= _BLOCK)
+        for k in range(_BLOCK):
+            open_ = open_[(size[open_] > k) & (missing[open_] <= spare[open_])]
+            if not len(open_):
+                break
+            word = self.all_words[(self.ends - self.lengths)[number[open_]] + k]
+            there = np.zeros(len(open_), dtype=bool)
+            for step in range(3):
+                there |= present[_presence(word, np.minimum(low[open_] + step, high[open_]))]
+            missing[open_] += ~there
+        return missing <= spare
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item number, word at which the item would begin) for a run of document words, in order."""
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        overlap = max(*LENGTHS, PIECE)
+    def candidates(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Distinct (item number, word at which the item would begin) for a run of document words.
+
+        They come in bounded portions, each in order, so items that open alike cannot fill the memory.
+        """
+        present = np.zeros(1 << _PRESENCE_BITS, dtype=bool)
+        present[_presence(words, np.arange(len(words)) // _BLOCK)] = True
+        overlap, held, count = max([PIECE, *self.reaches]), [], 0
         for lo in range(0, len(words), _STRIP):
-            strip = words[lo:lo + _STRIP + overlap]
-            for key in (*(k for _, k in sampled_keys(strip)), *(piece_keys(strip, size) for size in self.sizes)):
+            strip, met = words[lo:lo + _STRIP + overlap], []
+            for key in (*(k for _, k, _ in sampled_keys(strip, self.reaches)), *(piece_keys(strip, n) for n in self.sizes)):
                 at = np.flatnonzero(self.filter[key[:_STRIP] >> np.uint64(64 - _FILTER_BITS)])
-                first, last = (np.searchsorted(self.keys, key[at], side) for side in ("left", "right"))
-                times = last - first
-                if times.any():
-                    entry = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
-                    found.append(np.stack([self.numbers[entry], lo + np.repeat(at, times) - self.places[entry]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+                known = np.searchsorted(self.keys, key[at])
+                fits = np.flatnonzero(self.keys[np.minimum(known, len(self.keys) - 1)] == key[at]) if len(at) else at
+                met.append(_packed(self.groups[known[fits]], lo + at[fits] - self.shifts[known[fits]]))
+            group, begin = _unpacked(met).T
+            times = self.counts[group]
+            for part in np.split(np.arange(len(group)), np.flatnonzero(np.diff(np.cumsum(times) // PORTION)) + 1):
+                size = times[part]
+                entry = np.arange(size.sum()) + np.repeat(self.firsts[group[part]] - np.cumsum(size) + size, size)
+                number, place = self.numbers[entry], np.repeat(begin[part], size) - self.places[entry]
+                likely = self._likely(number, place, present, len(words) - 1)
+                held.append(_packed(number[likely], place[likely]))
+                count += len(held[-1])
+                if count >= PORTION:
+                    yield _unpacked(held)
+                    held, count = [], 0
+        if count:
+            yield _unpacked(held)
+
+
+def _presence(word: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Where the presence of a word in a block of the document is noted."""
+    return scramble(word + block.astype(np.uint64) * _MIX) >> np.uint64(64 - _PRESENCE_BITS)
+
+
+def _packed(number: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (number.astype(np.int64) << 32) + place + (1 << 31)
+
+
+def _unpacked(held: list[np.ndarray]) -> np.ndarray:
+    """Distinct (number, place) in order."""
+    packed = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *held]))
+    return np.stack([packed >> 32, (packed & 0xFFFFFFFF) - (1 << 31)], axis=1)
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -180,25 +253,25 @@ def _searcher(index, doc_id: str, item_id: str, max_edits: float):
         own, rows = index.value, {}
         ends = np.cumsum([len(p) for p in parts])
         words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
-        hits = own.candidates(words)
-        sizes = np.array([len(w) for w in own.words], dtype=np.int64)[hits[:, 0]]
-        docs = np.searchsorted(ends, np.clip(np.maximum(hits[:, 1], 0) + sizes // 2, 0, len(words) - 1), side="right")
-        # Hits of one item that lie close together in a document are verified at once.
-        apart = (np.diff(hits[:, 0]) != 0) | (np.diff(docs) != 0) | (np.diff(hits[:, 1]) > np.maximum(max_edits * sizes[1:], 1))
-        firsts = np.flatnonzero(np.concatenate([[True], apart])) if len(hits) else np.zeros(0, dtype=np.int64)
-        for first, last in zip(firsts, [*(firsts[1:] - 1), len(hits) - 1]):
-            number, doc = int(hits[first, 0]), int(docs[first])
-            item = own.words[number]
-            allowed = int(max_edits * len(item))
-            low, high = ends[doc] - len(parts[doc]), ends[doc]
-            if (known := rows.get((doc, number))) is not None and known[2] == 0:
-                continue
-            around = words[max(low, hits[first, 1] - allowed):max(low, min(high, hits[last, 1] + len(item) + allowed))]
-            if (~np.isin(item, around)).sum() > allowed:
-                continue  # each word that is missing costs an edit
-            found = edits(item, around)
-            if found <= allowed and (known is None or found < known[2]):
-                rows[doc, number] = (ids[doc], own.ids[number], found, len(item))
+        for hits in own.candidates(words):
+            sizes = own.lengths[hits[:, 0]]
+            docs = np.searchsorted(ends, np.clip(np.maximum(hits[:, 1], 0) + sizes // 2, 0, len(words) - 1), side="right")
+            # Hits of one item that lie close together in a document are verified at once.
+            apart = (np.diff(hits[:, 0]) != 0) | (np.diff(docs) != 0) | (np.diff(hits[:, 1]) > np.maximum(max_edits * sizes[1:], 1))
+            firsts = np.flatnonzero(np.concatenate([[True], apart]))
+            for first, last in zip(firsts, [*(firsts[1:] - 1), len(hits) - 1]):
+                number, doc = int(hits[first, 0]), int(docs[first])
+                item = own.words[number]
+                allowed = int(max_edits * len(item))
+                low, high = ends[doc] - len(parts[doc]), ends[doc]
+                if (known := rows.get((doc, number))) is not None and known[2] == 0:
+                    continue
+                around = words[max(low, hits[first, 1] - allowed):max(low, min(high, hits[last, 1] + len(item) + allowed))]
+                if (~np.isin(item, around)).sum() > allowed:
+                    continue  # each word that is missing costs an edit
+                found = edits(item, around)
+                if found <= allowed and (known is None or found < known[2]):
+                    rows[doc, number] = (ids[doc], own.ids[number], found, len(item))
         return pd.DataFrame(list(rows.values()), columns=[doc_id, item_id, "n_edits", "n_words"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
