@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from vitrine.llm import byte_bpe, decontamination, near_duplicates, personal_data, queries, toxicity
 from vitrine.sources.lake import checkpoint_table
 
+LEAK_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
@@ -27,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_items(docs, queries.read(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no benchmark item; items of fewer than ``LEAK_WORDS`` words are common phrases and no leak."""
+    found = decontamination.find_items(docs, queries.read(spark, data_dir, "benchmark"))
+    leaks = found.where(F.col("n_words") >= LEAK_WORDS).select("doc_id").distinct()
     return docs.join(checkpoint_table(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
