@@ -35,39 +35,52 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _window_key(words: Column, i: Column, seed: int) -> Column:
+    """Hash of the three words from word ``i`` on."""
+    return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2), F.lit(seed))
+
+
 def _repeated_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur twice or more.
 
     Each window is one number: its hash above, its position in the low bits.  Sorting brings equal windows together.
+    In a text of millions of words the positions leave few bits to the hash, so windows found that way are compared
+    once more among themselves by another hash.
     """
     n = F.size(words)
     mask = F.expr("shiftleft(1L, CAST(ceil(log2(n_words + 1)) AS INT)) - 1")
 
-    def hashed(i: Column) -> Column:
-        key = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return key.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))
-
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a.bitwiseXOR(b) <= mask, F.lit(False)) & (a.bitwiseXOR(b) >= 0)
 
-    def places(ordered: Column) -> Column:
-        twice = F.filter(ordered, lambda x, j: same(x, F.get(ordered, j + 1)) | ((j > 0) & same(x, F.get(ordered, j - 1))))
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+    def repeated(at: Column, seed: int) -> Column:
+        """Those of the windows at some positions that equal another of them, in order."""
+        def places(ordered: Column) -> Column:
+            twice = F.filter(ordered, lambda x, j: same(x, F.get(ordered, j + 1)) | ((j > 0) & same(x, F.get(ordered, j - 1))))
+            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+
+        keys = F.transform(at, lambda i: _window_key(words, i.cast("int"), seed).bitwiseAND(F.bitwise_not(mask))
+                           .bitwiseOR(i.cast("long")))
+        return _once(F.sort_array(keys), places)
 
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - p, F.lit(3))).cast("long"))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, s: total + s)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), hashed))
-    return F.when(n < 3, F.lit(0).cast("long")).otherwise(_once(_once(windows, places), covered))
+    found = repeated(F.sequence(F.lit(0), n - 3), 0)
+    return F.when(n < 3, F.lit(0).cast("long")).otherwise(_once(_once(found, lambda at: repeated(at, 1)), covered))
+
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and base_failed.
 
     Words are runs free of ASCII white space; lines count only with a word in them.  NULL texts count as empty.
+    Columns that already have one of these names are replaced.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in COUNTS]
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda line: F.translate(line, _WHITE, "") != "")
