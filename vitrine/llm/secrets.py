@@ -10,6 +10,7 @@ too.  Each character of a layer knows the stretch of the original text it came f
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import sys
 import zlib
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
+PART_BYTES = 4 << 20     # decompressed text scanned at once
+OVERLAP_BYTES = 1 << 14  # text that two parts share
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -66,29 +69,54 @@ def _from_escape(run: str) -> str:
     return chr(int(run[2:], 16))
 
 
-def _decompressed(data: memoryview) -> tuple[bytes, int]:
-    """What can be read of compressed data, and how many bytes it took; nothing if the data is not compressed."""
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Compressed data bit by bit, and how many bytes were used so far; nothing if the data is not compressed."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 3 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
-        return b"", 0
-    reader, out, at = zlib.decompressobj(wbits=47), [], 0
+        return
+    reader, at = zlib.decompressobj(wbits=47), 0
     try:
         while at < len(data) and not reader.eof:
-            out.append(reader.decompress(data[at:at + 64]))
+            plain = reader.decompress(data[at:at + 64])
             at += 64
+            yield plain, min(at, len(data)) - len(reader.unused_data)
     except zlib.error:
         pass  # a damaged end does not hide what comes before it
-    return b"".join(out), min(at, len(data)) - len(reader.unused_data)
 
 
-def _readable(data: bytes) -> tuple[str, np.ndarray]:
-    """Data as text, and the byte at which each character starts; a byte that is not UTF-8 becomes one character."""
-    text = data.decode("utf-8", "surrogateescape")
-    if len(text) == len(data):
-        return text, np.arange(len(text) + 1)
+def _parts(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A long text in overlapping parts, so that it never lies in memory whole.
+
+    A part starts after a short word, where no secret or encoded run goes on; a run longer than a part stays in one.
+    """
+    held, size, limit = [], 0, PART_BYTES
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
+        if size >= limit:
+            part = b"".join(held)
+            white = np.flatnonzero(np.frombuffer(part, dtype=np.uint8)[:-OVERLAP_BYTES] <= 0x20)
+            cuts = white[1:][np.diff(white) <= 16]
+            if len(cuts):
+                yield part
+                part = part[cuts[-1] + 1:]
+            held, size, limit = [part], len(part), max(PART_BYTES, 2 * len(part))
+    if size:
+        yield b"".join(held)
+
+
+def _readable(data: bytes) -> str:
+    """Data as text; a byte that is not UTF-8 becomes one character."""
+    return data.decode("utf-8", "surrogateescape")
+
+
+def _byte_places(text: str, size: int) -> np.ndarray:
+    """The byte at which each character of a readable text of ``size`` bytes starts, and the end."""
+    if len(text) == size:
+        return np.arange(size + 1)
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     sizes = 1 + (code >= 0x80).astype(np.int64) + (code >= 0x800) + (code >= 0x10000)
     sizes[(code >= 0xDC80) & (code <= 0xDCFF)] = 1
-    return text, np.concatenate([[0], np.cumsum(sizes)])
+    return np.concatenate([[0], np.cumsum(sizes)])
 
 
 def _from_base64(run: str, offset: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -97,10 +125,10 @@ def _from_base64(run: str, offset: int) -> Iterator[tuple[str, np.ndarray, np.nd
     Four characters make three bytes, so lines that start a multiple of four apart are read together, which needs at
     most four passes.  Lines shorter than encoders make them may also be texts of their own and are read alone too.
     """
-    gaps = [m.span() for m in _WRAP.finditer(run)]
+    gaps = [m.span() for m in _WRAP.finditer(run)] if "\n" in run or "\\" in run else []
     starts = np.array([0, *(g[1] for g in gaps)])
     ends = np.array([*(g[0] for g in gaps), len(run)])
-    body = _WRAP.sub("", run).rstrip("=").replace("-", "+").replace("_", "/")
+    body = (_WRAP.sub("", run) if gaps else run).rstrip("=").replace("-", "+").replace("_", "/")
     firsts = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])  # where each line starts in the body
     for phase in range(4):
         lines = np.flatnonzero(firsts % 4 == phase)
@@ -112,22 +140,27 @@ def _from_base64(run: str, offset: int) -> Iterator[tuple[str, np.ndarray, np.nd
         data = base64.b64decode(part + "=" * (-len(part) % 4))
 
         def placed(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Lines that hold the bytes from ``low`` up to ``high``."""
+            """Start and end of the lines that hold the bytes from ``low`` up to ``high``."""
+            if not gaps:
+                return np.broadcast_to(offset, len(low)), np.broadcast_to(offset + len(run), len(low))
             left = np.searchsorted(firsts, first + low * 4 // 3, "right") - 1
             right = np.searchsorted(firsts, first + (high * 4 + 2) // 3 - 1, "right") - 1
             return offset + starts[left], offset + ends[right]
 
-        text, at = _readable(data)
+        text = _readable(data)
+        at = _byte_places(text, len(data)) if gaps else np.broadcast_to(0, len(text) + 1)
         yield text, *placed(at[:-1], at[1:])
         read = 0
         for line in lines:
             if (low := (int(firsts[line]) - first) // 4 * 3) >= read:
-                plain, size = _decompressed(memoryview(data)[low:])
-                if plain:
+                packed = memoryview(data)[low:]
+                size = max((used for plain, used in _inflated(packed) if plain), default=0)
+                if size:
                     read = low + size
-                    text = _readable(plain)[0]
                     start, end = placed(np.array([low]), np.array([read]))
-                    yield text, np.full(len(text), start[0]), np.full(len(text), end[0])
+                    for plain in _parts(plain for plain, _ in _inflated(packed)):
+                        text = _readable(plain)
+                        yield text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text))
     if gaps:
         for start, end in zip(starts.tolist(), ends.tolist()):
             if 16 <= end - start < _WRAP_WIDTH:
@@ -144,21 +177,31 @@ def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray, str]]:
         yield from ((*found, "base64") for found in _from_base64(m[1], m.start(1)))
 
 
+def _mark(layer: str) -> str | bytes:
+    """What a layer is remembered by: itself, or a digest if it is long."""
+    return layer if len(layer) < 1000 else hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest()
+
+
 def find(text: str | None) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, encodings) of every secret, by start and then kind; encodings is empty for plain ones."""
     if not text:
         return []
     found = {(kind, start, end): "" for start, end, kind in scan(text)}
-    seen, work = {(text, 0, len(text))}, list(layers(text))
-    while work:
-        layer, starts, ends, path = work.pop()
-        if not layer or (known := (layer, int(starts[0]), int(ends[-1]))) in seen:
+    seen, work = {(_mark(text), 0, len(text))}, [(layers(text), np.arange(0), np.arange(0), "")]
+    while work:  # layers are made one at a time, each with those inside it first
+        inside, starts, ends, path = work[-1]
+        if (following := next(inside, None)) is None:
+            work.pop()
+            continue
+        layer, low, high, name = following
+        if path:
+            low, high, name = starts[low], ends[high - 1], f"{path}>{name}"
+        if not layer or (known := (_mark(layer), int(low[0]), int(high[-1]))) in seen:
             continue
         seen.add(known)
         for start, end, kind in scan(layer):
-            found.setdefault((kind, int(starts[start]), int(ends[end - 1])), path)
-        for inner, low, high, name in layers(layer):
-            work.append((inner, starts[low], ends[high - 1], f"{path}>{name}"))
+            found.setdefault((kind, int(low[start]), int(high[end - 1])), name)
+        work.append((layers(layer), low, high, name))
     order = sorted(found, key=lambda k: (k[1], KINDS.index(k[0]), k[2]))
     return [(*key, found[key]) for key in order]
 
