@@ -39,7 +39,6 @@ ITEMS_AT_ONCE = 5_000   # benchmark items in one index; more are searched in fur
 WORDS_AT_ONCE = 1 << 20
 PORTION = 1 << 20       # candidates worked on at once
 _STRIP = 1 << 14
-_FILTER_BITS = 22
 _BLOCK = 64             # words of a document whose presence is noted together
 _PRESENCE_BITS = 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,6 +46,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
                        "\U00020000-\U0003ffff])")
 _rng = np.random.default_rng(7)
+_FACTORS = _rng.integers(1 << 63, size=SAMPLED).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SAMPLES = {(walk, reach): [[int(reach * ((k + _rng.random()) / SAMPLED) ** 2) for k in range(SAMPLED)]
                             for _ in range(TABLES)] for walk in range(WALKS) for reach in REACHES}
 
@@ -63,7 +63,7 @@ def piece_keys(words: np.ndarray, size: int) -> np.ndarray:
     count = max(len(words) - size + 1, 0)
     key = np.full(count, size, dtype=np.uint64)
     for k in range(size):
-        key = scramble(key * _MIX + words[k:k + count])
+        key = key * _MIX + words[k:k + count]
     return key
 
 
@@ -71,17 +71,20 @@ def sampled_keys(words: np.ndarray, reaches: Iterable[int]) -> Iterator[tuple[in
     """For every table its reach, the key of the window that starts at each word, and the places of the sampled words."""
     for walk in range(WALKS):
         coins = scramble(words + np.uint64(walk + 1))
-        at, last, places = np.arange(len(words)), len(words) - 1, []
+        coins[-1:] = 0  # the walk stays at the last word
+        at, places = np.arange(len(words)), []
         for step in range(max(reaches, default=0)):
             places.append(at)
-            at = np.minimum(at + ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), last)
+            at = at + ((coins.take(at) >> np.uint64(step)) & np.uint64(1)).view(np.int64)
         for reach in reaches:
-            seen = {step: words[places[step]] for steps in _SAMPLES[walk, reach] for step in steps}
-            for table, steps in enumerate(_SAMPLES[walk, reach]):
-                key = np.full(len(words), (walk * len(REACHES) + REACHES.index(reach)) * TABLES + table, dtype=np.uint64)
-                for step in steps:
-                    key *= _MIX
-                    key += seen[step]
+            terms = {}  # samples share many of their steps
+            for steps in _SAMPLES[walk, reach]:
+                for k, step in enumerate(steps):
+                    if (k, step) not in terms:
+                        terms[k, step] = words.take(places[step]) * _FACTORS[k]
+                key = terms[0, steps[0]] + terms[1, steps[1]]
+                for k in range(2, SAMPLED):
+                    key += terms[k, steps[k]]
                 yield reach, key, [places[step] for step in steps]
 
 
@@ -99,8 +102,10 @@ class Index:
         found = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)),
                  *self._samples(), *(self._pieces() if pieces else ())]
         self._store(*map(np.concatenate, zip(*found)))
-        self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+        self.bits = max(20, len(self.keys).bit_length() + 4)
+        self.filters = np.zeros((2, 1 << self.bits), dtype=bool)  # by the keys' first and by their last bits
+        self.filters[0, self.keys >> np.uint64(64 - self.bits)] = True
+        self.filters[1, self.keys & np.uint64((1 << self.bits) - 1)] = True
 
     def _store(self, keys: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> None:
         """Sort the keys and give those that lead to the same items one common group.
@@ -175,9 +180,10 @@ class Index:
         for lo in range(0, len(words), _STRIP):
             strip, met = words[lo:lo + _STRIP + overlap], []
             for key in (*(k for _, k, _ in sampled_keys(strip, self.reaches)), *(piece_keys(strip, n) for n in self.sizes)):
-                at = np.flatnonzero(self.filter[key[:_STRIP] >> np.uint64(64 - _FILTER_BITS)])
+                at = np.flatnonzero(self.filters[0].take((key[:_STRIP] >> np.uint64(64 - self.bits)).view(np.int64), mode="wrap"))
+                at = at[self.filters[1].take((key[at] & np.uint64((1 << self.bits) - 1)).view(np.int64))]
                 known = np.searchsorted(self.keys, key[at])
-                fits = np.flatnonzero(self.keys[np.minimum(known, len(self.keys) - 1)] == key[at]) if len(at) else at
+                fits = np.flatnonzero(self.keys.take(known, mode="clip") == key[at]) if len(at) else at
                 met.append(_packed(self.groups[known[fits]], lo + at[fits] - self.shifts[known[fits]]))
             group, begin = _unpacked(met).T
             times = self.counts[group]
