@@ -14,6 +14,7 @@ the exact edit distance, in words, between the whole item and the text around th
 
 from __future__ import annotations
 
+import itertools
 import re
 import sys
 from typing import Iterable, Iterator
@@ -47,7 +48,7 @@ _UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u
                        "\U00020000-\U0003ffff])")
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1 << 63, size=SAMPLED).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_SAMPLES = {(walk, reach): [[int(reach * ((k + _rng.random()) / SAMPLED) ** 2) for k in range(SAMPLED)]
+_SAMPLES = {(walk, reach): [[0, *(int(reach * ((k + _rng.random()) / SAMPLED) ** 2) for k in range(1, SAMPLED))]
                             for _ in range(TABLES)] for walk in range(WALKS) for reach in REACHES}
 
 
@@ -67,12 +68,13 @@ def piece_keys(words: np.ndarray, size: int) -> np.ndarray:
     return key
 
 
-def sampled_keys(words: np.ndarray, reaches: Iterable[int]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For every table its reach, the key of the window that starts at each word, and the places of the sampled words."""
+def sampled_keys(words: np.ndarray, reaches: Iterable[int],
+                 starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """For every table its reach, the key of the window from each start on, and the places of the sampled words."""
     for walk in range(WALKS):
         coins = scramble(words + np.uint64(walk + 1))
         coins[-1:] = 0  # the walk stays at the last word
-        at, places = np.arange(len(words)), []
+        at, places = starts, []
         for step in range(max(reaches, default=0)):
             places.append(at)
             at = at + ((coins.take(at) >> np.uint64(step)) & np.uint64(1)).view(np.int64)
@@ -105,6 +107,8 @@ class Index:
         self.bits = max(20, len(self.keys).bit_length() + 4)
         self.filters = np.zeros((2, 1 << self.bits), dtype=bool)  # by the keys' first and by their last bits
         self.filters[0, self.keys >> np.uint64(64 - self.bits)] = True
+        self.vocabulary = np.zeros(1 << self.bits, dtype=bool)
+        self.vocabulary[self.all_words >> np.uint64(64 - self.bits)] = True
         self.filters[1, self.keys & np.uint64((1 << self.bits) - 1)] = True
 
     def _store(self, keys: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> None:
@@ -133,7 +137,7 @@ class Index:
         reach_of = np.array(REACHES)[np.maximum(np.searchsorted(REACHES, self.lengths, "right") - 1, 0)]
         starts = place % np.maximum(self.lengths // STARTS, 1)[number] == 0
         self.reaches = [r for r in REACHES if (reach_of == r).any()]
-        for reach, key, steps in sampled_keys(self.all_words, self.reaches):
+        for reach, key, steps in sampled_keys(self.all_words, self.reaches, np.arange(len(self.all_words))):
             sample = np.sort(self.all_words[np.stack(steps)], axis=0)
             telling = (np.diff(sample, axis=0) != 0).sum(axis=0) + 1 >= DISTINCT
             inside = (steps[-1] < self.ends[number]) & (np.arange(len(key)) + len(steps) <= self.ends[number])
@@ -179,12 +183,16 @@ class Index:
         overlap, held, count = max([PIECE, *self.reaches]), [], 0
         for lo in range(0, len(words), _STRIP):
             strip, met = words[lo:lo + _STRIP + overlap], []
-            for key in (*(k for _, k, _ in sampled_keys(strip, self.reaches)), *(piece_keys(strip, n) for n in self.sizes)):
-                at = np.flatnonzero(self.filters[0].take((key[:_STRIP] >> np.uint64(64 - self.bits)).view(np.int64), mode="wrap"))
+            # Every sample and piece holds the first word of its window, so only words of the benchmark begin one.
+            starts = np.flatnonzero(self.vocabulary.take((strip[:_STRIP] >> np.uint64(64 - self.bits)).view(np.int64)))
+            sampled = (key for _, key, _ in sampled_keys(strip, self.reaches, starts))
+            pieces = (piece_keys(strip, n)[starts[starts <= len(strip) - n]] for n in self.sizes)
+            for key in itertools.chain(sampled, pieces):
+                at = np.flatnonzero(self.filters[0].take((key >> np.uint64(64 - self.bits)).view(np.int64), mode="wrap"))
                 at = at[self.filters[1].take((key[at] & np.uint64((1 << self.bits) - 1)).view(np.int64))]
                 known = np.searchsorted(self.keys, key[at])
                 fits = np.flatnonzero(self.keys.take(known, mode="clip") == key[at]) if len(at) else at
-                met.append(_packed(self.groups[known[fits]], lo + at[fits] - self.shifts[known[fits]]))
+                met.append(_packed(self.groups[known[fits]], lo + starts[at[fits]] - self.shifts[known[fits]]))
             group, begin = _unpacked(met).T
             times = self.counts[group]
             for part in np.split(np.arange(len(group)), np.flatnonzero(np.diff(np.cumsum(times) // PORTION)) + 1):
