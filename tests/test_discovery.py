@@ -72,6 +72,13 @@ def test_similar_pairs_equal_all_pairs(spark):
     assert len(found) == len(want) and {(r.kind, r.a, r.b, r.edits) for r in found} == want
 
 
+def test_forms_of_texts_are_never_broadcast(spark):
+    names = spark.range(50).select(F.lit("m").alias("kind"), F.concat(F.lit("some name "), "id").alias("name"))
+    plan = similar_pairs(names, "name", ["kind"])._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "form#" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_duplicate_customers(spark, sf0001):
     found = jobs.duplicate_customers(spark, sf0001).collect()
     keys = [(r.id_cliente, r.id_duplicado) for r in found]

@@ -44,19 +44,36 @@ def _probes(text: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array(*found)))
 
 
+def _meeting(one: DataFrame, two: DataFrame) -> DataFrame:
+    """Pairs of different text numbers filed under the same form.
+
+    A text has over a hundred forms, which size estimates do not know of: both sides are always shuffled, never
+    broadcast.
+    """
+    met = one.alias("x").join(two.alias("y").hint("merge"), F.col("x.form") == F.col("y.form"))
+    return (met.where("x.number != y.number")
+            .select(F.least("x.number", "y.number").alias("one"), F.greatest("x.number", "y.number").alias("two")).distinct())
+
+
 def similar_pairs(texts: DataFrame, text: str, block: list[str]) -> DataFrame:
     """Pairs (a, b, edits) of different texts with a < b, equal ``block`` columns and at most two edits between them.
 
-    ``texts`` holds each text once per block.  An edit inserts, deletes or replaces one character.
+    ``texts`` holds each text once per block.  An edit inserts, deletes or replaces one character.  The search itself
+    moves only hashes of the forms and of the texts; the texts are looked up for the pairs it finds.
     """
-    t = F.col(text)
-    forms = texts.where(F.length(t) <= SHORT + MAX_EDITS).select(*block, t, F.explode(_deletion_forms(t)).alias("__form"))
-    long = texts.where(F.length(t) > SHORT)
-    sides = [(forms, forms), (long.select(*block, t, F.explode(_pieces(t)).alias("__form")),
-                              long.select(*block, t, F.explode(_probes(t)).alias("__form")))]
-    found = []
-    for one, two in sides:
-        met = one.withColumnRenamed(text, "one").join(two.withColumnRenamed(text, "two"), [*block, "__form"]).where("one != two")
-        found.append(met.select(*block, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct())
-    return (found[0].unionByName(found[1]).distinct()
+    t, number = F.col(text), F.xxhash64(*block, text).alias("number")
+
+    def filed(rows: DataFrame, forms: Column) -> DataFrame:
+        return (rows.select(*block, number, F.explode(forms).alias("form"))
+                .select("number", F.xxhash64(*block, "form").alias("form")))
+
+    short, long = texts.where(F.length(t) <= SHORT + MAX_EDITS), texts.where(F.length(t) > SHORT)
+    forms = filed(short, _deletion_forms(t))
+    found = _meeting(forms, forms).unionByName(_meeting(filed(long, _pieces(t)), filed(long, _probes(t)))).distinct()
+    one, two = (texts.select(number.alias(n), *[F.col(c).alias(f"{n}_{c}") for c in block], t.alias(f"{n}_text")) for n in ("one", "two"))
+    pairs = found.join(one, "one").join(two, "two")
+    for c in block:
+        pairs = pairs.where(F.col(f"one_{c}") == F.col(f"two_{c}"))
+    return (pairs.select(*[F.col(f"one_{c}").alias(c) for c in block], F.least("one_text", "two_text").alias("a"),
+                         F.greatest("one_text", "two_text").alias("b"))
             .withColumn("edits", F.levenshtein("a", "b", MAX_EDITS)).where("edits >= 0"))
