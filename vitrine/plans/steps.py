@@ -97,9 +97,9 @@ def cast_string_to_int(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cast_string_to_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Social post dates read as ISO dates."""
+    """Social post dates read as ISO dates, beside the raw text."""
     s = _social_raw(spark, raw_dir)
-    return s.select("ID_social", "Data", C.iso_date("Data").alias("data"))
+    return s.select("ID_social", F.col("Data").alias("raw_date"), C.iso_date("Data").alias("data"))
 
 
 def cast_string_to_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
