@@ -103,10 +103,10 @@ def cast_string_to_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cast_string_to_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Sales times of day turned into timestamps on the sale date."""
+    """Sales times of day turned into timestamps on the sale date, beside the raw text."""
     s = _sales_raw(spark, raw_dir)
     data = C.date_from_parts("Ano", "Mes", "Dia")
-    return s.select("ID_venda", "Horario", data.alias("data"), C.timestamp_on_date("Horario", data).alias("horario"))
+    return s.select("ID_venda", F.col("Horario").alias("raw_time"), data.alias("data"), C.timestamp_on_date("Horario", data).alias("horario"))
 
 
 # ------------------------------------------------------------------ string, date and math functions
