@@ -1 +1 @@
-SELECT ID_estoque, Produto, replace(Produto, '_', ' ') AS produto FROM estoques_bronze
+SELECT ID_estoque, Produto AS raw_product, replace(Produto, '_', ' ') AS produto FROM estoques_bronze

@@ -130,9 +130,9 @@ def parse_date_pattern(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def normalize_separators(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Inventory product names with every '_' replaced by a space."""
+    """Inventory product names with every '_' replaced by a space, beside the raw names."""
     s = _inventory_raw(spark, raw_dir)
-    return s.select("ID_estoque", "Produto", C.normalize_separators("Produto").alias("produto"))
+    return s.select("ID_estoque", F.col("Produto").alias("raw_product"), C.normalize_separators("Produto").alias("produto"))
 
 
 def extract_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
