@@ -124,9 +124,9 @@ def date_from_parts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def parse_date_pattern(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Inventory dates read with the strict yyyy/MM/dd pattern."""
+    """Inventory dates read with the strict yyyy/MM/dd pattern, beside the raw text."""
     s = _inventory_raw(spark, raw_dir)
-    return s.select("ID_estoque", "Data", C.parse_date_pattern("Data").alias("data"))
+    return s.select("ID_estoque", F.col("Data").alias("raw_date"), C.parse_date_pattern("Data").alias("data"))
 
 
 def normalize_separators(spark: SparkSession, raw_dir: str) -> DataFrame:
