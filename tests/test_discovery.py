@@ -44,6 +44,19 @@ def test_dependencies_equal_all_pairs(spark, sf0001):
     assert dependencies(made.where("false")).isEmpty()
 
 
+def test_dependencies_of_larger_tables_equal_all_pairs(spark):
+    # Enough rows that pairs are ruled out by a part of them; "often" decides "class" but for 4 % of the rows.
+    rng = random.Random(4)
+    rows = [(k // 3, k % 7, (k // 3) % 5, (k % 7) % 3 if rng.random() > 0.04 else 9, rng.choice("xyz") if k % 11 else None) for k in range(12_000)]
+    made = spark.createDataFrame(rows, "customer int, often int, town int, class int, coin string")
+    found = {(r.determinant, r.dependent, r.rows, r.violations) for r in dependencies(made).collect()}
+    assert found == plain_dependencies(made.columns, rows) and {("customer", "town"), ("often", "class")} <= {f[:2] for f in found}
+
+
+def test_column_dependencies_read_tables_cleaned_once(spark, sf0001):
+    assert not [f for f in jobs.column_dependencies(spark, sf0001).inputFiles() if "_bronze" in f]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
