@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff, duckdb_rows
 from vitrine import jobs, oracles
-from vitrine.operators.changes import apply_changes, row_changes
+from vitrine.operators.changes import apply_changes, differing_hashes, row_changes
 from vitrine.operators.drift import monthly_drift
 from vitrine.plans import arrivals, lake_jobs, models, star_schema
 from vitrine.sources import lake
@@ -116,3 +116,11 @@ def test_readers_always_find_a_partitioned_table(spark, tmp_path, monkeypatch):
     again = lake.publish(rows("'x' AS extra"), "parted_t", str(tmp_path), partition_by=["part"])
     assert again.columns == ["id", "extra", "part"] and again.count() == 6
     assert all("part=1" in f for f in again.where("part = 1").inputFiles())
+
+
+def test_versions_are_compared_by_hashes_that_count_nulls(spark):
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c")]
+    old = spark.createDataFrame(rows, "x string, y string")
+    assert differing_hashes(old, spark.createDataFrame(rows[::-1], old.schema)).isEmpty()
+    assert differing_hashes(old, spark.createDataFrame([rows[0], rows[0], *rows[2:]], old.schema).where("true")).count() == 2
+    assert differing_hashes(old, old.distinct()).count() == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import running_metrics
 from vitrine.operators.aggregates import one_per_key
-from vitrine.operators.changes import apply_changes, row_changes
+from vitrine.operators.changes import apply_changes, differing_hashes, row_changes
 from vitrine.plans import sales_reports, silver
 from vitrine.sources import lake, raw
 
@@ -36,7 +36,7 @@ def publish_with_changes(spark: SparkSession, new: DataFrame, table: str, path:
     old = spark.read.schema(spark.table(table).schema).parquet(lake.table_location(spark, table))
     published = lake.publish(new, table, path)
     changes = lake.publish(row_changes(old, published), f"{table}_changes", f"{path}_changes")
-    if not row_changes(apply_changes(old, changes), published).isEmpty():
+    if not differing_hashes(apply_changes(old, changes), published).isEmpty():
         raise RuntimeError(f"the changes of {table} do not lead from its old version to the new one")
     return changes
 
