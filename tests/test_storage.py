@@ -164,3 +164,10 @@ def test_the_higher_reading_id_wins_at_equal_times(spark, tmp_path):
                                       "quantidade_vendida long")
         found = storage_jobs.merge_latest(spark, "stock_ties", str(tmp_path), batch, products)
     assert [(r.id_estoque, r.quantidade_em_estoque) for r in found.collect()] == [(9, 3)]
+
+
+def test_published_tables_are_compared_without_joining_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, t string")
+    same, fewer = (storage_jobs._compare("made", t, rows, rows) for t in (rows, rows.distinct()))
+    assert "FullOuter" not in same._jdf.queryExecution().executedPlan().toString()
+    assert same.first().same_rows and not fewer.first().same_rows

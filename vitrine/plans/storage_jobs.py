@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from vitrine.operators import mapping
 from vitrine.operators.aggregates import last_by, one_per_key
+from vitrine.operators.changes import differing_hashes
 from vitrine.plans import inventory_reports, sales_reports, silver
 from vitrine.sources import lake, raw
 
@@ -112,11 +113,7 @@ def _stopped_run(spark: SparkSession, which: str, raw_dir: str) -> str:
 
 def _compare(name: str, published: DataFrame, expected: DataFrame, raw_df: DataFrame) -> DataFrame:
     """Row counts and multiset equality of a published table against its defined output."""
-    cols = expected.columns
-    a = published.select(*cols).groupBy(*cols).agg(F.count("*").alias("__n"))
-    b = expected.groupBy(*cols).agg(F.count("*").alias("__m"))
-    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
-    diff = a.join(b, cond, "full_outer").where(~F.coalesce(F.col("__n") == F.col("__m"), F.lit(False)))
+    diff = differing_hashes(published.select(*expected.columns), expected)
     differing = diff.agg(F.count("*").alias("__d"))
     counts = published.agg(F.count("*").alias("row_count"))
     raw_counts = raw_df.agg(F.count("*").alias("raw_row_count"))
