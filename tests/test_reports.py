@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from vitrine import jobs
@@ -97,3 +101,36 @@ def test_state_names_are_trimmed_of_any_white_space(spark):
     sales = spark.createDataFrame([("S\u00e3o Paulo\t",), ("\u00a0sp\n",)], "UF_cliente string")
     states = spark.createDataFrame([("SP", "S\u00e3o Paulo")], "UF string, Nome_estado string")
     assert [r.suggested_uf for r in sales_reports.unmapped_state_values(sales, states).collect()] == ["SP", "SP"]
+
+
+def _made_up_sales(spark):
+    """120 made-up sales of 13 customers (and none), some without a state or a date; every fifth is delivered twice."""
+    rows = spark.range(120).selectExpr(
+        "id AS id_venda", "IF(id % 11 = 0, NULL, date_add(DATE'2024-01-30', int(id % 3))) AS data", "concat('c', id % 2) AS categoria_produto",
+        "IF(id % 7 = 0, NULL, concat('u', id % 3)) AS uf_cliente", "concat('v', id % 2) AS canal_venda", "nullif(id % 14, 13) AS id_cliente",
+        "double(id % 5) AS preco_unitario", "int(2) AS quantidade", "concat('n', int(id / 50)) AS nome_cliente", "'g' AS genero_cliente",
+        "int(id % 14) AS idade_cliente", "'t' AS cidade_cliente", "'r' AS regiao_cliente")
+    return rows.unionByName(rows.where("id_venda % 5 = 0"))
+
+
+def _parts_of(df, key):
+    """Numbers of parts that a plan splits its rows into by ``key``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [int(n) for n in re.findall(rf"RepartitionByExpression \[{key}#\d+L?\], (\d+)", plan)]
+
+
+def test_dashboard_cube_is_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(sales_reports, "SALES_PER_PART", 4, raising=False)
+    silver_sales = _made_up_sales(spark)
+    cube = sales_reports.sales_dashboard_cube(silver_sales)
+    assert _parts_of(cube, "id_venda") == [36] and _parts_of(cube, "id_cliente") == [144]
+    dims = ["mes_venda", "categoria_produto", "uf_cliente", "canal_venda"]
+    groups = {}
+    for r in silver_sales.distinct().collect():
+        values = [r.data and r.data.replace(day=1), r.categoria_produto, r.uf_cliente, r.canal_venda]
+        for kept in itertools.product([False, True], repeat=4):
+            key = (",".join(itertools.compress(dims, kept)), *[v if k else None for v, k in zip(values, kept)])
+            groups.setdefault(key, []).append(r)
+    expected = {k: (len(g), len({r.id_cliente for r in g} - {None}), sum(2 * r.preco_unitario for r in g)) for k, g in groups.items()}
+    rows = cube.collect()
+    assert len(rows) == len(expected) and {tuple(r[:5]): tuple(r[5:]) for r in rows} == expected
