@@ -134,3 +134,17 @@ def test_dashboard_cube_is_counted_in_small_parts(spark, monkeypatch):
     expected = {k: (len(g), len({r.id_cliente for r in g} - {None}), sum(2 * r.preco_unitario for r in g)) for k, g in groups.items()}
     rows = cube.collect()
     assert len(rows) == len(expected) and {tuple(r[:5]): tuple(r[5:]) for r in rows} == expected
+
+
+def test_customer_master_is_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(sales_reports, "SALES_PER_PART", 4, raising=False)
+    silver_sales = _made_up_sales(spark)
+    master = sales_reports.customer_master(silver_sales)
+    assert _parts_of(master, "id_venda") == [36]
+    names = {}
+    for r in silver_sales.distinct().where("id_cliente IS NOT NULL").collect():
+        names.setdefault(r.id_cliente, Counter())[r.nome_cliente] += 1
+    best = {c: min(n, key=lambda name: (-n[name], name)) for c, n in names.items()}
+    rows = master.collect()
+    assert len(rows) == 13 and {r.id_cliente: r.nome_cliente for r in rows} == best
+    assert all("nome_cliente" in r.conflicting and "idade_cliente" not in r.conflicting for r in rows)
