@@ -92,6 +92,21 @@ def test_recommendations_are_unbought(spark, sf0001):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per.values())
 
 
+def test_best_unbought_items_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(models, "FACTORS_PER_BLOCK", 4, raising=False)
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(11, 3)).astype("float32"), rng.normal(size=(9, 3)).astype("float32")
+    factors = lambda rows: spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id int, features array<float>")
+    # User 0 bought everything, user 10 only one item.
+    bought = {(u, i) for u in range(11) for i in range(9) if u == 0 or i % u == 0 and (u < 10 or i == 0)}
+    found = {}
+    for r in models.best_unbought(factors(users), factors(items), spark.createDataFrame(sorted(bought), "u int, i int"), 2).collect():
+        found.setdefault(r.u, []).append((-r.score, r.i))
+    for u in range(11):
+        best = sorted((-float(users[u] @ items[i]), i) for i in range(9) if (u, i) not in bought)[:2]
+        assert [i for _, i in sorted(found.get(u, []))[:2]] == [i for _, i in best]
+
+
 def test_dense_index_is_dense_and_unique(spark):
     df = spark.createDataFrame([(k,) for k in [5, 9, 9, 20000000321, 7, None]], "k long").where("k IS NOT NULL")
     idx = models.dense_index(df, "k", "i").collect()
