@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine import jobs
 from vitrine.operators.aggregates import last_by, top_k
-from vitrine.plans import sales_reports, silver, social_reports, steps
+from vitrine.plans import sales_reports, silver, social_reports, star_schema, steps
 from vitrine.sources import raw
 
 SILVER_SCHEMAS = {
@@ -148,3 +148,13 @@ def test_customer_master_is_counted_in_small_parts(spark, monkeypatch):
     rows = master.collect()
     assert len(rows) == 13 and {r.id_cliente: r.nome_cliente for r in rows} == best
     assert all("nome_cliente" in r.conflicting and "idade_cliente" not in r.conflicting for r in rows)
+
+
+def test_star_schema_facts_are_written_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(sales_reports, "SALES_PER_PART", 4, raising=False)
+    _made_up_sales(spark).withColumn("id_produto", F.col("id_venda") % 4).createOrReplaceTempView("star_sales")
+    products = spark.createDataFrame([(i, f"p{i}", "c") for i in range(3)], "ID_produto long, Produto string, Categoria_produto string")
+    rows = star_schema.sales_star_schema(spark, products, "star_sales").collect()
+    assert sorted(r.id_venda for r in rows) == list(range(120))
+    assert all(r.id_produto == (r.id_venda % 4 if r.id_venda % 4 < 3 else None) for r in rows)
+    assert len(spark.table("fato_vendas").inputFiles()) > 20

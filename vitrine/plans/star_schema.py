@@ -50,7 +50,7 @@ def sales_star_schema(spark: SparkSession, products: DataFrame, sales_table: str
     Returns the facts joined back to their dimensions: one row per sale, with the dimensions' attributes.
     """
     silver = spark.table(sales_table)
-    sales = sales_reports.sales(silver, "data", "id_produto", "id_cliente", "quantidade", "preco_unitario")
+    sales = sales_reports.sales_in_small_parts(silver, silver.count(), "data", "id_produto", "id_cliente", "quantidade", "preco_unitario")
     days = silver.select("data").distinct().select("data", F.year("data").alias("ano"), F.month("data").alias("mes"),
                                                    F.dayofmonth("data").alias("dia"))
     catalogue = products.select(F.col("ID_produto").alias("id_produto"), F.col("Produto").alias("produto"),
